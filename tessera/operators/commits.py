@@ -1,0 +1,78 @@
+"""Rerunnable table updates without a table format library.
+
+A ``VersionedTable`` is a Parquet table kept as numbered snapshots under one
+folder, with a small commit record per snapshot naming the batches merged into
+it.  A new snapshot is written in full to a fresh folder first and its commit
+record is written last, so a job that stops mid-write leaves the previous
+snapshot current, and a replayed batch whose id is already committed is
+skipped.  This gives merge (upsert) jobs exactly-once results across stops and
+reruns on any file system Spark can write to.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _commits(self) -> list[tuple[int, list[str]]]:
+        try:
+            rows = self.spark.read.schema("version BIGINT, batches ARRAY<STRING>").json(
+                f"{self.root}/_commits/*").collect()
+        except AnalysisException:
+            return []
+        return sorted((int(r["version"]), list(r["batches"] or [])) for r in rows if r["version"] is not None)
+
+    def current_version(self) -> int | None:
+        commits = self._commits()
+        return commits[-1][0] if commits else None
+
+    def committed_batches(self) -> set[str]:
+        return {b for _, batches in self._commits() for b in batches}
+
+    def snapshot_path(self, version: int) -> str:
+        return f"{self.root}/v={version:08d}"
+
+    def read(self, schema: str | None = None) -> DataFrame | None:
+        """The current snapshot, or None before the first commit."""
+        version = self.current_version()
+        if version is None:
+            return None
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(self.snapshot_path(version))
+
+    def commit(self, frame: DataFrame, batches: list[str], partition_by: list[str] | None = None) -> int:
+        """Write ``frame`` as the next snapshot and record ``batches`` as merged."""
+        version = (self.current_version() or 0) + 1
+        writer = frame.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.snapshot_path(version))
+        record = self.spark.createDataFrame([(version, batches)], "version BIGINT, batches ARRAY<STRING>")
+        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{version:08d}")
+        return version
+
+    def merge_batch(self, batch_id: str, batch: DataFrame,
+                    combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> bool:
+        """Merge one batch unless it is already committed; True when it was merged.
+
+        ``combine(current_or_None, batch)`` returns the new full table, for
+        example an aggregate over the union of both.
+        """
+        if batch_id in self.committed_batches():
+            return False
+        merged = combine(self.read(), batch)
+        self.commit(merged, [batch_id])
+        return True
+
+
+def empty_like(df: DataFrame) -> DataFrame:
+    return df.where(F.lit(False))
