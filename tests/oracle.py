@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -28,8 +29,12 @@ def _norm(value):
         if math.isnan(value):
             return None
         return round(value, 6)
+    if isinstance(value, datetime.date) and not isinstance(value, datetime.datetime):
+        return pd.Timestamp(value)
+    if isinstance(value, datetime.datetime) and not isinstance(value, pd.Timestamp):
+        value = pd.Timestamp(value)
     if isinstance(value, pd.Timestamp):
-        return value.tz_localize(None) if value.tzinfo else value
+        return value.tz_convert(None) if value.tzinfo else value
     if hasattr(value, "item") and not isinstance(value, (str, bytes)):
         return _norm(value.item())
     if pd.isna(value) if not isinstance(value, (list, tuple, dict)) else False:
