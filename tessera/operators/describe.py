@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.ordinals import bucket_count_for, range_splits, with_range_bucket
+from tessera.operators.ordinals import buckets_for, range_splits, with_range_bucket
 
 QUARTILES = (0.25, 0.5, 0.75)
 STAT_COLUMNS = ["column_name", "n", "mean", "std", "min", "p25", "p50", "p75", "max"]
@@ -24,7 +24,7 @@ STAT_COLUMNS = ["column_name", "n", "mean", "std", "min", "p25", "p50", "p75", "
 def running_count(hist: DataFrame, value: str, weight: str, out: str,
                   rows_per_bucket: int = 2_000_000) -> DataFrame:
     """Add ``out``: the sum of ``weight`` over all rows with ``value`` <= this row's (values unique)."""
-    splits = range_splits(hist, value, bucket_count_for(hist.count(), rows_per_bucket))
+    splits = range_splits(hist, value, buckets_for(hist, rows_per_bucket))
     bucketed = with_range_bucket(hist, value, splits, "_rc_bucket")
     sums = {r["_rc_bucket"]: r["w"] for r in bucketed.groupBy("_rc_bucket").agg(F.sum(weight).alias("w")).collect()}
     offsets, running = [], 0
