@@ -200,3 +200,15 @@ SELECT CASE WHEN measure_type IS NULL OR measure_type NOT IN ('TMAX','TMIN','TAV
        COUNT(*) AS n
 FROM observations GROUP BY 1
 """
+
+STATION_EXTREMES_SQL = """
+SELECT station_id,
+       CAST(ROUND(CAST(CAST(MIN(CASE WHEN contains(measure_type, 'TMIN') THEN data_value END) AS DOUBLE)
+                       * 0.1 * 1.8 + 32 AS DECIMAL(28,10)), 2) AS DOUBLE) AS min_tmin_f,
+       CAST(ROUND(CAST(CAST(MAX(CASE WHEN contains(measure_type, 'TMAX') THEN data_value END) AS DOUBLE)
+                       * 0.1 * 1.8 + 32 AS DECIMAL(28,10)), 2) AS DOUBLE) AS max_tmax_f
+FROM observations WHERE contains(measure_type, 'TMIN') OR contains(measure_type, 'TMAX')
+GROUP BY station_id
+"""
+
+MONTHLY_ROWS_SQL = "SELECT CAST(obs_date // 100 AS INTEGER) AS month, COUNT(*) AS n FROM observations GROUP BY 1"

@@ -337,3 +337,13 @@ WITH p AS ({PARSED_SQL})
 SELECT ip_address, COUNT(*) AS requests, CAST(SUM(bytes) AS BIGINT) AS total_bytes, MAX(bytes) AS max_bytes
 FROM p GROUP BY ip_address
 """
+
+REQUEST_COUNTS_SQL = f"""
+WITH p AS ({PARSED_SQL}) SELECT ip_address, COUNT(*) AS request_count FROM p GROUP BY ip_address
+"""
+
+STATUS_WINDOWS_SQL = f"""
+WITH t AS ({_TIMED_SQL})
+SELECT CAST(date_trunc('hour', ts) AS TIMESTAMP) AS window_start, status, COUNT(*) AS n
+FROM t WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
