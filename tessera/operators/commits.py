@@ -3,33 +3,50 @@
 A ``VersionedTable`` is a Parquet table kept as numbered snapshots under one
 folder, with a small commit record per snapshot naming the batches merged into
 it.  A new snapshot is written in full to a fresh folder first and its commit
-record is written last, so a job that stops mid-write leaves the previous
-snapshot current, and a replayed batch whose id is already committed is
-skipped.  This gives merge (upsert) jobs exactly-once results across stops and
-reruns on any file system Spark can write to.
+record is created last (create-if-absent), so a job that stops mid-write leaves
+the previous snapshot current, and a replayed batch whose id is already
+committed is skipped.  This gives merge (upsert) jobs exactly-once results
+across stops and reruns on any file system Spark can write to.  Commit records
+are read and written through the Hadoop FileSystem API of the session, so
+looking up the current version costs a directory listing, not a Spark job.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._path_cls = jvm.org.apache.hadoop.fs.Path
+        self._commit_dir = self._path_cls(f"{self.root}/_commits")
+        self._fs = self._commit_dir.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def _commits(self) -> list[tuple[int, list[str]]]:
-        try:
-            rows = self.spark.read.schema("version BIGINT, batches ARRAY<STRING>").json(
-                f"{self.root}/_commits/*").collect()
-        except AnalysisException:
+        if not self._fs.exists(self._commit_dir):
             return []
-        return sorted((int(r["version"]), list(r["batches"] or [])) for r in rows if r["version"] is not None)
+        out = []
+        for status in self._fs.listStatus(self._commit_dir):
+            name = status.getPath().getName()
+            if not name.endswith(".json"):
+                continue
+            stream = self._fs.open(status.getPath())
+            try:
+                reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                    self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+                text = "".join(iter(reader.readLine, None))
+            finally:
+                stream.close()
+            record = json.loads(text)
+            out.append((int(record["version"]), list(record["batches"])))
+        return sorted(out)
 
     def current_version(self) -> int | None:
         commits = self._commits()
@@ -56,8 +73,12 @@ class VersionedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.snapshot_path(version))
-        record = self.spark.createDataFrame([(version, batches)], "version BIGINT, batches ARRAY<STRING>")
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{version:08d}")
+        record = self._path_cls(f"{self.root}/_commits/{version:08d}.json")
+        out = self._fs.create(record, False)
+        try:
+            out.write(bytearray(json.dumps({"version": version, "batches": batches}).encode("utf-8")))
+        finally:
+            out.close()
         return version
 
     def merge_batch(self, batch_id: str, batch: DataFrame,

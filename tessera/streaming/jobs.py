@@ -1,7 +1,7 @@
 """Running reports over tables that arrive as files.
 
 Every job reads a folder (or glob) of Parquet files with the Structured
-Streaming file source, one file per micro-batch, keeps its running state in
+Streaming file source, at most ``FILES_PER_BATCH`` files per micro-batch, keeps its running state in
 the checkpoint folder it is given, and runs until the files present have been
 processed (``availableNow``).  Starting it again with the same checkpoint picks
 up only files that arrived since, so a stop at any point neither loses nor
@@ -29,7 +29,12 @@ from tessera.sources.tables import SCHEMAS
 from tessera.streaming.sinks import EpochFolderSink, UpsertSink
 
 
-def read_stream(spark: SparkSession, source: str, table: str, files_per_batch: int = 1) -> DataFrame:
+# Upper bound on the files one micro-batch takes, so a backlog is worked off in
+# bounded steps instead of one huge batch.
+FILES_PER_BATCH = 100
+
+
+def read_stream(spark: SparkSession, source: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The files under ``source`` (a folder or glob) as a stream of ``table`` rows."""
     return (spark.readStream.schema(SCHEMAS[table])
             .option("maxFilesPerTrigger", files_per_batch)
