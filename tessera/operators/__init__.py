@@ -1,9 +1,20 @@
 """Reusable DataFrame operators."""
 
 from tessera.operators.ordinals import global_position, per_key_ordinal, range_splits, with_range_bucket
-from tessera.operators.relational import count_by, filter_present, first_rows, mean_of, row_count, top_k
+from tessera.operators.relational import (
+    align_by_key,
+    count_by,
+    filter_present,
+    first_rows,
+    mean_of,
+    project_sql,
+    reuse,
+    row_count,
+    top_k,
+)
 
 __all__ = [
     "global_position", "per_key_ordinal", "range_splits", "with_range_bucket",
-    "count_by", "filter_present", "first_rows", "mean_of", "row_count", "top_k",
+    "align_by_key", "count_by", "filter_present", "first_rows", "mean_of", "project_sql", "reuse", "row_count",
+    "top_k",
 ]

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from tessera.functions import HASHTAG, hashtag_count, hashtags
 from tessera.operators.sketches import misra_gries
-from tessera.sources import read_table, sql_over_views
+from tessera.sources import read_table, spread, sql_over_views
 
 
 def posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "posts")
+    return spread(read_table(spark, data_dir, "posts"))
 
 
 def register_hashtag_functions(spark: SparkSession) -> None:

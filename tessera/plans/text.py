@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from tessera.functions import strip_non_ascii, tokens_ascii, tokens_unicode, tokens_whitespace
 from tessera.operators.relational import top_k
-from tessera.sources import read_table
+from tessera.sources import read_table, spread
 
 
 def book(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "book_lines")
+    return spread(read_table(spark, data_dir, "book_lines"))
 
 
 def count_tokens(lines: DataFrame, tokens: F.Column) -> DataFrame:

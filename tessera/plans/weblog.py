@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.relational import top_k
-from tessera.sources import read_table, read_text_lines
+from tessera.sources import read_table, read_text_lines, spread
 
 # Client, literal ' - - ', bracketed time, quoted request, three-character
 # status, numeric size and the next quoted field (the referrer).  The
@@ -31,16 +31,21 @@ REQUEST_COLUMNS = ["line_no", "ip_address", "timestamp", "request", "status", "b
                    "referrer", "method", "endpoint"]
 
 
-def parse_requests(lines: DataFrame) -> DataFrame:
-    """Typed requests from raw log lines (``value``; ``line_no`` kept when present)."""
+def matching_lines(lines: DataFrame) -> DataFrame:
+    """Lines that contain a match of the log pattern."""
+    return lines.where(F.col("value").rlike(LOG_PATTERN))
+
+
+def extract_fields(matched: DataFrame) -> DataFrame:
+    """Typed request fields of lines already known to match (``line_no`` kept when present)."""
     value = F.col("value")
 
     def group(i: int) -> F.Column:
         return F.regexp_extract(value, LOG_PATTERN, i)
 
     request = group(3)
-    keep = ["line_no"] if "line_no" in lines.columns else []
-    return (lines.where(value.rlike(LOG_PATTERN))
+    keep = ["line_no"] if "line_no" in matched.columns else []
+    return (matched
             .select(*keep,
                     group(1).alias("ip_address"),
                     group(2).alias("timestamp"),
@@ -52,14 +57,27 @@ def parse_requests(lines: DataFrame) -> DataFrame:
             .withColumn("endpoint", F.regexp_extract("request", r" (\S+) ", 1)))
 
 
+def parse_requests(lines: DataFrame) -> DataFrame:
+    """Typed requests from raw log lines (``value``; ``line_no`` kept when present).
+
+    Catalyst prunes the extractions a report does not use, so a per-client
+    count runs the match and one extraction per line.
+    """
+    return extract_fields(matching_lines(lines))
+
+
 def with_utc_time(requests: DataFrame, out: str = "ts") -> DataFrame:
     """Add ``out``: the bracket time as a UTC timestamp; rows that do not parse are dropped."""
     parsed = F.try_to_timestamp(F.col("timestamp"), F.lit(LOG_TIME_FORMAT))
     return requests.withColumn(out, parsed).where(F.col(out).isNotNull())
 
 
+def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "access_log"))
+
+
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_requests(read_table(spark, data_dir, "access_log"))
+    return parse_requests(log_lines(spark, data_dir))
 
 
 def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,8 +116,13 @@ def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parsed_log_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """The first ``n`` parsed requests in log order."""
-    return requests(spark, data_dir).orderBy("line_no").limit(n)
+    """The first ``n`` parsed requests in log order.
+
+    Only the match test runs on every line; the fields are extracted from the
+    ``n`` lines that survive the per-task top-n.
+    """
+    first = matching_lines(log_lines(spark, data_dir)).orderBy("line_no").limit(n)
+    return extract_fields(first).orderBy("line_no")
 
 
 def _ranked(report: str, top: DataFrame, item: F.Column, count: str) -> DataFrame:
@@ -128,7 +151,7 @@ def access_log_report_from_text(spark: SparkSession, log_path: str, requests_pat
     dropped (``requests_path/_summary``), then computes the three reports from
     the written table so that the parse is not repeated.
     """
-    lines = read_text_lines(spark, log_path)
+    lines = spread(read_text_lines(spark, log_path))
     parse_requests(lines).write.mode("overwrite").parquet(f"{requests_path}/requests")
     parsed = spark.read.parquet(f"{requests_path}/requests")
     summary = (lines.agg(F.count(F.lit(1)).alias("lines_read"))

@@ -12,7 +12,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -72,3 +73,18 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, run-unique folder path for a job's output tables."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/tessera-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and return a DataFrame reading it back.
+
+    This cuts the lineage (a lost executor recomputes from the checkpoint, not
+    from the source).  The rows are persisted while the checkpoint is written,
+    so they are computed once rather than once for the write and once more for
+    the count.
+    """
+    checkpoint_dir(df.sparkSession)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = held.checkpoint(eager=True)
+    held.unpersist()
+    return out

@@ -1,6 +1,6 @@
 """Readers and writers: Parquet tables, raw text lines, CSV, pandas exchange."""
 
-from tessera.sources.tables import SCHEMAS, read_table, table_path
+from tessera.sources.tables import SCHEMAS, read_table, spread, table_path
 from tessera.sources.files import (
     from_rows,
     read_csv_declared,
@@ -13,6 +13,7 @@ from tessera.sources.files import (
 __all__ = [
     "SCHEMAS",
     "read_table",
+    "spread",
     "table_path",
     "from_rows",
     "read_csv_declared",
