@@ -27,21 +27,43 @@ LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 # Endpoints probed by password-guessing and remote-call attacks.
 ATTACK_ENDPOINTS = ("/xmlrpc.php", "/wp-login.php")
 
+# Every line the pattern matches contains these: the literal before the
+# bracket and a quoted field followed by a three-character status and a size.
+# They are cheap to test and reject most lines that cannot match before the
+# full pattern (whose lazy groups backtrack on such lines) is tried.
+_MUST_CONTAIN = " - - ["
+_STATUS_SIZE_SHAPE = r'" \S{3} \d+ "'
+
+# The leftmost match with all six groups, joined by a NUL character, in one
+# regex pass: a lazy prefix finds the same leftmost start as a search would.
+_GROUP_SEP = "\u0000"
+_ALL_GROUPS = "^(?s:.*?)" + LOG_PATTERN + "(?s:.*)$"
+_JOINED = _GROUP_SEP.join(f"${i}" for i in range(1, 7))
+
 REQUEST_COLUMNS = ["line_no", "ip_address", "timestamp", "request", "status", "bytes",
                    "referrer", "method", "endpoint"]
 
 
 def matching_lines(lines: DataFrame) -> DataFrame:
     """Lines that contain a match of the log pattern."""
-    return lines.where(F.col("value").rlike(LOG_PATTERN))
+    value = F.col("value")
+    maybe = value.contains(_MUST_CONTAIN) & value.rlike(_STATUS_SIZE_SHAPE)
+    return lines.where(maybe & value.rlike(LOG_PATTERN))
 
 
 def extract_fields(matched: DataFrame) -> DataFrame:
-    """Typed request fields of lines already known to match (``line_no`` kept when present)."""
+    """Typed request fields of lines already known to match (``line_no`` kept when present).
+
+    All six groups come from one ``regexp_replace`` pass split on NUL; a line
+    that itself contains NUL (so the split is ambiguous) falls back to one
+    extraction per group.
+    """
     value = F.col("value")
+    parts = F.split(F.regexp_replace(value, _ALL_GROUPS, _JOINED), _GROUP_SEP)
+    clean = ~value.contains(_GROUP_SEP)
 
     def group(i: int) -> F.Column:
-        return F.regexp_extract(value, LOG_PATTERN, i)
+        return F.when(clean, F.get(parts, i - 1)).otherwise(F.regexp_extract(value, LOG_PATTERN, i))
 
     request = group(3)
     keep = ["line_no"] if "line_no" in matched.columns else []

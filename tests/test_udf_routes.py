@@ -10,17 +10,16 @@ from tessera.operators.udf import register_scalar, series_apply, series_transfor
 from tessera.plans import staff
 
 
-def _band(salary):
-    if salary is None:
-        return None
-    if salary < 60000:
-        return "Low"
-    if salary < 100000:
-        return "Medium"
-    return "High"
-
-
 def test_series_routes_match_builtin(spark, sf001):
+    def _band(salary):
+        if salary is None:
+            return None
+        if salary < 60000:
+            return "Low"
+        if salary < 100000:
+            return "Medium"
+        return "High"
+
     df = staff.staff(spark, sf001)
     routed = series_transform(df, "age", lambda s: s + 10, "age_in_10_years", "int")
     routed = series_apply(routed, "salary", _band, "salary_category", "string")

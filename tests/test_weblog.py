@@ -78,3 +78,40 @@ def test_parse_rules(spark):
     assert got[5]["endpoint"] == "" and got[5]["method"] == "-"
     assert got[6]["status"] is None
     assert got[7]["bytes"] == 3000000000
+
+
+def _naive_parse(df):
+    value = F.col("value")
+
+    def group(i):
+        return F.regexp_extract(value, weblog.LOG_PATTERN, i)
+
+    return (df.where(value.rlike(weblog.LOG_PATTERN))
+            .select("line_no", group(1).alias("ip_address"), group(2).alias("timestamp"), group(3).alias("request"),
+                    group(4).try_cast("int").alias("status"), group(5).try_cast("bigint").alias("bytes"),
+                    group(6).alias("referrer"))
+            .withColumn("method", F.regexp_extract("request", r"(\S+)", 1))
+            .withColumn("endpoint", F.regexp_extract("request", r" (\S+) ", 1)))
+
+
+def test_single_pass_parse_equals_naive(spark):
+    import random
+    rng = random.Random(11)
+    # Made-up fragments of log lines, recombined at random for the test.
+    pieces = ["1.2.3.4", " - - ", " - bob ", "[01/Jan/2021:00:00:00 +0000]", "[", "]", ' "', '" ', '"',
+              "GET /a?q=1 HTTP/1.1", "200", "ab ", "12", " ", "-", '"ref"', '"agent"', "\u0000", "\r",
+              " ", "x", "##", '\\"', "300000000000"]
+    good = '9.9.9.9 - - [02/Feb/2021:01:02:03 +0100] "POST /wp-login.php HTTP/1.1" 403 17 "r" "a"'
+    lines = []
+    for i in range(3000):
+        if i % 3 == 0:
+            cut = rng.randrange(len(good) + 1)
+            text = good[:cut] + "".join(rng.choice(pieces) for _ in range(rng.randrange(3))) + good[cut:]
+        else:
+            text = "".join(rng.choice(pieces) for _ in range(rng.randrange(1, 25)))
+        lines.append((i, text))
+    df = spark.createDataFrame(lines, "line_no BIGINT, value STRING")
+    fast = sorted(tuple(r) for r in weblog.parse_requests(df).collect())
+    naive = sorted(tuple(r) for r in _naive_parse(df).collect())
+    assert fast == naive
+    assert len(fast) > 100
