@@ -264,6 +264,15 @@ def client_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800)
         "ip_address", "session_no", "start_ts", "end_ts", "requests")
 
 
+def session_summary(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Per client: visits, mean visit length in seconds and mean requests per visit."""
+    sessions = client_sessions(spark, data_dir, gap_seconds)
+    length = F.unix_seconds("end_ts") - F.unix_seconds("start_ts")
+    return (sessions.groupBy("ip_address")
+            .agg(F.count(F.lit(1)).alias("sessions"), F.avg(length).alias("mean_session_seconds"),
+                 F.avg("requests").alias("mean_requests_per_session")))
+
+
 def bytes_per_client(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, total and largest response size per client (exact 64-bit sums)."""
     return (requests(spark, data_dir).groupBy("ip_address")
@@ -392,3 +401,10 @@ WITH t AS ({_TIMED_SQL})
 SELECT CAST(date_trunc('hour', ts) AS TIMESTAMP) AS window_start, status, COUNT(*) AS n
 FROM t WHERE ts IS NOT NULL GROUP BY 1, 2
 """
+
+SESSION_SUMMARY_SQL = f"""
+WITH s AS ({CLIENT_SESSIONS_SQL})
+SELECT ip_address, COUNT(*) AS sessions, AVG(epoch(end_ts) - epoch(start_ts)) AS mean_session_seconds,
+       AVG(requests) AS mean_requests_per_session
+FROM s GROUP BY ip_address
+"""

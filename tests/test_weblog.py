@@ -115,3 +115,7 @@ def test_single_pass_parse_equals_naive(spark):
     naive = sorted(tuple(r) for r in _naive_parse(df).collect())
     assert fast == naive
     assert len(fast) > 100
+
+
+def test_session_summary(spark, sf001):
+    assert_same_rows(weblog.session_summary(spark, sf001), sf001, weblog.SESSION_SUMMARY_SQL)
