@@ -73,19 +73,22 @@ def load_clean_friends(spark: SparkSession, csv_path: str, out_path: str) -> Dat
     """Load the headerless people file, drop exact duplicate rows, flag implausible values.
 
     Bad fields become null (permissive parse).  The deduplicated table is
-    written to ``out_path/people`` and a one-row load summary (rows read, rows
-    dropped as duplicates) to ``out_path/_summary``; the written table is
-    returned.
+    written to ``out_path/people``; rows read and rows kept are counted by
+    observed metrics of that same pass and written as a one-row load summary
+    (rows read, kept, dropped as duplicates) to ``out_path/_summary``.  The
+    written table is returned.
     """
-    raw = read_csv_declared(spark, csv_path, FRIENDS_CSV_SCHEMA)
-    clean = with_validity(raw.dropDuplicates())
+    from pyspark.sql import Observation
+
+    read_obs, kept_obs = Observation("rows_read"), Observation("rows_kept")
+    raw = read_csv_declared(spark, csv_path, FRIENDS_CSV_SCHEMA).observe(read_obs, F.count(F.lit(1)).alias("n"))
+    clean = with_validity(raw.dropDuplicates()).observe(kept_obs, F.count(F.lit(1)).alias("n"))
     clean.write.mode("overwrite").parquet(f"{out_path}/people")
-    written = spark.read.parquet(f"{out_path}/people")
-    summary = (raw.agg(F.count(F.lit(1)).alias("rows_read"))
-               .withColumn("rows_kept", F.lit(written.count()).cast("bigint"))
-               .withColumn("duplicates_dropped", F.col("rows_read") - F.col("rows_kept")))
-    summary.write.mode("overwrite").parquet(f"{out_path}/_summary")
-    return written
+    rows_read, rows_kept = read_obs.get["n"], kept_obs.get["n"]
+    summary = spark.createDataFrame([(rows_read, rows_kept, rows_read - rows_kept)],
+                                    "rows_read BIGINT, rows_kept BIGINT, duplicates_dropped BIGINT")
+    summary.coalesce(1).write.mode("overwrite").parquet(f"{out_path}/_summary")
+    return spark.read.parquet(f"{out_path}/people")
 
 
 # Check SQL (DuckDB dialect).

@@ -168,19 +168,23 @@ def reports_of(reqs: DataFrame, k: int = 10) -> DataFrame:
 def access_log_report_from_text(spark: SparkSession, log_path: str, requests_path: str, k: int = 10) -> DataFrame:
     """The whole log job over raw text files.
 
-    Reads the lines once, parses them, writes the parsed requests table to
-    ``requests_path`` together with a one-row summary of lines read and lines
-    dropped (``requests_path/_summary``), then computes the three reports from
-    the written table so that the parse is not repeated.
+    Reads the lines once, parses them and writes the parsed requests table to
+    ``requests_path/requests``; lines read and lines kept are counted by
+    observed metrics of that same pass and written as a one-row summary
+    (``requests_path/_summary``).  The three reports are computed from the
+    written table, so the parse is not repeated.
     """
-    lines = spread(read_text_lines(spark, log_path))
-    parse_requests(lines).write.mode("overwrite").parquet(f"{requests_path}/requests")
-    parsed = spark.read.parquet(f"{requests_path}/requests")
-    summary = (lines.agg(F.count(F.lit(1)).alias("lines_read"))
-               .withColumn("lines_parsed", F.lit(parsed.count()).cast("bigint"))
-               .withColumn("lines_dropped", F.col("lines_read") - F.col("lines_parsed")))
-    summary.write.mode("overwrite").parquet(f"{requests_path}/_summary")
-    return reports_of(parsed, k)
+    from pyspark.sql import Observation
+
+    read_obs, kept_obs = Observation("lines_read"), Observation("lines_kept")
+    lines = spread(read_text_lines(spark, log_path)).observe(read_obs, F.count(F.lit(1)).alias("n"))
+    parsed_lines = parse_requests(lines).observe(kept_obs, F.count(F.lit(1)).alias("n"))
+    parsed_lines.write.mode("overwrite").parquet(f"{requests_path}/requests")
+    lines_read, lines_kept = read_obs.get["n"], kept_obs.get["n"]
+    summary = spark.createDataFrame([(lines_read, lines_kept, lines_read - lines_kept)],
+                                    "lines_read BIGINT, lines_parsed BIGINT, lines_dropped BIGINT")
+    summary.coalesce(1).write.mode("overwrite").parquet(f"{requests_path}/_summary")
+    return reports_of(spark.read.parquet(f"{requests_path}/requests"), k)
 
 
 def hourly_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,7 +221,7 @@ def suspicious_clients(spark: SparkSession, data_dir: str, min_hits: int = 100)
 
 
 def sessionize(events: DataFrame, key: str, ts: str, tiebreak: str, gap_seconds: int = 1800,
-               chunk_seconds: int = 86400) -> DataFrame:
+               chunk_seconds: int = 3600) -> DataFrame:
     """Split each key's events into sessions separated by more than ``gap_seconds`` idle.
 
     Returns one row per (key, session_no) with start_ts, end_ts and requests.
