@@ -13,6 +13,7 @@ from tessera.functions.numeric import (
     tenths_c_to_f,
     to_numeric,
 )
+from tessera.functions.time import utc_date, utc_hour_start, utc_month_start_of_seconds
 from tessera.functions.text import (
     ASCII_NON_WORD,
     HASHTAG,
@@ -37,4 +38,5 @@ __all__ = [
     "ASCII_NON_WORD", "HASHTAG", "NON_ASCII", "NON_WORD", "SPACE", "drop_empty",
     "hashtag_count", "hashtags", "regex_group", "regex_match_count", "regex_matches",
     "strip_non_ascii", "tokens_ascii", "tokens_unicode", "tokens_whitespace",
+    "utc_date", "utc_hour_start", "utc_month_start_of_seconds",
 ]

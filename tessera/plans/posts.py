@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions import HASHTAG, hashtag_count, hashtags
+from tessera.functions import HASHTAG, hashtag_count, hashtags, utc_date
 from tessera.operators.sketches import misra_gries
 from tessera.sources import read_table, spread, sql_over_views
 
@@ -61,7 +61,7 @@ def hashtag_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_tag_uses(posts_df: DataFrame) -> DataFrame:
     return (occurrences(posts_df)
-            .groupBy(F.to_date("posted_at").alias("day"), F.lower("hashtag").alias("tag"))
+            .groupBy(utc_date("posted_at").alias("day"), F.lower("hashtag").alias("tag"))
             .agg(F.count(F.lit(1)).alias("uses")))
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions import utc_month_start_of_seconds
 from tessera.operators.commits import VersionedTable
 from tessera.operators.relational import top_k
 from tessera.session import work_path
@@ -128,7 +129,7 @@ def rater_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_rating_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and mean valid rating per UTC calendar month."""
-    month = F.to_date(F.date_trunc("month", F.timestamp_seconds("rated_at")))
+    month = utc_month_start_of_seconds("rated_at")
     return (table(spark, data_dir, "ratings").groupBy(month.alias("month"))
             .agg(F.count(F.lit(1)).alias("n_lines"), F.avg(F.when(is_valid(), F.col("rating"))).alias("mean_rating")))
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.time import utc_date, utc_hour_start
 from tessera.operators.relational import top_k
 from tessera.sources import read_table, read_text_lines, spread
 
@@ -190,7 +191,7 @@ def access_log_report_from_text(spark: SparkSession, log_path: str, requests_pat
 def hourly_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, errors (status >= 400) and bytes per UTC hour."""
     timed = with_utc_time(requests(spark, data_dir))
-    return (timed.groupBy(F.date_trunc("hour", "ts").alias("hour"))
+    return (timed.groupBy(utc_hour_start("ts").alias("hour"))
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.count(F.when(F.col("status") >= 400, 1)).alias("errors"),
                  F.sum("bytes").cast("bigint").alias("bytes")))
@@ -288,7 +289,7 @@ def bytes_per_client(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_clients(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct clients per UTC day (HyperLogLog++), exact request count."""
     timed = with_utc_time(requests(spark, data_dir))
-    return (timed.groupBy(F.to_date("ts").alias("day"))
+    return (timed.groupBy(utc_date("ts").alias("day"))
             .agg(F.approx_count_distinct("ip_address", rsd).cast("bigint").alias("clients"),
                  F.count(F.lit(1)).alias("requests")))
 

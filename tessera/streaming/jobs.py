@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.functions import hashtags, money, round_to, tenths_c_to_f, tokens_unicode
+from tessera.functions import hashtags, money, round_to, tenths_c_to_f, tokens_unicode, utc_date
 from tessera.operators.relational import top_k
 from tessera.plans import text, weblog
 from tessera.plans.weblog import REQUEST_COLUMNS
@@ -92,7 +92,7 @@ def word_count_stream(spark: SparkSession, source: str, checkpoint: str, sink_pa
 def hashtag_daily_stream(spark: SparkSession, source: str, checkpoint: str, sink_path: str) -> DataFrame:
     """Running uses per UTC day and lower-cased hashtag; late posts update their own day."""
     occ = read_stream(spark, source, "posts").select(
-        F.to_date("posted_at").alias("day"), F.explode(hashtags("text")).alias("hashtag"))
+        utc_date("posted_at").alias("day"), F.explode(hashtags("text")).alias("hashtag"))
     running = occ.groupBy("day", F.lower("hashtag").alias("tag")).agg(F.count(F.lit(1)).alias("uses"))
     sink = _upsert(running, checkpoint, sink_path, ["day", "tag"])
     return _final(sink, spark, "day DATE, tag STRING, uses BIGINT")
