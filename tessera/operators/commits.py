@@ -1,84 +1,96 @@
 """Rerunnable table updates without a table format library.
 
-A ``VersionedTable`` is a Parquet table kept as numbered snapshots under one
-folder, with a small commit record per snapshot naming the batches merged into
-it.  A new snapshot is written in full to a fresh folder first and its commit
-record is created last (create-if-absent), so a job that stops mid-write leaves
-the previous snapshot current, and a replayed batch whose id is already
-committed is skipped.  This gives merge (upsert) jobs exactly-once results
-across stops and reruns on any file system Spark can write to.  Commit records
-are read and written through the Hadoop FileSystem API of the session, so
-looking up the current version costs a directory listing, not a Spark job.
+Data is only ever added in fresh, uniquely named folders; a small commit record
+makes a folder part of a table.  Commit records are created last and only if
+absent, so a job that stops mid-write leaves the table as it was (the orphaned
+folder is never read), and a replayed batch whose id already has a record is
+skipped.  Nothing is deleted or overwritten.
+
+* ``CommitLog``: the records, read and written through the Hadoop FileSystem
+  API of the session (a directory listing, not a Spark job).
+* ``VersionedTable``: numbered full snapshots, for merges (upserts) whose
+  result replaces the table.
+* ``AppendTable``: one folder per committed batch, for append-only output.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
-class VersionedTable:
+class CommitLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         jvm = spark.sparkContext._jvm
+        self._jvm = jvm
         self._path_cls = jvm.org.apache.hadoop.fs.Path
-        self._commit_dir = self._path_cls(f"{self.root}/_commits")
-        self._fs = self._commit_dir.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._dir = self._path_cls(f"{self.root}/_commits")
+        self._fs = self._dir.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _commits(self) -> list[tuple[int, list[str]]]:
-        if not self._fs.exists(self._commit_dir):
+    def records(self) -> list[dict]:
+        if not self._fs.exists(self._dir):
             return []
         out = []
-        for status in self._fs.listStatus(self._commit_dir):
-            name = status.getPath().getName()
-            if not name.endswith(".json"):
+        for status in self._fs.listStatus(self._dir):
+            if not status.getPath().getName().endswith(".json"):
                 continue
             stream = self._fs.open(status.getPath())
             try:
-                reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                    self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-                text = "".join(iter(reader.readLine, None))
+                reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+                out.append(json.loads("".join(iter(reader.readLine, None))))
             finally:
                 stream.close()
-            record = json.loads(text)
-            out.append((int(record["version"]), list(record["batches"])))
-        return sorted(out)
+        return sorted(out, key=lambda r: r["seq"])
+
+    def add(self, name: str, record: dict) -> None:
+        """Create record ``name``; fails if it already exists (another attempt committed first)."""
+        out = self._fs.create(self._path_cls(f"{self.root}/_commits/{name}.json"), False)
+        try:
+            out.write(bytearray(json.dumps(record).encode("utf-8")))
+        finally:
+            out.close()
+
+    def fresh_folder(self, prefix: str) -> str:
+        return f"{self.root}/{prefix}-{uuid.uuid4().hex[:12]}"
+
+
+class VersionedTable:
+    """A Parquet table kept as numbered snapshots with the batches merged into each."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.log = CommitLog(spark, root)
+
+    def _latest(self) -> dict | None:
+        records = self.log.records()
+        return records[-1] if records else None
 
     def current_version(self) -> int | None:
-        commits = self._commits()
-        return commits[-1][0] if commits else None
+        latest = self._latest()
+        return latest["seq"] if latest else None
 
     def committed_batches(self) -> set[str]:
-        return {b for _, batches in self._commits() for b in batches}
-
-    def snapshot_path(self, version: int) -> str:
-        return f"{self.root}/v={version:08d}"
+        return {b for r in self.log.records() for b in r["batches"]}
 
     def read(self, schema: str | None = None) -> DataFrame | None:
         """The current snapshot, or None before the first commit."""
-        version = self.current_version()
-        if version is None:
+        latest = self._latest()
+        if latest is None:
             return None
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(self.snapshot_path(version))
+        return reader.parquet(latest["folder"])
 
-    def commit(self, frame: DataFrame, batches: list[str], partition_by: list[str] | None = None) -> int:
+    def commit(self, frame: DataFrame, batches: list[str]) -> int:
         """Write ``frame`` as the next snapshot and record ``batches`` as merged."""
         version = (self.current_version() or 0) + 1
-        writer = frame.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.snapshot_path(version))
-        record = self._path_cls(f"{self.root}/_commits/{version:08d}.json")
-        out = self._fs.create(record, False)
-        try:
-            out.write(bytearray(json.dumps({"version": version, "batches": batches}).encode("utf-8")))
-        finally:
-            out.close()
+        folder = self.log.fresh_folder(f"v={version:08d}")
+        frame.write.mode("errorifexists").parquet(folder)
+        self.log.add(f"{version:08d}", {"seq": version, "folder": folder, "batches": batches})
         return version
 
     def merge_batch(self, batch_id: str, batch: DataFrame,
@@ -90,10 +102,37 @@ class VersionedTable:
         """
         if batch_id in self.committed_batches():
             return False
-        merged = combine(self.read(), batch)
-        self.commit(merged, [batch_id])
+        self.commit(combine(self.read(), batch), [batch_id])
+        return True
+
+
+class AppendTable:
+    """Append-only Parquet table: one folder per committed batch, each batch id at most once."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.log = CommitLog(spark, root)
+
+    def append(self, batch_id: str, seq: int, frame: DataFrame,
+               facts: Callable[[], dict] | None = None) -> bool:
+        """Write ``frame`` as batch ``batch_id`` unless committed.
+
+        ``facts()``, called after the write, returns values kept in the batch's
+        record (for example counts observed while writing).
+        """
+        if any(r["batch"] == batch_id for r in self.log.records()):
+            return False
+        folder = self.log.fresh_folder(f"batch={seq:08d}")
+        frame.write.mode("errorifexists").parquet(folder)
+        extra = facts() if facts else {}
+        self.log.add(f"{seq:08d}", {"seq": seq, "batch": batch_id, "folder": folder, **extra})
         return True
 
+    def records(self) -> list[dict]:
+        return self.log.records()
 
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.where(F.lit(False))
+    def read(self, schema: str) -> DataFrame:
+        folders = [r["folder"] for r in self.log.records()]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)

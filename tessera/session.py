@@ -69,6 +69,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+_WRITTEN_HERE: set[str] = set()
+
+
+def save_mode(path: str) -> str:
+    """The save mode for writing ``path``: never deletes what this run did not write.
+
+    A folder this process wrote earlier in the same run may be overwritten;
+    any other existing path makes the write fail instead of being replaced.
+    """
+    key = path.rstrip("/")
+    mode = "overwrite" if key in _WRITTEN_HERE else "errorifexists"
+    _WRITTEN_HERE.add(key)
+    return mode
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, run-unique folder path for a job's output tables."""
     base = checkpoint_dir(spark).rstrip("/")

@@ -9,8 +9,8 @@ double counts rows.  No job drops late rows: windows and days stay open
 (there is no watermark) because every row must count in its own window.
 
 Sinks: aggregations emit changed keys (update mode) into an ``UpsertSink``;
-append-only jobs write one folder per epoch or use the file sink, whose own
-commit log makes the written table exactly-once.
+append-only jobs commit one fresh folder per epoch (``AppendSink``) or use the
+file sink, whose own commit log makes the written table exactly-once.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from tessera.operators.relational import top_k
 from tessera.plans import text, weblog
 from tessera.plans.weblog import REQUEST_COLUMNS
 from tessera.sources.tables import SCHEMAS
-from tessera.streaming.sinks import EpochFolderSink, UpsertSink
+from tessera.streaming.sinks import AppendSink, UpsertSink
 
 
 # Upper bound on the files one micro-batch takes, so a backlog is worked off in
@@ -136,32 +136,40 @@ def status_windows_stream(spark: SparkSession, source: str, checkpoint: str, sin
     return _final(sink, spark, "window_start TIMESTAMP, status INT, n BIGINT")
 
 
-LOG_STATS_SCHEMA = "epoch BIGINT, lines BIGINT, parsed BIGINT, unmatched BIGINT"
+REQUESTS_SCHEMA = ("line_no BIGINT, ip_address STRING, timestamp STRING, request STRING, status INT, "
+                   "bytes BIGINT, referrer STRING, method STRING, endpoint STRING")
 
 
-def log_ingest_stream(spark: SparkSession, source: str, checkpoint: str, target: str, stats_path: str) -> DataFrame:
-    """Parse arriving log lines into a requests table, with lines and unmatched lines per batch.
+def log_ingest_stream(spark: SparkSession, source: str, checkpoint: str, target: str) -> DataFrame:
+    """Parse arriving log lines into a requests table, counting lines and unmatched lines per batch.
 
-    Each epoch writes its parsed rows to ``target/epoch=<id>`` and one stats row
-    to ``stats_path/epoch=<id>``; a replayed epoch overwrites its own folders.
+    Each epoch's parsed rows are committed to ``target`` under the epoch id,
+    with the epoch's line, parsed and unmatched counts kept in its commit
+    record (see ``log_ingest_stats``).  A replayed epoch is skipped.
     """
-    rows = EpochFolderSink(target)
-    stats = EpochFolderSink(stats_path)
+    sink = AppendSink(spark, target)
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch.persist()
-        parsed = weblog.parse_requests(batch)
-        rows.write_batch(parsed, epoch_id)
-        lines = batch.count()
-        written = spark.read.parquet(f"{rows.path}/epoch={epoch_id}").count()
-        stats.write_batch(spark.createDataFrame([(epoch_id, lines, written, lines - written)], LOG_STATS_SCHEMA),
-                          epoch_id)
-        batch.unpersist()
+        from pyspark.sql import Observation
+
+        seen, kept = Observation(f"lines-{epoch_id}"), Observation(f"parsed-{epoch_id}")
+        counted = batch.observe(seen, F.count(F.lit(1)).alias("n"))
+        parsed = weblog.parse_requests(counted).observe(kept, F.count(F.lit(1)).alias("n"))
+
+        def counts() -> dict:
+            lines, rows = seen.get["n"], kept.get["n"]
+            return {"lines": lines, "parsed": rows, "unmatched": lines - rows}
+
+        sink.write_batch(parsed, epoch_id, counts)
 
     run_available(read_stream(spark, source, "access_log"), checkpoint, write_batch, mode="append")
-    return rows.read(spark, ", ".join([
-        "line_no BIGINT", "ip_address STRING", "timestamp STRING", "request STRING", "status INT", "bytes BIGINT",
-        "referrer STRING", "method STRING", "endpoint STRING"])).select(*REQUEST_COLUMNS)
+    return sink.read(REQUESTS_SCHEMA).select(*REQUEST_COLUMNS)
+
+
+def log_ingest_stats(spark: SparkSession, target: str) -> DataFrame:
+    """Lines, parsed lines and unmatched lines of every committed ingest batch."""
+    rows = [(r["seq"], r["lines"], r["parsed"], r["unmatched"]) for r in AppendSink(spark, target).records()]
+    return spark.createDataFrame(rows, "epoch BIGINT, lines BIGINT, parsed BIGINT, unmatched BIGINT")
 
 
 def incremental_observations_load(spark: SparkSession, source: str, checkpoint: str, target: str) -> DataFrame:

@@ -6,9 +6,9 @@
   group of its own) and the result is committed as the next snapshot of a
   ``VersionedTable`` under the epoch id.  Spark replays an epoch with the same
   rows after a failure; the epoch id is then already committed and skipped.
-* ``EpochFolderSink``: for append-only output.  Each epoch overwrites its own
-  folder ``epoch=<id>``, so a replay rewrites the same rows and never adds
-  duplicates.
+* ``AppendSink``: for append-only output.  Each epoch is written to a fresh
+  folder and committed under its epoch id; a replayed epoch finds its record
+  and writes nothing, so rows are never duplicated and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -18,9 +18,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from tessera.operators.commits import VersionedTable
+from tessera.operators.commits import AppendTable, VersionedTable
 
 
 class UpsertSink:
@@ -42,19 +41,18 @@ class UpsertSink:
         return self.table.read()
 
 
-class EpochFolderSink:
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
+class AppendSink:
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = AppendTable(spark, path)
 
-    def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/epoch={epoch_id}")
-
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        columns = [f.name for f in spark.createDataFrame([], schema).schema.fields]
-        try:
-            return spark.read.parquet(self.path).select(*columns)
-        except AnalysisException:
-            return spark.createDataFrame([], schema)
+    def write_batch(self, batch: DataFrame, epoch_id: int, facts=None) -> bool:
+        return self.table.append(f"epoch-{epoch_id}", epoch_id, batch, facts)
+
+    def read(self, schema: str) -> DataFrame:
+        return self.table.read(schema)
+
+    def records(self) -> list[dict]:
+        return self.table.records()
 
 
 def empty(spark: SparkSession, schema: str) -> DataFrame:

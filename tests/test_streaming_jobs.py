@@ -33,9 +33,8 @@ def test_log_ingest_stream_counts_unmatched(spark, tmp_path):
     lines = [(1, good), (2, "truncated"), (3, good.replace("/a", "/b")), (4, "")]
     src = tmp_path / "log"
     spark.createDataFrame(lines, "line_no BIGINT, value STRING").coalesce(1).write.parquet(str(src / "w1"))
-    out = streaming.log_ingest_stream(spark, f"{src}/*", str(tmp_path / "cp"), str(tmp_path / "t"),
-                                      str(tmp_path / "stats"))
+    out = streaming.log_ingest_stream(spark, f"{src}/*", str(tmp_path / "cp"), str(tmp_path / "t"))
     assert sorted(r["line_no"] for r in out.collect()) == [1, 3]
-    stats = spark.read.parquet(str(tmp_path / "stats")).agg(F.sum("lines"), F.sum("unmatched")).first()
+    stats = streaming.log_ingest_stats(spark, str(tmp_path / "t")).agg(F.sum("lines"), F.sum("unmatched")).first()
     assert tuple(stats) == (4, 2)
     assert out.columns == weblog.REQUEST_COLUMNS
