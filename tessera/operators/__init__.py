@@ -1,6 +1,6 @@
 """Reusable DataFrame operators."""
 
-from tessera.operators.ordinals import global_position, per_key_ordinal, range_splits, with_range_bucket
+from tessera.operators.ordinals import flag_first_n, global_position, per_key_ordinal, range_splits, with_range_bucket
 from tessera.operators.relational import (
     align_by_key,
     count_by,
@@ -14,7 +14,7 @@ from tessera.operators.relational import (
 )
 
 __all__ = [
-    "global_position", "per_key_ordinal", "range_splits", "with_range_bucket",
+    "flag_first_n", "global_position", "per_key_ordinal", "range_splits", "with_range_bucket",
     "align_by_key", "count_by", "filter_present", "first_rows", "mean_of", "project_sql", "reuse", "row_count",
     "top_k",
 ]

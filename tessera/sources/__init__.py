@@ -3,6 +3,8 @@
 from tessera.sources.tables import SCHEMAS, read_table, spread, table_path
 from tessera.sources.files import (
     from_rows,
+    parse_delimited,
+    parse_whitespace,
     read_csv_declared,
     read_csv_inferred,
     read_text_lines,
@@ -16,6 +18,8 @@ __all__ = [
     "spread",
     "table_path",
     "from_rows",
+    "parse_delimited",
+    "parse_whitespace",
     "read_csv_declared",
     "read_csv_inferred",
     "read_text_lines",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -12,6 +13,26 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def parse_delimited(lines: DataFrame, sep: str, fields: Sequence[tuple[str, str]],
+                    column: str = "value") -> DataFrame:
+    """Split each line on the literal ``sep`` and cast fields by position.
+
+    ``fields`` lists (name, type) for the leading positions; extra fields are
+    ignored, a missing field or one that does not parse becomes null.  No
+    quoting rules apply, unlike the CSV reader.
+    """
+    import re
+
+    parts = F.split(F.col(column), re.escape(sep))
+    return lines.select(*[F.get(parts, i).try_cast(t).alias(name) for i, (name, t) in enumerate(fields)])
+
+
+def parse_whitespace(lines: DataFrame, fields: Sequence[tuple[str, str]], column: str = "value") -> DataFrame:
+    """Pick fields separated by runs of whitespace (tabs or spaces), cast by position."""
+    parts = F.split(F.trim(F.regexp_replace(F.col(column), r"[\t\n\r\f\x0B ]+", " ")), " ")
+    return lines.select(*[F.get(parts, i).try_cast(t).alias(name) for i, (name, t) in enumerate(fields)])
+
+
 def read_csv_declared(spark: SparkSession, path: str, schema: str, sep: str = ",",
                       header: bool = False) -> DataFrame:
     """Read CSV with a declared schema.
