@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import HASHTAG, hashtag_count, hashtags, utc_date
 from tessera.operators.sketches import misra_gries
+from tessera.session import checkpointed
 from tessera.sources import read_table, spread, sql_over_views
 
 
@@ -79,12 +80,19 @@ def approx_top_hashtags(spark: SparkSession, data_dir: str, k: int = 10, share:
     hashtag whose estimate reaches ``(share - error) * total``; there are at
     most ``k + 1 / (share - error)`` of them.  A second pass counts the
     candidates exactly (a broadcast semi-join against that bounded list), so
-    every hashtag above ``share`` is found and its count is exact.
+    every hashtag above ``share`` is found and its count is exact.  The first
+    pass also counts all occurrences (observed metrics), and its small summary
+    is checkpointed, so the posts are read twice in all.
     """
+    from pyspark.sql import Observation
+
+    if share <= error:
+        raise ValueError("share must exceed error to bound the candidate list")
     occ = occurrences(posts(spark, data_dir)).select("hashtag")
+    seen = Observation("occurrences")
     capacity = int(1 / error)
-    summary = misra_gries(occ, "hashtag", capacity)
-    total = occ.count()
+    summary = checkpointed(misra_gries(occ.observe(seen, F.count(F.lit(1)).alias("n")), "hashtag", capacity))
+    total = seen.get["n"]
     floor = (share - error) * total
     best = summary.orderBy(F.col("est").desc(), F.col("item").asc()).limit(k)
     heavy = summary.where(F.col("est") >= F.lit(floor))
