@@ -114,10 +114,9 @@ def ship_package(spark: SparkSession) -> str:
     there (or pass the zip with ``spark-submit --py-files``).
     """
     import shutil
-    import tempfile as _tempfile
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    out_dir = _tempfile.mkdtemp(prefix="tessera-package-")
+    out_dir = tempfile.mkdtemp(prefix="tessera-package-")
     archive = shutil.make_archive(os.path.join(out_dir, "tessera"), "zip",
                                   root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
     spark.sparkContext.addPyFile(archive)

@@ -17,7 +17,6 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.operators.commits import AppendTable, VersionedTable
 
@@ -54,6 +53,3 @@ class AppendSink:
     def records(self) -> list[dict]:
         return self.table.records()
 
-
-def empty(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.createDataFrame([], schema).where(F.lit(False))
