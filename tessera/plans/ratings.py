@@ -58,6 +58,24 @@ def top_rated_movies(spark: SparkSession, data_dir: str, min_ratings: int = 50,
             .select("item_id", "title", "n", "mean_rating"))
 
 
+def top_rated_by_genre(spark: SparkSession, data_dir: str, min_ratings: int = 50, k: int = 5) -> DataFrame:
+    """The ``k`` best-rated movies of each genre among those with at least ``min_ratings`` valid ratings.
+
+    Ties: more ratings, then smaller id.  Filtering on the row number lets
+    Spark keep only the top ``k`` per genre in each task before the shuffle,
+    so a genre holding most movies never sends them all to one task.
+    """
+    from pyspark.sql import Window
+
+    stats = movie_rating_stats(spark, data_dir).where(F.col("n") >= min_ratings)
+    pairs = movie_genre_pairs(table(spark, data_dir, "movies"), table(spark, data_dir, "genres"))
+    order = Window.partitionBy("genre").orderBy(F.col("mean_rating").desc(), F.col("n").desc(),
+                                                F.col("item_id").asc())
+    return (stats.join(pairs.select("item_id", "genre"), "item_id")
+            .withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+            .select("genre", "rank", "item_id", "title", "n", "mean_rating"))
+
+
 def most_rated_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` movies with the most rating lines, whatever the rating."""
     counts = table(spark, data_dir, "ratings").groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
@@ -360,3 +378,11 @@ WITH r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id, item_id ORDER BY r
            FROM ratings)
 SELECT user_id, item_id, rating, rated_at, line_no, n_lines FROM r WHERE rk = 1
 """
+
+TOP_RATED_BY_GENRE_SQL = f"""
+WITH s AS ({MOVIE_RATING_STATS_SQL}),
+j AS (SELECT p.genre, s.item_id, s.title, s.n, s.mean_rating FROM s JOIN ({_GENRE_PAIRS_SQL}) p
+      ON s.item_id = p.item_id WHERE s.n >= 50),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY genre ORDER BY mean_rating DESC, n DESC, item_id) AS rank FROM j)
+SELECT genre, CAST(rank AS INTEGER) AS rank, item_id, title, n, mean_rating FROM r WHERE rank <= 5
+"""

@@ -279,6 +279,19 @@ def session_summary(spark: SparkSession, data_dir: str, gap_seconds: int = 1800)
                  F.avg("requests").alias("mean_requests_per_session")))
 
 
+# Host part of an absolute URL: scheme, '://', then the host up to a port,
+# path, query or fragment.
+REFERRER_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/:?#]+)"
+
+
+def referrer_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and distinct clients per lower-cased referrer host (null when the referrer is not a URL)."""
+    host = F.lower(F.regexp_extract("referrer", REFERRER_HOST, 1))
+    return (requests(spark, data_dir).withColumn("host", F.when(host != "", host))
+            .groupBy("host").agg(F.count(F.lit(1)).alias("requests"),
+                                 F.count_distinct("ip_address").alias("clients")))
+
+
 def bytes_per_client(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, total and largest response size per client (exact 64-bit sums)."""
     return (requests(spark, data_dir).groupBy("ip_address")
@@ -414,3 +427,10 @@ SELECT ip_address, COUNT(*) AS sessions, AVG(epoch(end_ts) - epoch(start_ts)) AS
        AVG(requests) AS mean_requests_per_session
 FROM s GROUP BY ip_address
 """
+
+REFERRER_DOMAINS_SQL = f"""
+WITH p AS ({PARSED_SQL}),
+h AS (SELECT ip_address, NULLIF(lower(regexp_extract(referrer, '^[A-Za-z][A-Za-z0-9+.-]*://([^/:?#]+)', 1)), '')
+             AS host FROM p)
+SELECT host, COUNT(*) AS requests, COUNT(DISTINCT ip_address) AS clients FROM h GROUP BY host
+"""

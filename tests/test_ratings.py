@@ -76,3 +76,7 @@ def test_release_year(spark):
     df = spark.createDataFrame([("Heat (1995)",), ("A (B) (2001) ",), ("No year",), ("Odd (19x5)",)], "title STRING")
     got = [r[0] for r in df.select(ratings.release_year(F.trim("title"))).collect()]
     assert got == [1995, 2001, None, None]
+
+
+def test_top_rated_by_genre(spark, sf001):
+    assert_same_rows(ratings.top_rated_by_genre(spark, sf001), sf001, ratings.TOP_RATED_BY_GENRE_SQL)

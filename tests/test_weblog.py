@@ -119,3 +119,7 @@ def test_single_pass_parse_equals_naive(spark):
 
 def test_session_summary(spark, sf001):
     assert_same_rows(weblog.session_summary(spark, sf001), sf001, weblog.SESSION_SUMMARY_SQL)
+
+
+def test_referrer_domains(spark, sf001):
+    assert_same_rows(weblog.referrer_domains(spark, sf001), sf001, weblog.REFERRER_DOMAINS_SQL)
