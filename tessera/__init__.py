@@ -19,3 +19,24 @@ Sub-packages:
 """
 
 __all__ = ["session"]
+
+
+def _send_functions_by_value() -> None:
+    """Ship this package's functions to Python workers by value.
+
+    Pandas UDFs, ``mapInPandas`` and ``applyInPandas`` pickle the functions
+    they run; by default a function of an importable package is pickled as a
+    reference that the executor must import.  Registering the package makes
+    its functions travel with the job, so executors need not have it
+    installed.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_send_functions_by_value()

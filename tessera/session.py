@@ -104,20 +104,3 @@ def checkpointed(df: DataFrame) -> DataFrame:
     held.unpersist()
     return out
 
-
-def ship_package(spark: SparkSession) -> str:
-    """Zip this package and add it to the session's Python path on every executor.
-
-    Jobs that run Python inside tasks (pandas UDFs, ``mapInPandas``,
-    ``applyInPandas``) pickle functions of this package by reference, so the
-    executors must be able to import it.  Use this when it is not installed
-    there (or pass the zip with ``spark-submit --py-files``).
-    """
-    import shutil
-
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    out_dir = tempfile.mkdtemp(prefix="tessera-package-")
-    archive = shutil.make_archive(os.path.join(out_dir, "tessera"), "zip",
-                                  root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
-    spark.sparkContext.addPyFile(archive)
-    return archive
