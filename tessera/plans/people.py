@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import round_to
-from tessera.session import save_mode
+from tessera.session import mark_written, save_mode
 from tessera.sources import read_csv_declared, read_csv_inferred, read_table, sql_over_views
 
 # Declared schema of the headerless people CSV.
@@ -85,10 +85,12 @@ def load_clean_friends(spark: SparkSession, csv_path: str, out_path: str) -> Dat
     raw = read_csv_declared(spark, csv_path, FRIENDS_CSV_SCHEMA).observe(read_obs, F.count(F.lit(1)).alias("n"))
     clean = with_validity(raw.dropDuplicates()).observe(kept_obs, F.count(F.lit(1)).alias("n"))
     clean.write.mode(save_mode(f"{out_path}/people")).parquet(f"{out_path}/people")
+    mark_written(f"{out_path}/people")
     rows_read, rows_kept = read_obs.get["n"], kept_obs.get["n"]
     summary = spark.createDataFrame([(rows_read, rows_kept, rows_read - rows_kept)],
                                     "rows_read BIGINT, rows_kept BIGINT, duplicates_dropped BIGINT")
     summary.coalesce(1).write.mode(save_mode(f"{out_path}/_summary")).parquet(f"{out_path}/_summary")
+    mark_written(f"{out_path}/_summary")
     return spark.read.parquet(f"{out_path}/people")
 
 

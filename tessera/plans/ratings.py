@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tessera.functions import utc_month_start_of_seconds
 from tessera.operators.commits import VersionedTable
 from tessera.operators.relational import top_k
-from tessera.session import save_mode, work_path
+from tessera.session import mark_written, save_mode, work_path
 from tessera.sources import read_table
 
 
@@ -181,6 +181,7 @@ def validate_raters(spark: SparkSession, data_dir: str, out_path: str) -> DataFr
     checked = checked_raters(spark, data_dir).withColumn(
         "status", F.when(F.col("valid"), "clean").otherwise("quarantine"))
     checked.write.mode(save_mode(out_path)).partitionBy("status").parquet(out_path)
+    mark_written(out_path)
     return (spark.read.parquet(out_path)
             .select("user_id", "gender", "occupation", "zip", "zip_ok", "valid"))
 
@@ -207,6 +208,7 @@ def quarantine_ratings(spark: SparkSession, data_dir: str, out_path: str) -> Dat
                .withColumn("status", F.when(F.col("reason").isNull(), "valid").otherwise("quarantined"))
                .select("line_no", "user_id", "item_id", "rating", "rated_at", "reason", "status"))
     checked.write.mode(save_mode(out_path)).partitionBy("status").parquet(out_path)
+    mark_written(out_path)
     return spark.read.parquet(out_path).select("line_no", "status", "reason")
 
 

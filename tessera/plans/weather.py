@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import format_fixed, round_to, tenths_c_to_f
-from tessera.session import save_mode, work_path
+from tessera.session import mark_written, save_mode, work_path
 from tessera.sources import read_csv_declared, read_table
 
 # Declared schema of the weather CSV: the first four of its fields.
@@ -144,6 +144,7 @@ def validate_observations(spark: SparkSession, data_dir: str, out_path: str) ->
     classified = observations(spark, data_dir).withColumn("reason", validation_reason())
     classified = classified.withColumn("status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
     classified.write.mode(save_mode(out_path)).partitionBy("status").parquet(out_path)
+    mark_written(out_path)
     written = spark.read.parquet(out_path)
     return written.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.time import utc_date, utc_hour_start
 from tessera.operators.relational import top_k
-from tessera.session import save_mode
+from tessera.session import mark_written, save_mode
 from tessera.sources import read_table, read_text_lines, spread
 
 # Client, literal ' - - ', bracketed time, quoted request, three-character
@@ -182,10 +182,12 @@ def access_log_report_from_text(spark: SparkSession, log_path: str, requests_pat
     lines = spread(read_text_lines(spark, log_path)).observe(read_obs, F.count(F.lit(1)).alias("n"))
     parsed_lines = parse_requests(lines).observe(kept_obs, F.count(F.lit(1)).alias("n"))
     parsed_lines.write.mode(save_mode(f"{requests_path}/requests")).parquet(f"{requests_path}/requests")
+    mark_written(f"{requests_path}/requests")
     lines_read, lines_kept = read_obs.get["n"], kept_obs.get["n"]
     summary = spark.createDataFrame([(lines_read, lines_kept, lines_read - lines_kept)],
                                     "lines_read BIGINT, lines_parsed BIGINT, lines_dropped BIGINT")
     summary.coalesce(1).write.mode(save_mode(f"{requests_path}/_summary")).parquet(f"{requests_path}/_summary")
+    mark_written(f"{requests_path}/_summary")
     return reports_of(spark.read.parquet(f"{requests_path}/requests"), k)
 
 

@@ -75,13 +75,16 @@ _WRITTEN_HERE: set[str] = set()
 def save_mode(path: str) -> str:
     """The save mode for writing ``path``: never deletes what this run did not write.
 
-    A folder this process wrote earlier in the same run may be overwritten;
-    any other existing path makes the write fail instead of being replaced.
+    A folder this process wrote earlier in the same run (see ``mark_written``)
+    may be overwritten; any other existing path makes the write fail instead
+    of being replaced.
     """
-    key = path.rstrip("/")
-    mode = "overwrite" if key in _WRITTEN_HERE else "errorifexists"
-    _WRITTEN_HERE.add(key)
-    return mode
+    return "overwrite" if path.rstrip("/") in _WRITTEN_HERE else "errorifexists"
+
+
+def mark_written(path: str) -> None:
+    """Record that this run wrote ``path`` successfully, so a later rewrite may replace it."""
+    _WRITTEN_HERE.add(path.rstrip("/"))
 
 
 def work_path(spark: SparkSession, name: str) -> str:

@@ -78,10 +78,11 @@ def write_sorted_tsv(df: DataFrame, path: str, order: Sequence[str]) -> None:
     reading the parts in name order gives the sorted set.  No header is
     written, matching the line-per-record layout of the rating files.
     """
-    from tessera.session import save_mode
+    from tessera.session import mark_written, save_mode
 
     (df.orderBy(*order)
        .write.mode(save_mode(path))
        .option("sep", "\t")
        .option("header", "false")
        .csv(path))
+    mark_written(path)

@@ -100,3 +100,24 @@ def test_approx_quantiles_rank_bounds(spark, sf001):
             assert ranks, (rec.cust_id, v)
             slack = max(1, 0.01 * n)
             assert any(abs(r - target) <= slack for r in ranks), (rec.cust_id, q, v)
+
+
+def test_writes_never_replace_foreign_data(spark, tmp_path):
+    import pytest
+    from pyspark.errors import AnalysisException
+    from tessera.sources import write_sorted_tsv
+
+    foreign = tmp_path / "existing"
+    foreign.mkdir()
+    (foreign / "keep.txt").write_text("not ours")
+    df = spark.createDataFrame([(2, "b"), (1, "a")], "k INT, v STRING")
+    with pytest.raises(AnalysisException):
+        write_sorted_tsv(df, str(foreign), ["k"])
+    assert (foreign / "keep.txt").read_text() == "not ours"
+    ours = str(tmp_path / "ours")
+    write_sorted_tsv(df, ours, ["k"])
+    write_sorted_tsv(df, ours, ["k"])
+    assert spark.read.option("sep", "\t").csv(ours).count() == 2
+    with pytest.raises(AnalysisException):
+        write_sorted_tsv(df, str(foreign), ["k"])
+    assert (foreign / "keep.txt").read_text() == "not ours"
