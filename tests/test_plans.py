@@ -41,3 +41,21 @@ def test_filters_and_pruning_reach_scan(spark, sf001):
     plan = _plan(ratings.movie_rating_stats(spark, sf001))
     assert "struct<item_id:bigint,rating:int>" in plan
     assert "line_no" not in plan
+
+
+def test_per_genre_top_k_limits_before_shuffle(spark, sf001):
+    plan = _plan(ratings.top_rated_by_genre(spark, sf001))
+    limit_at = plan.rfind("WindowGroupLimit")
+    exchange_at = plan.rfind("Exchange hashpartitioning(genre")
+    assert limit_at > exchange_at > 0
+
+
+def test_hot_user_is_numbered_in_several_slices(spark):
+    from pyspark.sql import functions as F
+    from tessera.operators.ordinals import range_splits, with_range_bucket
+    # Made-up lines: user 1 holds a third of them.
+    df = spark.range(1, 3001).select(F.col("id").alias("line_no"),
+                                     F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id")).alias("user_id"))
+    splits_ = range_splits(df, "line_no", 8)
+    slices = with_range_bucket(df.where(F.col("user_id") == 1), "line_no", splits_).select("_pos_bucket").distinct()
+    assert slices.count() >= 6
