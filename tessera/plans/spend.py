@@ -76,7 +76,7 @@ def customer_spend_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = customer_totals(purchases(spark, data_dir)).where(F.col("total_spent").isNotNull())
     ranked = global_position(totals, "total_spent", "spend_rank", descending=True, ties="rank", total="m")
     return (ranked
-            .withColumn("decile", (F.lit(1) + F.floor(F.lit(10) * (F.col("spend_rank") - 1) / F.col("m"))).cast("int"))
+            .withColumn("decile", (F.expr("((spend_rank - 1) * 10) div m") + 1).cast("int"))
             .select("cust_id", "total_spent", "spend_rank", "decile"))
 
 
