@@ -59,3 +59,13 @@ def test_hot_user_is_numbered_in_several_slices(spark):
     splits_ = range_splits(df, "line_no", 8)
     slices = with_range_bucket(df.where(F.col("user_id") == 1), "line_no", splits_).select("_pos_bucket").distinct()
     assert slices.count() >= 6
+
+
+def test_spread_only_small_scans(spark, sf001):
+    from tessera.sources import read_table, spread
+    one_split = read_table(spark, sf001, "access_log")
+    slots = spark.sparkContext.defaultParallelism
+    assert one_split.rdd.getNumPartitions() < slots
+    assert spread(one_split).rdd.getNumPartitions() == slots
+    many = one_split.repartition(slots * 2)
+    assert spread(many) is many
