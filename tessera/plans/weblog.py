@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.time import utc_date, utc_hour_start
 from tessera.operators.relational import top_k
-from tessera.session import mark_written, save_mode
+from tessera.session import checkpointed, mark_written, save_mode
 from tessera.sources import read_table, read_text_lines, spread
 
 # Client, literal ' - - ', bracketed time, quoted request, three-character
@@ -243,10 +243,13 @@ def sessionize(events: DataFrame, key: str, ts: str, tiebreak: str, gap_seconds:
         "_new", F.when(F.lag("_s").over(in_chunk).isNull()
                        | ((F.col("_s") - F.lag("_s").over(in_chunk)) > gap_seconds), 1).otherwise(0))
     local = flagged.withColumn("_local_no", F.sum("_new").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
-    local_sessions = (local.groupBy(key, "_chunk", "_local_no")
-                      .agg(F.min(ts).alias("start_ts"), F.max(ts).alias("end_ts"),
-                           F.min("_s").alias("_first_s"), F.max("_s").alias("_last_s"),
-                           F.count(F.lit(1)).alias("requests")))
+    # The per-chunk session summary feeds both the stitching offsets and the
+    # final numbering; it is checkpointed (it is far smaller than the events)
+    # so the events are parsed and windowed once.
+    local_sessions = checkpointed(local.groupBy(key, "_chunk", "_local_no")
+                                  .agg(F.min(ts).alias("start_ts"), F.max(ts).alias("end_ts"),
+                                       F.min("_s").alias("_first_s"), F.max("_s").alias("_last_s"),
+                                       F.count(F.lit(1)).alias("requests")))
     chunks = (local_sessions.groupBy(key, "_chunk")
               .agg(F.max("_local_no").alias("_n_local"), F.min("_first_s").alias("_first_s"),
                    F.max("_last_s").alias("_last_s")))
