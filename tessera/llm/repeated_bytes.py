@@ -36,6 +36,8 @@ from tessera.sources import read_table
 LENGTH = 50
 GRAM = 16
 BLOCK = 4 << 20
+# Stretches of a bucket are sorted in so many parts, which keeps the arrays small.
+PARTS = 64
 NO_ID = np.iinfo(np.int64).max
 BLOCK_FIELDS = "block long, doc_ids array<long>, sizes array<long>, data binary"
 
@@ -138,15 +140,15 @@ def shared_stretches(row: dict) -> tuple:
     return ids, data, offsets, anchors, first, counts, owner, number, chosen, least
 
 
-def ranks_of(*columns: np.ndarray) -> np.ndarray:
-    """Dense ranks, from 1, of rows compared column by column."""
-    key = np.zeros(len(columns[0]), np.int64)
-    for column in columns:
+def keys_of(*columns: np.ndarray) -> np.ndarray:
+    """One number per row that sorts as the columns do, one after another."""
+    key = columns[0]
+    for column in columns[1:]:
         size = int(column.max(initial=0)) + 1
         if int(key.max(initial=0)) >= (1 << 62) // size:
             key = np.unique(key, return_inverse=True)[1]
         key = key * size + column
-    return np.unique(key, return_inverse=True)[1] + 1
+    return key
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
@@ -157,11 +159,13 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     padded = np.r_[text, 0, 0, 0].astype(np.int64)
     # One place past the end when n % 3 is 1, so that no triple of one residue runs into the other.
     sampled = np.r_[np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)]
-    names = ranks_of(padded[sampled], padded[sampled + 1], padded[sampled + 2])
-    if names.max() < len(names):
+    triples = keys_of(padded[sampled], padded[sampled + 1], padded[sampled + 2])
+    order = np.argsort(triples)
+    new = np.diff(triples[order], prepend=-1) != 0
+    if not new.all():
+        names = np.empty(len(order), np.int64)
+        names[order] = np.cumsum(new)
         order = suffix_order(names)
-    else:
-        order = np.argsort(names)
     rank = np.zeros(n + 3, np.int64)
     rank[sampled[order]] = np.arange(1, len(order) + 1)
     sampled = sampled[order]
@@ -175,9 +179,8 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     ones, twos = sampled % 3 == 1, sampled % 3 == 2
     before = np.zeros(len(sampled), np.int64)
     before[ones] = np.searchsorted(by_next, padded[sampled[ones]] * size + rank[sampled[ones] + 1])
-    letters = int(padded.max()) + 1
-    pairs = ranks_of(np.r_[padded[others], padded[sampled[twos]]], np.r_[padded[others + 1], padded[sampled[twos] + 1]],
-                     np.r_[rank[others + 2], rank[sampled[twos] + 2]]) if letters else None
+    pairs = keys_of(np.r_[padded[others], padded[sampled[twos]]], np.r_[padded[others + 1], padded[sampled[twos] + 1]],
+                    np.r_[rank[others + 2], rank[sampled[twos] + 2]])
     before[twos] = np.searchsorted(pairs[:len(others)], pairs[len(others):])
     merged = np.empty(n, np.int64)
     at = np.arange(len(sampled)) + before
@@ -218,8 +221,9 @@ def compare_stretches(joined: DataFrame, buckets: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
             _, data, _, anchors, first, counts, _, _, chosen, least = shared_stretches(row)
-            target = (anchors[chosen] // np.uint64(buckets) % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(target, kind="stable")
+            part = (anchors[chosen] % np.uint64(buckets * PARTS)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            target = part // PARTS
             chosen, least, number = chosen[order], least[order], order
             bounds = np.searchsorted(target[order], np.arange(buckets + 1))
             sizes = counts[chosen] + LENGTH - 1
@@ -227,31 +231,46 @@ def compare_stretches(joined: DataFrame, buckets: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(buckets)), pa.array(np.full(buckets, row["block"])),
                  packed(data[spread_out(first[chosen], sizes)], ends[bounds]), packed(counts[chosen].astype(np.int32), bounds),
-                 packed(least, bounds), packed(number.astype(np.int32), bounds)],
-                ["bucket", "block", "data", "counts", "least", "number"])
+                 packed(least, bounds), packed(number.astype(np.int32), bounds),
+                 packed((part[order] % PARTS).astype(np.uint8), bounds)],
+                ["bucket", "block", "data", "counts", "least", "number", "part"])
 
     def match(group: pa.Table) -> pa.Table:
         group = group.filter(pa.array([len(x) > 0 for x in group["number"].to_pylist()], pa.bool_()))
         joined = lambda name, kind: np.frombuffer(b"".join(group[name].to_pylist()), kind)
-        data, counts, least, number = (joined(*x) for x in (("data", np.uint8), ("counts", np.int32), ("least", np.int64),
-                                                            ("number", np.int32)))
+        data, counts, least, number, part = (joined(*x) for x in (
+            ("data", np.uint8), ("counts", np.int32), ("least", np.int64), ("number", np.int32), ("part", np.uint8)))
         empty = pa.table({"block": pa.array([], pa.int64()), **{c: pa.array([], pa.binary()) for c in ("number", "place", "low")}})
         if not len(number):
             return empty
         counts = counts.astype(np.int64)
         first = np.r_[0, np.cumsum(counts + LENGTH - 1)[:-1]]
-        strings = spread_out(first, counts)
+        # A stretch that several blocks sent is sorted once, under its smallest id.
+        _, chosen, same = np.unique(span_hashes(data, first, first + counts + LENGTH - 1) ^ counts.astype(np.uint64),
+                                    return_index=True, return_inverse=True)
+        smallest = np.full(len(chosen), NO_ID)
+        np.minimum.at(smallest, same, least)
+        sizes = counts[chosen]
+        begins = np.r_[0, np.cumsum(sizes)]
+        answers = np.empty(begins[-1], np.int64)
+        by_part = np.argsort(part[chosen], kind="stable")
+        ends = np.searchsorted(part[chosen][by_part], np.arange(PARTS + 1))
+        for mine in (by_part[x:y] for x, y in zip(ends[:-1], ends[1:]) if y > x):
+            lengths = sizes[mine] + LENGTH - 1
+            text = data[spread_out(first[chosen[mine]], lengths)]
+            strings = spread_out(np.r_[0, np.cumsum(lengths)[:-1]], sizes[mine])
+            answers[spread_out(begins[mine], sizes[mine])] = smallest_ids(text, strings, np.repeat(smallest[mine], sizes[mine]))
         owner = np.repeat(np.arange(len(counts)), counts)
-        low = smallest_ids(data, strings, least[owner])
+        low = answers[spread_out(begins[same], counts)]
         found = np.flatnonzero(low < least[owner])
-        sizes = [len(x) // 4 for x in group["number"].to_pylist()]
-        source = np.repeat(np.arange(len(sizes)), sizes)[owner[found]]
-        bounds = np.searchsorted(source, np.arange(len(sizes) + 1))
-        place = (strings - first[owner])[found]
+        sent = [len(x) // 4 for x in group["number"].to_pylist()]
+        source = np.repeat(np.arange(len(sent)), sent)[owner[found]]
+        bounds = np.searchsorted(source, np.arange(len(sent) + 1))
+        place = (np.arange(len(owner)) - np.repeat(np.r_[0, np.cumsum(counts)[:-1]], counts))[found]
         return pa.table({"block": group["block"], "number": packed(number[owner[found]], bounds),
                          "place": packed(place.astype(np.int32), bounds), "low": packed(low[found], bounds)})
 
-    sent = joined.mapInArrow(send, "bucket long, block long, data binary, counts binary, least binary, number binary")
+    sent = joined.mapInArrow(send, "bucket long, block long, data binary, counts binary, least binary, number binary, part binary")
     return sent.groupBy("bucket").applyInArrow(match, "block long, number binary, place binary, low binary")
 
 
