@@ -60,24 +60,6 @@ def distinct_pairs(owner: np.ndarray, term: np.ndarray, terms: int) -> tuple[np.
     return np.divmod(np.unique(owner * terms + term), terms)
 
 
-def training_sample(labelled: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Labels of at most ``size`` texts, and the distinct ``(text, term)`` pairs they hold."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            owner, term = distinct_pairs(*hashed_terms(block), 1 << TERM_BITS)
-            yield pa.RecordBatch.from_arrays(
-                [block.rows.column("label"), packed(term.astype(np.uint32),
-                                                    np.searchsorted(owner, np.arange(len(block) + 1)))],
-                ["label", "terms"])
-
-    drawn = labelled.filter("label is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
-    sample = drawn.select(F.col("label").cast("int"), "text").mapInArrow(run, "label int, terms binary").toArrow()
-    lists = [np.frombuffer(x, np.uint32) for x in sample["terms"].to_pylist()]
-    rows = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
-    return sample["label"].to_numpy() > 0, rows, np.concatenate([*lists, np.zeros(0, np.uint32)]).astype(np.int64)
-
-
 def telling_terms(labels: np.ndarray, rows: np.ndarray, terms: np.ndarray) -> np.ndarray:
     """Terms whose share of texts differs most between the classes, in standard errors."""
     toxic, clean = (np.bincount(terms[labels[rows] == side], minlength=1 << TERM_BITS) for side in (True, False))
@@ -88,11 +70,15 @@ def telling_terms(labels: np.ndarray, rows: np.ndarray, terms: np.ndarray) -> np
     return np.sort(best[strength[best] > 2])
 
 
+def log_odds(share: float) -> float:
+    return float(np.log((share + 1e-9) / (1 - share + 1e-9)))
+
+
 def fit(labels: np.ndarray, rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, float, np.ndarray, np.ndarray]:
     """Kept terms, bias, weights and vectors, by gradient steps on the log loss (Adam)."""
     share = float(labels.mean()) if len(labels) else 0.0
     if share in (0.0, 1.0):
-        return np.zeros(0, np.int64), float(np.log((share + 1e-9) / (1 - share + 1e-9))), np.zeros(0), np.zeros((0, FACTORS))
+        return np.zeros(0, np.int64), log_odds(share), np.zeros(0), np.zeros((0, FACTORS))
     kept = telling_terms(labels, rows, terms)
     has = np.zeros((len(labels), len(kept)), np.float32)
     at = np.minimum(np.searchsorted(kept, terms), max(len(kept) - 1, 0))
@@ -141,10 +127,37 @@ def score(docs: DataFrame, model: tuple[np.ndarray, float, np.ndarray, np.ndarra
     return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(name, T.DoubleType())]))
 
 
-def learn(docs: DataFrame, labels: DataFrame, size: int = MAX_TRAINING_TEXTS):
-    """Fit the machine on labelled documents outside the held-out quarter."""
-    marked = labels.select("doc_id", F.col("toxic").alias("label")).filter(fold("doc_id", 4) != 2)
-    return fit(*training_sample(docs.select("doc_id", "text").join(marked, "doc_id"), size))
+def learn(docs: DataFrame, labels: DataFrame, size: int = MAX_TRAINING_TEXTS) -> tuple[np.ndarray, float, np.ndarray, np.ndarray]:
+    """Fit the machine, in one task, on at most ``size`` labelled documents outside the held-out quarter."""
+
+    def terms_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            owner, term = distinct_pairs(*hashed_terms(block), 1 << TERM_BITS)
+            bounds = np.searchsorted(owner, np.arange(len(block) + 1))
+            yield pa.RecordBatch.from_arrays([*block.rows.select(["doc_id", "label"]).columns,
+                                              packed(term.astype(np.uint32), bounds)], ["doc_id", "label", "terms"])
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = pa.Table.from_batches(batches, pa.schema(
+            [("doc_id", pa.int64()), ("label", pa.int32()), ("terms", pa.binary())])).sort_by("doc_id")
+        lists = [np.frombuffer(x, np.uint32) for x in sample["terms"].to_pylist()]
+        rows = np.repeat(np.arange(len(lists), dtype=np.int32), [len(x) for x in lists])
+        kept, bias, weights, vectors = fit(sample["label"].to_numpy() > 0, rows,
+                                           np.concatenate([*lists, np.zeros(0, np.uint32)]))
+        yield pa.RecordBatch.from_pydict({
+            "kept": [kept.astype(np.int64).tobytes()], "bias": [bias],
+            "weights": [weights.astype(np.float64).tobytes()], "vectors": [vectors.astype(np.float64).tobytes()]})
+
+    drawn = (labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int").alias("label"))
+             .filter((fold("doc_id", 4) != 2) & F.col("label").isNotNull())
+             .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(size))
+    sample = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(drawn), "doc_id")
+    model = (sample.mapInArrow(terms_of, "doc_id long, label int, terms binary").repartition(1)
+             .mapInArrow(train, "kept binary, bias double, weights binary, vectors binary")).first()
+    if model is None:
+        return np.zeros(0, np.int64), log_odds(0.0), np.zeros(0), np.zeros((0, FACTORS))
+    return (np.frombuffer(model.kept, np.int64), model.bias, np.frombuffer(model.weights),
+            np.frombuffer(model.vectors).reshape(-1, FACTORS))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
