@@ -146,9 +146,10 @@ def feature_weights(spans: DataFrame) -> dict[str, float]:
     sums = (spans.select("truth", "n", F.explode("features").alias("feature")).groupBy("feature")
             .agg(F.sum(F.col("truth") * F.col("n")).alias("true"), F.sum("n").alias("n"))).collect()
     total = spans.agg(F.sum(F.col("truth") * F.col("n")), F.sum("n")).first()
-    prior = log_odds((total[0] + 1) / (total[1] + 2))
-    weights = {row.feature: log_odds((row.true + 1) / (row.n + 2)) - prior for row in sums}
-    return weights | {"": prior}
+    share = (total[0] + 1) / (total[1] + 2)
+    # Rare features lean towards the overall share.
+    weights = {row.feature: log_odds((row.true + 2 * share) / (row.n + 2)) - log_odds(share) for row in sums}
+    return weights | {"": log_odds(share)}
 
 
 def find_personal_data(docs: DataFrame, keep: list[str]) -> DataFrame:
