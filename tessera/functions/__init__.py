@@ -9,9 +9,7 @@ from tessera.functions.numeric import (
     money_sum,
     round_to,
     salary_band,
-    scale_shift,
     tenths_c_to_f,
-    to_numeric,
 )
 from tessera.functions.time import utc_date, utc_hour_start, utc_month_start_of_seconds
 from tessera.functions.text import (
@@ -23,7 +21,6 @@ from tessera.functions.text import (
     drop_empty,
     hashtag_count,
     hashtags,
-    regex_group,
     regex_match_count,
     regex_matches,
     strip_non_ascii,
@@ -34,9 +31,9 @@ from tessera.functions.text import (
 
 __all__ = [
     "MONEY", "age_label", "band", "format_fixed", "money", "money_sum", "round_to",
-    "salary_band", "scale_shift", "tenths_c_to_f", "to_numeric",
+    "salary_band", "tenths_c_to_f",
     "ASCII_NON_WORD", "HASHTAG", "NON_ASCII", "NON_WORD", "SPACE", "drop_empty",
-    "hashtag_count", "hashtags", "regex_group", "regex_match_count", "regex_matches",
+    "hashtag_count", "hashtags", "regex_match_count", "regex_matches",
     "strip_non_ascii", "tokens_ascii", "tokens_unicode", "tokens_whitespace",
     "utc_date", "utc_hour_start", "utc_month_start_of_seconds",
 ]

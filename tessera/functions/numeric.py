@@ -15,21 +15,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def to_numeric(c: Column | str, type_name: str) -> Column:
-    """String to number; a value that does not parse becomes null."""
-    return _col(c).try_cast(type_name)
-
-
-def scale_shift(c: Column | str, factor: float = 1.0, offset: float = 0.0) -> Column:
-    """``c * factor + offset`` with constants folded by the optimizer."""
-    out = _col(c)
-    if factor != 1.0:
-        out = out * F.lit(factor)
-    if offset != 0.0:
-        out = out + F.lit(offset)
-    return out
-
-
 def tenths_c_to_f(c: Column | str) -> Column:
     """Tenths of a degree Celsius to degrees Fahrenheit: v * 0.1 * 1.8 + 32."""
     return _col(c).cast("double") * F.lit(0.1) * F.lit(1.8) + F.lit(32.0)

@@ -58,11 +58,6 @@ def strip_non_ascii(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), NON_ASCII, "")
 
 
-def regex_group(c: Column | str, pattern: str, group: int) -> Column:
-    """Group ``group`` of the first match of ``pattern``, or '' when none."""
-    return F.regexp_extract(_col(c), pattern, group)
-
-
 def regex_matches(c: Column | str, pattern: str) -> Column:
     """All non-overlapping matches, left to right; empty array for null text."""
     return F.coalesce(F.regexp_extract_all(_col(c), F.lit(pattern), 0), F.array().cast("array<string>"))

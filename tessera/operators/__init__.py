@@ -3,18 +3,13 @@
 from tessera.operators.ordinals import flag_first_n, global_position, per_key_ordinal, range_splits, with_range_bucket
 from tessera.operators.relational import (
     align_by_key,
-    count_by,
-    filter_present,
-    first_rows,
-    mean_of,
     project_sql,
     reuse,
-    row_count,
     top_k,
 )
 
 __all__ = [
     "flag_first_n", "global_position", "per_key_ordinal", "range_splits", "with_range_bucket",
-    "align_by_key", "count_by", "filter_present", "first_rows", "mean_of", "project_sql", "reuse", "row_count",
+    "align_by_key", "project_sql", "reuse",
     "top_k",
 ]

@@ -22,6 +22,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of one small file in any store the session can reach."""
+    jvm = spark.sparkContext._jvm
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    stream = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(file)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return "\n".join(iter(reader.readLine, None))
+    finally:
+        stream.close()
+
+
 class CommitLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -39,13 +51,24 @@ class CommitLog:
         for status in self._fs.listStatus(self._dir):
             if not status.getPath().getName().endswith(".json"):
                 continue
-            stream = self._fs.open(status.getPath())
+            out.append(json.loads(read_text(self.spark, status.getPath().toString())))
+        return sorted(out, key=lambda r: r["seq"])
+
+    def exists(self, name: str) -> bool:
+        return self._fs.exists(self._path_cls(f"{self.root}/_commits/{name}.json"))
+
+    def claim(self, owner: str) -> None:
+        """Make ``owner`` the only writer of this table; fails if another one has written it."""
+        path = self._path_cls(f"{self.root}/_owner")
+        if not self._fs.exists(path):
+            out = self._fs.create(path, False)
             try:
-                reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-                out.append(json.loads("".join(iter(reader.readLine, None))))
+                out.write(bytearray(owner.encode("utf-8")))
             finally:
-                stream.close()
-        return sorted(out, key=lambda r: r["seq"])
+                out.close()
+        held = read_text(self.spark, f"{self.root}/_owner")
+        if held != owner:
+            raise ValueError(f"{self.root} is written by {held}, not by {owner}")
 
     def add(self, name: str, record: dict) -> None:
         """Create record ``name``; fails if it already exists (another attempt committed first)."""
@@ -107,7 +130,7 @@ class VersionedTable:
 
 
 class AppendTable:
-    """Append-only Parquet table: one folder per committed batch, each batch id at most once."""
+    """Append-only Parquet table: one folder per committed batch, each batch number at most once."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -120,7 +143,7 @@ class AppendTable:
         ``facts()``, called after the write, returns values kept in the batch's
         record (for example counts observed while writing).
         """
-        if any(r["batch"] == batch_id for r in self.log.records()):
+        if self.log.exists(f"{seq:08d}"):
             return False
         folder = self.log.fresh_folder(f"batch={seq:08d}")
         frame.write.mode("errorifexists").parquet(folder)

@@ -14,11 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def count_by(df: DataFrame, *keys: str, name: str = "n") -> DataFrame:
-    """Rows per key; null keys form their own group."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
 def top_k(df: DataFrame, measure: str, key: str | Sequence[str], k: int = 10,
           ascending_key_nulls_first: bool = True) -> DataFrame:
     """The ``k`` rows with the largest ``measure``, ties by ``key`` ascending."""
@@ -28,28 +23,6 @@ def top_k(df: DataFrame, measure: str, key: str | Sequence[str], k: int = 10,
     return df.orderBy(F.col(measure).desc_nulls_last(), *key_order).limit(k)
 
 
-def first_rows(df: DataFrame, n: int, order: str | Sequence[str]) -> DataFrame:
-    """The first ``n`` rows in ``order``."""
-    cols = [order] if isinstance(order, str) else list(order)
-    return df.orderBy(*cols).limit(n)
-
-
-def filter_present(c: Column | str) -> Column:
-    """Predicate: not null and not the empty string."""
-    col = F.col(c) if isinstance(c, str) else c
-    return col.isNotNull() & (col != F.lit(""))
-
-
-def mean_of(df: DataFrame, col: str, name: str) -> DataFrame:
-    """Whole-table mean of ``col`` as one row."""
-    return df.agg(F.avg(col).cast("double").alias(name))
-
-
-def row_count(df: DataFrame, name: str = "n") -> DataFrame:
-    """Whole-table row count as one row."""
-    return df.agg(F.count(F.lit(1)).alias(name))
-
-
 def project_sql(df: DataFrame, *exprs: str) -> DataFrame:
     """Project SQL expression strings (``selectExpr``)."""
     return df.selectExpr(*exprs)

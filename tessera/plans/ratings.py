@@ -259,7 +259,6 @@ def latest_rating_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = table(spark, data_dir, "ratings")
     batch_id = f"ratings:{data_dir.rstrip('/')}"
     merge_current_ratings(spark, target, batch_id, lines)
-    merge_current_ratings(spark, target, batch_id, lines)
     return read_current_ratings(spark, target)
 
 

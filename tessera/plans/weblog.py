@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tessera.functions.time import utc_date, utc_hour_start
 from tessera.operators.relational import top_k
 from tessera.session import checkpointed, mark_written, save_mode
-from tessera.sources import read_table, read_text_lines, spread
+from tessera.sources import read_table, read_text_lines
 
 # Client, literal ' - - ', bracketed time, quoted request, three-character
 # status, numeric size and the next quoted field (the referrer).  The
@@ -61,15 +61,17 @@ def extract_fields(matched: DataFrame) -> DataFrame:
     extraction per group.
     """
     value = F.col("value")
-    parts = F.split(F.regexp_replace(value, _ALL_GROUPS, _JOINED), _GROUP_SEP)
-    clean = ~value.contains(_GROUP_SEP)
+    joined = F.split(F.regexp_replace(value, _ALL_GROUPS, _JOINED), _GROUP_SEP)
+    one_by_one = F.array(*(F.regexp_extract(value, LOG_PATTERN, i) for i in range(1, 7)))
+    parts = F.when(~value.contains(_GROUP_SEP), joined).otherwise(one_by_one)
 
     def group(i: int) -> F.Column:
-        return F.when(clean, F.get(parts, i - 1)).otherwise(F.regexp_extract(value, LOG_PATTERN, i))
+        return F.get("parts", F.lit(i - 1))
 
     request = group(3)
     keep = ["line_no"] if "line_no" in matched.columns else []
-    return (matched
+    # The fields are picked in a select of their own, so that a line is parsed once for all of them.
+    return (matched.select(*keep, parts.alias("parts"))
             .select(*keep,
                     group(1).alias("ip_address"),
                     group(2).alias("timestamp"),
@@ -97,7 +99,7 @@ def with_utc_time(requests: DataFrame, out: str = "ts") -> DataFrame:
 
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "access_log"))
+    return read_table(spark, data_dir, "access_log")
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +181,7 @@ def access_log_report_from_text(spark: SparkSession, log_path: str, requests_pat
     from pyspark.sql import Observation
 
     read_obs, kept_obs = Observation("lines_read"), Observation("lines_kept")
-    lines = spread(read_text_lines(spark, log_path)).observe(read_obs, F.count(F.lit(1)).alias("n"))
+    lines = read_text_lines(spark, log_path).observe(read_obs, F.count(F.lit(1)).alias("n"))
     parsed_lines = parse_requests(lines).observe(kept_obs, F.count(F.lit(1)).alias("n"))
     parsed_lines.write.mode(save_mode(f"{requests_path}/requests")).parquet(f"{requests_path}/requests")
     mark_written(f"{requests_path}/requests")

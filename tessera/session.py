@@ -28,6 +28,8 @@ DEFAULTS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.pythonUDF.arrow.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoint files go when the plan that reads them does.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

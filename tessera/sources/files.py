@@ -59,11 +59,6 @@ def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFra
             .option("sep", sep).csv(path))
 
 
-def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Make a table from Python tuples with a declared schema."""
-    return spark.createDataFrame(list(rows), schema)
-
-
 def sql_over_views(spark: SparkSession, text: str, **tables: DataFrame) -> DataFrame:
     """Register each keyword DataFrame as a temporary view and run ``text``."""
     for name, frame in tables.items():

@@ -41,15 +41,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str, declared: bool = T
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(data_dir, name))
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all task slots before CPU-heavy row work (regex, tokenizing, JSON).
-
-    A large input already has at least as many splits as slots and is left
-    alone; a small one (a single file or row group is one split) would
-    otherwise be parsed by a single task.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df

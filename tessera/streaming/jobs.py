@@ -56,22 +56,17 @@ def run_available(stream: DataFrame, checkpoint: str, write_batch: Callable[[Dat
 
 
 def _upsert(stream: DataFrame, checkpoint: str, sink_path: str, keys: list[str]) -> UpsertSink:
-    sink = UpsertSink(stream.sparkSession, sink_path, keys)
+    sink = UpsertSink(stream.sparkSession, sink_path, keys, checkpoint)
     run_available(stream, checkpoint, sink.write_batch)
     return sink
 
 
-def _final(sink: UpsertSink, spark: SparkSession, schema: str) -> DataFrame:
-    current = sink.read()
-    return current if current is not None else spark.createDataFrame([], schema)
-
-
 def customer_spend_stream(spark: SparkSession, source: str, checkpoint: str, sink_path: str) -> DataFrame:
     """Running exact spend per customer; returns (cust_id, total_spent) after the available files."""
     running = read_stream(spark, source, "purchases").groupBy("cust_id").agg(
         F.sum(money("amount")).alias("total"), F.count("amount").alias("n_amounts"))
     sink = _upsert(running, checkpoint, sink_path, ["cust_id"])
-    state = _final(sink, spark, "cust_id BIGINT, total DECIMAL(28,2), n_amounts BIGINT")
+    state = sink.read("cust_id BIGINT, total DECIMAL(28,2), n_amounts BIGINT")
     return state.select("cust_id", F.when(F.col("n_amounts") > 0, F.col("total").cast("double")).alias("total_spent"))
 
 
@@ -79,14 +74,14 @@ def ratings_histogram_stream(spark: SparkSession, source: str, checkpoint: str,
     """Running count per stored rating value (null a group of its own)."""
     running = read_stream(spark, source, "ratings").groupBy("rating").agg(F.count(F.lit(1)).alias("n"))
     sink = _upsert(running, checkpoint, sink_path, ["rating"])
-    return _final(sink, spark, "rating INT, n BIGINT").orderBy(F.col("rating").asc_nulls_first())
+    return sink.read("rating INT, n BIGINT").orderBy(F.col("rating").asc_nulls_first())
 
 
 def word_count_stream(spark: SparkSession, source: str, checkpoint: str, sink_path: str) -> DataFrame:
     """Running normalized word counts; (word, label, n) with empty labels dropped."""
     words = read_stream(spark, source, "book_lines").select(F.explode(tokens_unicode("value")).alias("word"))
     sink = _upsert(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), checkpoint, sink_path, ["word"])
-    return text.labelled(_final(sink, spark, "word STRING, n BIGINT"))
+    return text.labelled(sink.read("word STRING, n BIGINT"))
 
 
 def hashtag_daily_stream(spark: SparkSession, source: str, checkpoint: str, sink_path: str) -> DataFrame:
@@ -95,7 +90,7 @@ def hashtag_daily_stream(spark: SparkSession, source: str, checkpoint: str, sink
         utc_date("posted_at").alias("day"), F.explode(hashtags("text")).alias("hashtag"))
     running = occ.groupBy("day", F.lower("hashtag").alias("tag")).agg(F.count(F.lit(1)).alias("uses"))
     sink = _upsert(running, checkpoint, sink_path, ["day", "tag"])
-    return _final(sink, spark, "day DATE, tag STRING, uses BIGINT")
+    return sink.read("day DATE, tag STRING, uses BIGINT")
 
 
 def station_extremes_stream(spark: SparkSession, source: str, checkpoint: str, sink_path: str) -> DataFrame:
@@ -106,7 +101,7 @@ def station_extremes_stream(spark: SparkSession, source: str, checkpoint: str, s
         F.min(F.when(m.contains("TMIN"), F.col("data_value"))).alias("tmin"),
         F.max(F.when(m.contains("TMAX"), F.col("data_value"))).alias("tmax"))
     sink = _upsert(running, checkpoint, sink_path, ["station_id"])
-    state = _final(sink, spark, "station_id STRING, tmin FLOAT, tmax FLOAT")
+    state = sink.read("station_id STRING, tmin FLOAT, tmax FLOAT")
     return state.select("station_id", round_to(tenths_c_to_f("tmin"), 2).alias("min_tmin_f"),
                         round_to(tenths_c_to_f("tmax"), 2).alias("max_tmax_f"))
 
@@ -116,14 +111,12 @@ def request_counts_stream(spark: SparkSession, source: str, checkpoint: str, sin
     reqs = weblog.parse_requests(read_stream(spark, source, "access_log"))
     running = reqs.groupBy("ip_address").agg(F.count(F.lit(1)).alias("request_count"))
     sink = _upsert(running, checkpoint, sink_path, ["ip_address"])
-    return _final(sink, spark, "ip_address STRING, request_count BIGINT")
+    return sink.read("ip_address STRING, request_count BIGINT")
 
 
 def top_clients_now(spark: SparkSession, sink_path: str, k: int = 10) -> DataFrame:
     """The current top ``k`` clients from a running request-count sink."""
-    current = UpsertSink(spark, sink_path, ["ip_address"]).read()
-    if current is None:
-        return spark.createDataFrame([], "ip_address STRING, request_count BIGINT")
+    current = UpsertSink(spark, sink_path, ["ip_address"]).read("ip_address STRING, request_count BIGINT")
     return top_k(current, "request_count", "ip_address", k)
 
 
@@ -133,7 +126,7 @@ def status_windows_stream(spark: SparkSession, source: str, checkpoint: str, sin
     running = (timed.groupBy(F.window("ts", "1 hour").alias("w"), "status").agg(F.count(F.lit(1)).alias("n"))
                .select(F.col("w.start").alias("window_start"), "status", "n"))
     sink = _upsert(running, checkpoint, sink_path, ["window_start", "status"])
-    return _final(sink, spark, "window_start TIMESTAMP, status INT, n BIGINT")
+    return sink.read("window_start TIMESTAMP, status INT, n BIGINT")
 
 
 REQUESTS_SCHEMA = ("line_no BIGINT, ip_address STRING, timestamp STRING, request STRING, status INT, "
@@ -145,9 +138,9 @@ def log_ingest_stream(spark: SparkSession, source: str, checkpoint: str, target:
 
     Each epoch's parsed rows are committed to ``target`` under the epoch id,
     with the epoch's line, parsed and unmatched counts kept in its commit
-    record (see ``log_ingest_stats``).  A replayed epoch is skipped.
+    record (see ``log_ingest_stats``).  A replayed epoch writes nothing.
     """
-    sink = AppendSink(spark, target)
+    sink = AppendSink(spark, target, checkpoint)
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         from pyspark.sql import Observation

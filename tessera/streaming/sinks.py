@@ -1,51 +1,45 @@
 """Exactly-once sinks for Structured Streaming micro-batches.
 
-* ``UpsertSink``: for stateful aggregations in update mode.  Each micro-batch
-  carries the new running values of the keys it changed; they replace the
-  old rows of the same keys (keys compared null-safely, so a null key is a
-  group of its own) and the result is committed as the next snapshot of a
-  ``VersionedTable`` under the epoch id.  Spark replays an epoch with the same
-  rows after a failure; the epoch id is then already committed and skipped.
-* ``AppendSink``: for append-only output.  Each epoch is written to a fresh
-  folder and committed under its epoch id; a replayed epoch finds its record
-  and writes nothing, so rows are never duplicated and nothing is deleted.
+Each epoch is written to a fresh folder and committed under its number.  Spark
+replays an epoch with the same rows after a failure.  A replayed epoch that is
+already committed is still read to its end, since Spark commits its own state
+only for batches that were consumed, but nothing is written.  A sink belongs to
+the streaming query that first wrote it, named by the query's id; a query with
+another checkpoint is refused, because its epochs would be taken for replays.
+
+* ``UpsertSink``: for stateful aggregations in update mode.  An epoch adds only
+  the keys it changed; reading takes the latest epoch of each key (a null key is
+  a group of its own).
+* ``AppendSink``: for append-only output.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tessera.operators.commits import AppendTable, VersionedTable
+from tessera.operators.commits import AppendTable, read_text
 
-
-class UpsertSink:
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        self.table = VersionedTable(spark, path)
-        self.keys = list(keys)
-
-    def _combine(self, current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        if current is None:
-            return batch
-        cond = reduce(lambda a, b: a & b, [current[k].eqNullSafe(batch[k]) for k in self.keys])
-        kept = current.join(batch, cond, "left_anti")
-        return kept.unionByName(batch)
-
-    def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        self.table.merge_batch(f"epoch-{epoch_id}", batch, self._combine)
-
-    def read(self) -> DataFrame | None:
-        return self.table.read()
+EPOCH = "_epoch"
 
 
 class AppendSink:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, checkpoint: str | None = None):
+        self.spark = spark
+        self.checkpoint = checkpoint
         self.table = AppendTable(spark, path)
 
-    def write_batch(self, batch: DataFrame, epoch_id: int, facts=None) -> bool:
-        return self.table.append(f"epoch-{epoch_id}", epoch_id, batch, facts)
+    def write_batch(self, batch: DataFrame, epoch_id: int, facts: Callable[[], dict] | None = None) -> bool:
+        """Commit one epoch; False if it was committed before."""
+        query_id = json.loads(read_text(self.spark, f"{self.checkpoint}/metadata"))["id"]
+        self.table.log.claim(query_id)
+        if self.table.append(f"{query_id}:{epoch_id}", epoch_id, batch, facts):
+            return True
+        batch.write.format("noop").mode("overwrite").save()
+        return False
 
     def read(self, schema: str) -> DataFrame:
         return self.table.read(schema)
@@ -53,3 +47,18 @@ class AppendSink:
     def records(self) -> list[dict]:
         return self.table.records()
 
+
+class UpsertSink(AppendSink):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], checkpoint: str | None = None):
+        super().__init__(spark, path, checkpoint)
+        self.keys = list(keys)
+
+    def write_batch(self, batch: DataFrame, epoch_id: int, facts: Callable[[], dict] | None = None) -> bool:
+        return super().write_batch(batch.withColumn(EPOCH, F.lit(epoch_id).cast("long")), epoch_id, facts)
+
+    def read(self, schema: str) -> DataFrame:
+        """The current row of each key."""
+        rows = self.table.read(f"{schema}, {EPOCH} BIGINT")
+        values = [c for c in rows.columns if c not in (*self.keys, EPOCH)]
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), EPOCH).alias("latest"))
+        return latest.select(*self.keys, *(F.col("latest")[c].alias(c) for c in values))

@@ -61,11 +61,16 @@ def test_hot_user_is_numbered_in_several_slices(spark):
     assert slices.count() >= 6
 
 
-def test_spread_only_small_scans(spark, sf001):
-    from tessera.sources import read_table, spread
-    one_split = read_table(spark, sf001, "access_log")
-    slots = spark.sparkContext.defaultParallelism
-    assert one_split.rdd.getNumPartitions() < slots
-    assert spread(one_split).rdd.getNumPartitions() == slots
-    many = one_split.repartition(slots * 2)
-    assert spread(many) is many
+def test_a_log_line_is_parsed_once_for_all_fields(spark, sf001):
+    from tessera.plans import weblog
+    plan = weblog.parse_access_log(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == 1
+
+
+def test_global_position_keeps_nan_rows(spark):
+    from tessera.operators import global_position, range_splits
+    values = [(1.0,), (float("nan"),), (None,), (3.0,), (2.0,)]
+    df = spark.createDataFrame(values, "x DOUBLE")
+    got = global_position(df, "x", splits=range_splits(df, "x", 3)).orderBy("position").collect()
+    assert [r["position"] for r in got] == [1, 2, 3, 4, 5]
+    assert got[0]["x"] is None and got[4]["x"] != got[4]["x"]

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tessera import streaming
 from tessera.plans import spend, weblog
+from tessera.sources import read_table
 
 
 def test_spend_stream_restart(spark, tmp_path):
@@ -38,3 +41,48 @@ def test_log_ingest_stream_counts_unmatched(spark, tmp_path):
     stats = streaming.log_ingest_stats(spark, str(tmp_path / "t")).agg(F.sum("lines"), F.sum("unmatched")).first()
     assert tuple(stats) == (4, 2)
     assert out.columns == weblog.REQUEST_COLUMNS
+
+
+STATEFUL = {
+    "purchases": streaming.customer_spend_stream, "ratings": streaming.ratings_histogram_stream,
+    "book_lines": streaming.word_count_stream, "posts": streaming.hashtag_daily_stream,
+    "observations": streaming.station_extremes_stream, "access_log": streaming.request_counts_stream,
+    "access_log by hour": streaming.status_windows_stream,
+}
+
+
+@pytest.mark.parametrize("name", STATEFUL)
+def test_restart_after_a_stop_between_sink_and_checkpoint(spark, sf0001, tmp_path, name):
+    """The sink has the last batch, the checkpoint doesn't: one restart resumes with the same totals."""
+    rows = read_table(spark, sf0001, name.split()[0]).limit(300)
+    rows.coalesce(1).write.parquet(str(tmp_path / "in" / "w1"))
+    args = (spark, f"{tmp_path}/in/*", str(tmp_path / "cp"), str(tmp_path / "sink"))
+    before = sorted(map(repr, STATEFUL[name](*args).collect()))
+    last = max((p for p in (tmp_path / "cp" / "commits").iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+    assert sorted(map(repr, STATEFUL[name](*args).collect())) == before
+
+
+def test_a_sink_refuses_another_query(spark, tmp_path):
+    schema = "line_no BIGINT, value STRING"
+    spark.createDataFrame([(1, "x")], schema).write.parquet(str(tmp_path / "in" / "w1"))
+    args = (spark, f"{tmp_path}/in/*")
+    streaming.log_ingest_stream(*args, str(tmp_path / "cp"), str(tmp_path / "t"))
+    with pytest.raises(Exception, match="is written by"):
+        streaming.log_ingest_stream(*args, str(tmp_path / "another"), str(tmp_path / "t"))
+
+
+def test_batches_add_only_changed_keys(spark, tmp_path):
+    schema = "line_no BIGINT, value STRING"
+    line = '{} - - [01/Jan/2021:00:00:00 +0000] "GET /a HTTP/1.1" 200 10 "-" "x"'  # made up for the test
+    first = [(i, line.format(f"10.0.0.{i % 50}")) for i in range(200)]
+    args = (spark, f"{tmp_path}/in/*", str(tmp_path / "cp"), str(tmp_path / "sink"))
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(str(tmp_path / "in" / "w1"))
+    streaming.request_counts_stream(*args)
+    spark.createDataFrame([(999, line.format("10.0.0.7"))], schema).coalesce(1).write.parquet(str(tmp_path / "in" / "w2"))
+    streaming.request_counts_stream(*args)
+    folders = sorted(p for p in (tmp_path / "sink").iterdir() if p.name.startswith("batch="))
+    assert spark.read.parquet(str(folders[-1])).count() <= 1
+    top = streaming.top_clients_now(spark, str(tmp_path / "sink"), 1).first()
+    assert tuple(top) == ("10.0.0.7", 5)
