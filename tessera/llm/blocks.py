@@ -8,15 +8,19 @@ of its own), so memory follows the block and not the Arrow batch.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 BLOCK_BYTES = 1 << 20
 BLOCK_TEXTS = 1 << 15
 
+ROWS_PER_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 # Byte classes: 0 separates words, any other value is the byte after lower-casing A-Z.
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -124,3 +128,14 @@ def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     sizes = (np.asarray(bounds, np.int64) * raw.itemsize).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(sizes) - 1,
                                  [None, pa.py_buffer(sizes.tobytes()), pa.py_buffer(raw.tobytes())])
+
+
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 500) -> Iterator[None]:
+    """Send Python workers few rows at a time in jobs that run meanwhile, for rows of many kilobytes."""
+    before = spark.conf.get(ROWS_PER_BATCH)
+    spark.conf.set(ROWS_PER_BATCH, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(ROWS_PER_BATCH, before)

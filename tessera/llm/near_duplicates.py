@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.blocks import SPACE_WORDS, Block, blocks, mix, packed, span_hashes, split_words
+from tessera.llm.blocks import SPACE_WORDS, Block, blocks, mix, packed, small_batches, span_hashes, split_words
 from tessera.session import checkpointed, work_path
 from tessera.sources import read_table
 
@@ -245,14 +245,8 @@ def remaining_pairs(buckets: DataFrame, groups: DataFrame, signatures: DataFrame
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
-def group_documents(docs: DataFrame, size: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)`` for every row; the component is its smallest document id."""
-    spark = docs.sparkSession
-    path = work_path(spark, "shingle-classes")
-    documents_by_class(docs, size).write.parquet(path)
-    members = spark.read.parquet(path)
-    known = members.filter("class is not null")
-
+def linked_classes(docs: DataFrame, known: DataFrame, size: int, threshold: float) -> DataFrame:
+    """``(class, group)`` of all classes with links, from the stored classes ``known``."""
     banded = known.select("class", F.explode("bands").alias("band")).distinct()
     random_pivots = [F.min_by("class", F.xxhash64("class", F.lit(i))) for i in range(PIVOTS)]
     crowded = banded.groupBy("band").agg(F.count("*").alias("n"), F.array(*random_pivots).alias("pivots")).filter("n > 1")
@@ -262,11 +256,23 @@ def group_documents(docs: DataFrame, size: int = SHINGLE_WORDS, threshold: float
 
     pairs = (buckets.select("class", F.explode("pivots").alias("pivot")).filter("class != pivot")
              .select(F.least("class", "pivot").alias("a"), F.greatest("class", "pivot").alias("b")).distinct())
-    links = checkpointed(confirmed(checkpointed(plausible_pairs(pairs, signatures, threshold)), docs, known, size, threshold))
+    likely = checkpointed(plausible_pairs(pairs, signatures, threshold))
+    links = checkpointed(confirmed(likely, docs, known, size, threshold))
     groups = join_groups(links)
     more = checkpointed(remaining_pairs(buckets, groups, signatures, threshold))
-    if not more.isEmpty():
-        groups = join_groups(links.union(confirmed(more, docs, known, size, threshold)))
+    if more.isEmpty():
+        return groups
+    return join_groups(links.union(confirmed(more, docs, known, size, threshold)))
+
+
+def group_documents(docs: DataFrame, size: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
+    """``(doc_id, n_shingles, component_id)`` for every row; the component is its smallest document id."""
+    spark = docs.sparkSession
+    path = work_path(spark, "shingle-classes")
+    with small_batches(spark):
+        documents_by_class(docs, size).write.parquet(path)
+        members = spark.read.parquet(path)
+        groups = linked_classes(docs, members.filter("class is not null"), size, threshold)
 
     slim = members.select("doc_id", "n_shingles", "class")
     named = slim.filter("class is not null").groupBy("class").agg(F.min("doc_id").alias("least"))
