@@ -138,7 +138,7 @@ def piece_encoder(ranks: dict[bytes, int]) -> Callable[[bytes], tuple[int, ...]]
                 tokens.pop()
                 at = starts.pop()
                 last = tokens[-1] if tokens else -1
-        if len(beside) > 4 * REMEMBERED:
+        if len(beside) > 2 * REMEMBERED:
             beside.clear()
         return tuple(tokens)
 

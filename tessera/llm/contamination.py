@@ -28,13 +28,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.blocks import ALNUM_WORDS, blocks, packed, span_hashes, split_words
+from tessera.llm.blocks import ALNUM_WORDS, blocks, packed, small_batches, span_hashes, split_words
 from tessera.session import work_path
 from tessera.sources import read_table
 
 WINDOW = 10
 SLACK = 2
-SEGMENT_BYTES = 4 << 20
+SEGMENT_BYTES = 2 << 20
 BLOCK_WORDS = 2_000_000
 
 INDEX = ("segment long, doc_ids array<long>, word_counts array<long>, terms binary, bounds binary, places binary")
@@ -58,7 +58,8 @@ def build_index(docs: DataFrame, path: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, [field.split()[0] for field in INDEX.split(", ")])
 
     indexed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, INDEX)
-    indexed.write.option("compression", "zstd").parquet(path)
+    with small_batches(docs.sparkSession, 1000):
+        indexed.write.option("compression", "zstd").parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
