@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -108,11 +108,11 @@ class VersionedTable:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(latest["folder"])
 
-    def commit(self, frame: DataFrame, batches: list[str]) -> int:
+    def commit(self, frame: DataFrame, batches: list[str], partition_by: Sequence[str] = ()) -> int:
         """Write ``frame`` as the next snapshot and record ``batches`` as merged."""
         version = (self.current_version() or 0) + 1
         folder = self.log.fresh_folder(f"v={version:08d}")
-        frame.write.mode("errorifexists").parquet(folder)
+        frame.write.mode("errorifexists").partitionBy(*partition_by).parquet(folder)
         self.log.add(f"{version:08d}", {"seq": version, "folder": folder, "batches": batches})
         return version
 

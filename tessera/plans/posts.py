@@ -10,11 +10,16 @@ functions ``extract_hashtags`` (table) and ``count_hashtags`` (scalar).
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable, Iterator
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import HASHTAG, hashtag_count, hashtags, utc_date
 from tessera.operators.sketches import misra_gries
+from tessera.operators.udf import register_scalar, register_table_function
 from tessera.session import checkpointed
 from tessera.sources import read_table, sql_over_views
 
@@ -71,6 +76,31 @@ def hashtag_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_tag_uses(posts(spark, data_dir))
 
 
+def distinct_tags(text: str | None) -> list[str]:
+    """The different lower-cased hashtags of a text, in order."""
+    return sorted({tag.lower() for tag in re.findall(r"#\w+", text or "")})
+
+
+class Pairs:
+    """Table function: every pair of an ordered list."""
+
+    def eval(self, items: list[str]) -> Iterator[tuple[str, str]]:
+        yield from combinations(items, 2)
+
+
+def hashtags_together(spark: SparkSession, data_dir: str, tags: Callable[[str | None], list[str]] = distinct_tags,
+                      pairs: type = Pairs) -> DataFrame:
+    """Posts per pair of hashtags used together, by a caller's scalar and table functions in SQL."""
+    register_scalar(spark, "distinct_tags", tags, "array<string>")
+    register_table_function(spark, "tag_pairs", pairs, "tag_a string, tag_b string")
+    return sql_over_views(
+        spark,
+        """SELECT tag_a, tag_b, count(*) AS n_posts
+           FROM (SELECT distinct_tags(text) AS tags FROM posts_view WHERE text LIKE '%#%#%') p, LATERAL tag_pairs(p.tags)
+           GROUP BY tag_a, tag_b""",
+        posts_view=posts(spark, data_dir))
+
+
 def approx_top_hashtags(spark: SparkSession, data_dir: str, k: int = 10, share: float = 0.01,
                         error: float = 0.005) -> DataFrame:
     """The heaviest hashtags with bounded memory per task.
@@ -120,3 +150,9 @@ HASHTAG_TOTALS_SQL = f"""
 SELECT hashtag, COUNT(*) AS uses, COUNT(DISTINCT post_id) AS n_posts FROM ({_OCCURRENCES_SQL})
 GROUP BY hashtag ORDER BY uses DESC, hashtag
 """
+
+HASHTAGS_TOGETHER_SQL = f"""
+WITH t AS (SELECT DISTINCT post_id, lower(replace(hashtag, 'İ', 'i' || chr(775))) AS tag FROM ({_OCCURRENCES_SQL}))
+SELECT a.tag AS tag_a, b.tag AS tag_b, COUNT(*) AS n_posts
+FROM t a JOIN t b ON a.post_id = b.post_id AND a.tag < b.tag GROUP BY 1, 2
+"""

@@ -13,12 +13,13 @@ rows and are broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import utc_month_start_of_seconds
 from tessera.operators.commits import VersionedTable
 from tessera.operators.relational import top_k
+from tessera.plans.movies import FILM_DETAILS_SQL, film_details
 from tessera.session import mark_written, save_mode, work_path
 from tessera.sources import read_table
 
@@ -262,6 +263,43 @@ def latest_rating_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_current_ratings(spark, target)
 
 
+def rater_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active users per starting month and later month, and the users who started in that month."""
+    months = table(spark, data_dir, "ratings").select(
+        "user_id", utc_month_start_of_seconds("rated_at").alias("month")).distinct()
+    started = months.withColumn("cohort", F.min("month").over(Window.partitionBy("user_id")))
+    active = started.groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active_users"))
+    # All users of a cohort are active in its first month.
+    return active.withColumn("cohort_users", F.max(F.when(F.col("month") == F.col("cohort"), F.col("active_users")))
+                             .over(Window.partitionBy("cohort")))
+
+
+MART_COLUMNS = ["user_id", "item_id", "rating", "rated_at", "month", "age", "gender", "occupation", "name", "release_year"]
+
+
+def build_ratings_mart(spark: SparkSession, data_dir: str, target_path: str, checked_path: str) -> DataFrame:
+    """Write current valid ratings with rater and film details to ``target_path``, one folder per month.
+
+    Checked lines go to ``checked_path``, the bad ones with their reason.  Another
+    run writes a new snapshot, which takes the place of the earlier one.
+    """
+    quarantine_ratings(spark, data_dir, checked_path)
+    latest = latest_per_pair(spark.read.parquet(checked_path).where("status = 'valid'"))
+    raters = checked_raters(spark, data_dir).select("user_id", "age", "gender", "occupation")
+    films = film_details(table(spark, data_dir, "movies")).select("item_id", "name", "release_year")
+    mart = (latest.join(raters, "user_id").join(films, "item_id")
+            .withColumn("month", utc_month_start_of_seconds("rated_at")).select(MART_COLUMNS))
+    target = VersionedTable(spark, target_path)
+    # Rows of a month are brought together; large months stay spread over several tasks.
+    target.commit(mart.hint("rebalance", "month"), [data_dir], partition_by=["month"])
+    return target.read().select(MART_COLUMNS)
+
+
+def ratings_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analysis table of current valid ratings."""
+    return build_ratings_mart(spark, data_dir, work_path(spark, "ratings-mart"), work_path(spark, "ratings-checked"))
+
+
 def sample_rows(df: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:
     """Keep each row with probability ``fraction``, decided by a seeded hash of its unique ``key``.
 
@@ -387,3 +425,24 @@ j AS (SELECT p.genre, s.item_id, s.title, s.n, s.mean_rating FROM s JOIN ({_GENR
 r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY genre ORDER BY mean_rating DESC, n DESC, item_id) AS rank FROM j)
 SELECT genre, CAST(rank AS INTEGER) AS rank, item_id, title, n, mean_rating FROM r WHERE rank <= 5
 """
+
+RATER_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT user_id, CAST(date_trunc('month', make_timestamp(rated_at * 1000000)) AS DATE) AS month FROM ratings),
+c AS (SELECT *, MIN(month) OVER (PARTITION BY user_id) AS cohort FROM m)
+SELECT cohort, month, COUNT(*) AS active_users,
+       (SELECT COUNT(DISTINCT user_id) FROM c d WHERE d.cohort = c.cohort) AS cohort_users
+FROM c GROUP BY cohort, month
+"""
+
+RATINGS_MART_SQL = f"""
+WITH v AS (SELECT r.*, ROW_NUMBER() OVER (PARTITION BY user_id, item_id ORDER BY rated_at DESC, line_no DESC) AS rk
+           FROM ratings r WHERE rating BETWEEN 1 AND 5 AND user_id IN (SELECT user_id FROM raters)
+             AND item_id IN (SELECT item_id FROM movies))
+SELECT v.user_id, v.item_id, v.rating, v.rated_at,
+       CAST(date_trunc('month', make_timestamp(v.rated_at * 1000000)) AS DATE) AS month, r.age,
+       CASE WHEN upper(trim(r.gender)) IN ('M', 'F') THEN upper(trim(r.gender)) END AS gender,
+       o.occupation, f.name, f.release_year
+FROM v JOIN raters r USING (user_id) JOIN ({FILM_DETAILS_SQL}) f USING (item_id)
+LEFT JOIN occupations o ON o.occupation = lower(trim(r.occupation))
+WHERE v.rk = 1
+"""

@@ -9,11 +9,12 @@ distinct word instead of once per occurrence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import strip_non_ascii, tokens_ascii, tokens_unicode, tokens_whitespace
 from tessera.operators.relational import top_k
+from tessera.session import checkpointed
 from tessera.sources import read_table
 
 
@@ -77,6 +78,35 @@ def top_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return top_k(word_count_normalized(spark, data_dir), "n", "word", k).select("word", "n")
 
 
+def with_chapter(lines: DataFrame, lines_per_bucket: int = 100_000) -> DataFrame:
+    """``(chapter, value)`` of every line but the headings; lines before the first heading are chapter 0.
+
+    Headings are counted per bucket of lines, so no task numbers more than one bucket;
+    only the totals, one row per bucket, are added up in one place.
+    """
+    opens = F.col("value").rlike(r"\ACHAPTER [0-9]+\z").cast("bigint")
+    marked = lines.select("line_no", "value", opens.alias("opens"), F.expr(f"line_no div {lines_per_bucket}").alias("bucket"))
+    earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = marked.groupBy("bucket").agg(F.sum("opens").alias("n")).select(
+        "bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    so_far = Window.partitionBy("bucket").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    return (marked.join(before, "bucket").withColumn("chapter", F.col("before") + F.sum("opens").over(so_far))
+            .where("opens = 0").select("chapter", "value"))
+
+
+def chapter_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each chapter apart: frequent in it, found in few others."""
+    words = with_chapter(book(spark, data_dir)).select("chapter", F.explode(tokens_unicode("value")).alias("word"))
+    counts = checkpointed(words.groupBy("chapter", "word").agg(F.count(F.lit(1)).alias("n"))
+                          .where(strip_non_ascii("word") != ""))
+    chapters = counts.select("chapter").distinct().count()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("d"))
+    score = F.round(F.col("n") * F.ln(F.lit(chapters) / F.col("d")), 6)
+    best = Window.partitionBy("chapter").orderBy(F.col("score").desc(), "word")
+    return (counts.join(spread, "word").withColumn("score", score).withColumn("rank", F.row_number().over(best))
+            .where(F.col("rank") <= k).select("chapter", "rank", "word", "n", "score"))
+
+
 # Check SQL (DuckDB dialect).  Tokens of the ASCII tokenizer are pure ASCII,
 # so DuckDB's lower() agrees with Spark's on them.
 WORD_COUNT_RAW_SQL = r"""
@@ -109,3 +139,15 @@ WHERE regexp_replace(word, '[^\x00-\x7F]', '', 'g') <> ''
 WORD_COUNT_SORTED_SQL = WORD_COUNT_NORMALIZED_SQL + " ORDER BY n, word"
 
 TOP_WORDS_SQL = f"SELECT word, n FROM ({WORD_COUNT_NORMALIZED_SQL}) ORDER BY n DESC, word LIMIT 10"
+
+CHAPTER_KEYWORDS_SQL = r"""
+WITH l AS (SELECT value, regexp_full_match(value, 'CHAPTER [0-9]+') AS opens,
+                  SUM(CASE WHEN regexp_full_match(value, 'CHAPTER [0-9]+') THEN 1 ELSE 0 END) OVER (ORDER BY line_no) AS chapter
+           FROM book_lines),
+t AS (SELECT chapter, unnest(regexp_split_to_array(lower(replace(value, 'İ', 'i' || chr(775))),
+                                                  '[^\p{L}\p{N}_]+')) AS word FROM l WHERE NOT opens),
+c AS (SELECT chapter, word, COUNT(*) AS n FROM t WHERE regexp_matches(word, '[\x00-\x7F]') GROUP BY ALL),
+s AS (SELECT *, round(n * ln((SELECT COUNT(DISTINCT chapter) FROM c) / COUNT(*) OVER (PARTITION BY word)), 6) AS score FROM c),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY chapter ORDER BY score DESC, word) AS rank FROM s)
+SELECT CAST(chapter AS BIGINT) AS chapter, CAST(rank AS INTEGER) AS rank, word, n, score FROM r WHERE rank <= 10
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.time import utc_date, utc_hour_start
 from tessera.operators.relational import top_k
-from tessera.session import checkpointed, mark_written, save_mode
+from tessera.session import checkpointed, mark_written, save_mode, work_path
 from tessera.sources import read_table, read_text_lines
 
 # Client, literal ' - - ', bracketed time, quoted request, three-character
@@ -46,11 +46,15 @@ REQUEST_COLUMNS = ["line_no", "ip_address", "timestamp", "request", "status", "b
                    "referrer", "method", "endpoint"]
 
 
+def is_request() -> F.Column:
+    """Whether a line contains a match of the log pattern."""
+    value = F.col("value")
+    return value.contains(_MUST_CONTAIN) & value.rlike(_STATUS_SIZE_SHAPE) & value.rlike(LOG_PATTERN)
+
+
 def matching_lines(lines: DataFrame) -> DataFrame:
     """Lines that contain a match of the log pattern."""
-    value = F.col("value")
-    maybe = value.contains(_MUST_CONTAIN) & value.rlike(_STATUS_SIZE_SHAPE)
-    return lines.where(maybe & value.rlike(LOG_PATTERN))
+    return lines.where(is_request())
 
 
 def extract_fields(matched: DataFrame) -> DataFrame:
@@ -111,6 +115,29 @@ def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests(spark, data_dir)
 
 
+# The log pattern with any user name and with a missing size.
+LOOSE_PATTERN = r'(\S+) - (\S+) \[(.*?)\] "(.*?)" (\S{3}) (\d+|-) "(.*?)"'
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """``(line_no, value, reason)`` of the lines the parser drops.
+
+    Reasons: ``named_user``, ``no_size``, ``empty`` and ``malformed``.
+    """
+    user = F.col("user")
+    reason = (F.when(F.col("value") == "", "empty").when(user == "", "malformed")
+              .when(user != "-", "named_user").otherwise("no_size"))
+    return (lines.where(~is_request()).select("line_no", "value", F.regexp_extract("value", LOOSE_PATTERN, 2).alias("user"))
+            .select("line_no", "value", reason.alias("reason")))
+
+
+def access_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the dropped log lines with their reason to a quarantine table and return it."""
+    path = work_path(spark, "access-log-rejects")
+    rejected_lines(log_lines(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def top_ips_of(reqs: DataFrame, k: int = 10) -> DataFrame:
     counts = reqs.groupBy("ip_address").agg(F.count(F.lit(1)).alias("request_count"))
     return top_k(counts, "request_count", "ip_address", k)
@@ -441,3 +468,11 @@ h AS (SELECT ip_address, NULLIF(lower(regexp_extract(referrer, '^[A-Za-z][A-Za-z
              AS host FROM p)
 SELECT host, COUNT(*) AS requests, COUNT(DISTINCT ip_address) AS clients FROM h GROUP BY host
 """
+
+ACCESS_LOG_REJECTS_SQL = r"""
+WITH d AS (SELECT line_no, value,
+                  regexp_extract(value, '(\S+) - (\S+) \[(.*?)\] "(.*?)" (\S{3}) (\d+|-) "(.*?)"', 2) AS named
+           FROM access_log WHERE NOT regexp_matches(value, '(\S+) - - \[(.*?)\] "(.*?)" (\S{3}) (\d+) "(.*?)"'))
+SELECT line_no, value, CASE WHEN value = '' THEN 'empty' WHEN named = '' THEN 'malformed'
+                            WHEN named <> '-' THEN 'named_user' ELSE 'no_size' END AS reason FROM d
+"""

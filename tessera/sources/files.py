@@ -27,10 +27,11 @@ def parse_delimited(lines: DataFrame, sep: str, fields: Sequence[tuple[str, str]
     return lines.select(*[F.get(parts, i).try_cast(t).alias(name) for i, (name, t) in enumerate(fields)])
 
 
-def parse_whitespace(lines: DataFrame, fields: Sequence[tuple[str, str]], column: str = "value") -> DataFrame:
-    """Pick fields separated by runs of whitespace (tabs or spaces), cast by position."""
+def parse_whitespace(lines: DataFrame, fields: Sequence[tuple[str, str]], column: str = "value",
+                     keep: Sequence[str] = ()) -> DataFrame:
+    """The columns ``keep`` and fields separated by runs of whitespace (tabs or spaces), cast by position."""
     parts = F.split(F.trim(F.regexp_replace(F.col(column), r"[\t\n\r\f\x0B ]+", " ")), " ")
-    return lines.select(*[F.get(parts, i).try_cast(t).alias(name) for i, (name, t) in enumerate(fields)])
+    return lines.select(*keep, *[F.get(parts, i).try_cast(t).alias(name) for i, (name, t) in enumerate(fields)])
 
 
 def read_csv_declared(spark: SparkSession, path: str, schema: str, sep: str = ",",
