@@ -12,8 +12,9 @@ of at least ``threshold``; a group is everything reachable over links.
    soon as the posterior probability of reaching the threshold falls below
    ``MISS``.  Surviving pairs are confirmed on their full shingle sets.
 4. Links are joined to groups.  In buckets that still hold several groups,
-   members outside the group of the first pivot are compared with all others,
-   chunk by chunk inside tasks, with the same test and confirmation.
+   members outside the group of the first pivot are compared with all others.
+   Tasks do this chunk by chunk, with the same test and confirmation, and return
+   one link for each member and group it belongs to.
 
 Edge cases: null and blank texts have no shingles and link with nothing; a text
 of fewer words than a shingle is one shingle.  Rows without an id are compared
@@ -41,7 +42,8 @@ SIGNATURE = 256
 BATCH = 32
 MISS = 1e-6
 PIVOTS = 4
-CHUNK = 1024
+# Buckets are compared in chunks of about so many members, or shingles if these are more.
+CHUNK, CHUNK_SHINGLES = 1024, 1 << 20
 
 _DRAW = np.random.default_rng(20210607)
 _FACTORS = _DRAW.integers(0, 1 << 31, SIGNATURE, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -154,29 +156,38 @@ def plausible_pairs(pairs: DataFrame, signatures: DataFrame, threshold: float) -
     return sided.select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, members: DataFrame, size: int, threshold: float) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+def full_sets(classes: DataFrame, docs: DataFrame, members: DataFrame, size: int) -> DataFrame:
+    """``(class, shingles)``: the full set of each of the ``classes``, from the text of one member."""
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             shingles, bounds = shingle_sets(block, size)
             yield pa.RecordBatch.from_arrays([pa.array(set_classes(bounds, shingles)), packed(shingles, bounds)],
                                              ["class", "shingles"])
 
+    chosen = members.join(classes, "class").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
+    texts = docs.select("doc_id", "text").join(chosen.select("doc_id"), "doc_id", "left_semi")
+    return (texts.select("text").mapInArrow(run, "class long, shingles binary")
+            .join(classes, "class", "left_semi").dropDuplicates(["class"]))
+
+
+def similar(shared: np.ndarray | int, left: int, right: np.ndarray | int, threshold: float) -> np.ndarray | bool:
+    """Whether sets of these sizes with so many shared shingles reach the threshold."""
+    return shared >= threshold * (left + right - shared) - 1e-9
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, members: DataFrame, size: int, threshold: float) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             same = []
             for left, right in zip(batch.column("left"), batch.column("right")):
                 x, y = (np.frombuffer(side.as_buffer(), np.uint64) for side in (left, right))
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                same.append(shared >= threshold * (len(x) + len(y) - shared) - 1e-9)
+                same.append(similar(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y), threshold))
             yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    chosen = members.join(needed, "class").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.select("doc_id", "text").join(chosen.select("doc_id"), "doc_id", "left_semi")
-    known = (texts.select("text").mapInArrow(sets, "class long, shingles binary")
-             .join(needed, "class", "left_semi").dropDuplicates(["class"]))
+    known = full_sets(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), docs, members, size)
     sided = pairs.join(known.toDF("a", "left"), "a").join(known.toDF("b", "right"), "b")
     return sided.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
 
@@ -211,38 +222,49 @@ def join_groups(links: DataFrame) -> DataFrame:
         state = now
 
 
-def remaining_pairs(buckets: DataFrame, groups: DataFrame, signatures: DataFrame, threshold: float) -> DataFrame:
-    """Plausible pairs across groups in buckets that the pivots left divided."""
-    least = fewest_matches(threshold, MISS)
+def divided_buckets(buckets: DataFrame, groups: DataFrame, signatures: DataFrame) -> DataFrame:
+    """``(band, part, class, group, outside)``: members still to be compared in buckets that the pivots left divided."""
     placed = buckets.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
     main = placed.filter("class = pivots[0]").select("band", F.col("group").alias("main")).distinct()
     placed = placed.join(main, "band").withColumn("outside", F.expr("group != main and not array_contains(pivots, class)"))
-    divided = placed.filter("outside").groupBy("band").agg(F.count("*").alias("others"))
-    part = F.pmod(F.xxhash64("class"), F.ceil(F.col("n") / CHUNK)).alias("part")
-    rows = (placed.join(divided, "band").filter("outside or not array_contains(pivots, class)")
-            .join(signatures, "class").select("band", part, "class", "group", "outside", "signature"))
-    chunks = rows.groupBy("band", "part").agg(
-        F.collect_list(F.struct("class", "group", "signature")).alias("everyone"),
-        F.collect_list(F.when(F.col("outside"), F.struct("class", "group", "signature"))).alias("outsiders"))
+    rows = (placed.join(placed.filter("outside").select("band").distinct(), "band", "left_semi")
+            .filter("outside or not array_contains(pivots, class)").join(signatures.select("class", "n_shingles"), "class"))
+    parts = F.ceil(F.greatest(F.count("*") / CHUNK, F.sum("n_shingles") / CHUNK_SHINGLES))
+    return rows.join(rows.groupBy("band").agg(parts.alias("parts")), "band").select(
+        "band", F.pmod(F.xxhash64("class"), "parts").alias("part"), "class", "group", "outside")
+
+
+def links_across(rows: DataFrame, signatures: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links between groups in divided buckets, one for each outside member and group it is linked to in a chunk."""
+    least = fewest_matches(threshold, MISS)
+    member = F.struct("class", "group", "signature", "bands", "shingles")
+    full = rows.join(signatures.drop("n_shingles"), "class").join(sets, "class")
+    everyone = full.groupBy("band", "part").agg(F.collect_list(member).alias("everyone")).drop("part")
+    outsiders = full.filter("outside").groupBy("band", "part").agg(F.collect_list(member).alias("outsiders")).drop("part")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                names, group, values = zip(*((x["class"], x["group"], x["signature"]) for x in row["everyone"]))
-                names, group = np.array(names), np.array(group)
-                values = np.frombuffer(b"".join(values), np.uint8).reshape(-1, SIGNATURE)
-                for one in row["outsiders"]:
-                    other = np.flatnonzero(group != one["group"])
-                    mine = np.broadcast_to(np.frombuffer(one["signature"], np.uint8), (len(other), SIGNATURE))
-                    found = names[other[plausible(mine, values[other], least)]]
-                    if len(found):
-                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), one["class"])), pa.array(found)],
-                                                         ["a", "b"])
-
-    return (chunks.select("band", "everyone")
-            .join(chunks.filter("size(outsiders) > 0").select("band", "outsiders"), "band")
-            .select("everyone", "outsiders").mapInArrow(run, "a long, b long")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            names, group, bands = (np.array([x[c] for x in row["everyone"]]) for c in ("class", "group", "bands"))
+            values = np.frombuffer(b"".join(x["signature"] for x in row["everyone"]), np.uint8).reshape(-1, SIGNATURE)
+            for one in row["outsiders"]:
+                # A pair that shares several buckets is compared in the first of them.
+                shared_band = (bands == np.array(one["bands"])).argmax(axis=1)
+                other = np.flatnonzero((group != one["group"]) & (bands[np.arange(len(bands)), shared_band] == row["band"]))
+                mine = np.broadcast_to(np.frombuffer(one["signature"], np.uint8), (len(other), SIGNATURE))
+                other = other[plausible(mine, values[other], least)]
+                if not len(other):
+                    continue
+                own = np.frombuffer(one["shingles"], np.uint64)
+                theirs = [np.frombuffer(row["everyone"][i]["shingles"], np.uint64) for i in other]
+                sizes, flat = np.array([len(x) for x in theirs]), np.concatenate(theirs)
+                found = own[np.minimum(np.searchsorted(own, flat), len(own) - 1)] == flat
+                shared = np.add.reduceat(found.astype(np.int64), np.r_[0, np.cumsum(sizes)[:-1]])
+                other = other[similar(shared, len(own), sizes, threshold)]
+                other = other[np.unique(group[other], return_index=True)[1]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(other), one["class"])), pa.array(names[other])],
+                                                 ["a", "b"])
+
+    return everyone.join(outsiders, "band").mapInArrow(run, "a long, b long")
 
 
 def linked_classes(docs: DataFrame, known: DataFrame, size: int, threshold: float) -> DataFrame:
@@ -252,17 +274,20 @@ def linked_classes(docs: DataFrame, known: DataFrame, size: int, threshold: floa
     crowded = banded.groupBy("band").agg(F.count("*").alias("n"), F.array(*random_pivots).alias("pivots")).filter("n > 1")
     buckets = checkpointed(banded.join(crowded, "band"))
     signatures = checkpointed(known.join(buckets.select("class").distinct(), "class", "left_semi")
-                              .select("class", "signature").dropDuplicates(["class"]))
+                              .select("class", "n_shingles", "signature", "bands").dropDuplicates(["class"]))
 
     pairs = (buckets.select("class", F.explode("pivots").alias("pivot")).filter("class != pivot")
              .select(F.least("class", "pivot").alias("a"), F.greatest("class", "pivot").alias("b")).distinct())
-    likely = checkpointed(plausible_pairs(pairs, signatures, threshold))
+    likely = checkpointed(plausible_pairs(pairs, signatures.select("class", "signature"), threshold))
     links = checkpointed(confirmed(likely, docs, known, size, threshold))
     groups = join_groups(links)
-    more = checkpointed(remaining_pairs(buckets, groups, signatures, threshold))
-    if more.isEmpty():
+    divided = checkpointed(divided_buckets(buckets, groups, signatures))
+    if divided.isEmpty():
         return groups
-    return join_groups(links.union(confirmed(more, docs, known, size, threshold)))
+    sets = full_sets(divided.select("class").distinct(), docs, known, size)
+    with small_batches(docs.sparkSession, 4):
+        more = checkpointed(links_across(divided, signatures, sets, threshold))
+    return join_groups(links.union(more))
 
 
 def group_documents(docs: DataFrame, size: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
