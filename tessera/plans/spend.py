@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tessera.functions import money, money_sum, round_to
 from tessera.operators.commits import VersionedTable
 from tessera.operators.ordinals import global_position
+from tessera.session import checkpointed
 from tessera.sources import read_csv_declared, read_table
 
 # Declared schema of the headerless purchases CSV.
@@ -71,9 +72,10 @@ def customer_spend_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank customers by total spend (ties share a rank) and place each in a decile.
 
     The rank is computed over range buckets of the total (see
-    ``global_position``), not in a single-partition window.
+    ``global_position``), not in a single-partition window.  The totals are
+    stored first, so the purchases are read once.
     """
-    totals = customer_totals(purchases(spark, data_dir)).where(F.col("total_spent").isNotNull())
+    totals = checkpointed(customer_totals(purchases(spark, data_dir)).where(F.col("total_spent").isNotNull()))
     ranked = global_position(totals, "total_spent", "spend_rank", descending=True, ties="rank", total="m")
     return (ranked
             .withColumn("decile", (F.expr("((spend_rank - 1) * 10) div m") + 1).cast("int"))
