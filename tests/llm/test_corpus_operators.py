@@ -135,8 +135,10 @@ def test_near_duplicates_equal_all_pairs(docs, size):
     assert {i: (found[i].n_shingles, found[i].component_id) for i in sets} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
-def test_groups_stay_whole_when_most_members_miss_the_pivots(spark):
+@pytest.mark.parametrize("chunk", [near_duplicates.CHUNK, 20])
+def test_groups_stay_whole_when_most_members_miss_the_pivots(spark, monkeypatch, chunk):
     """Copies with many edits of their own: some are close to few others only."""
+    monkeypatch.setattr(near_duplicates, "CHUNK", chunk)
     base = prose(300, 7).split()
     draw, rows = random.Random(8), []
     for i in range(150):
