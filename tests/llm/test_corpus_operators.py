@@ -214,6 +214,19 @@ def test_repeated_lines_keep_the_first(docs):
     assert sum(r.end - r.start for r in found[9].removed) > 0.8 * len(NEAR)
 
 
+def test_repeated_lines_go_with_their_short_sentences(spark, tmp_path):
+    line = "Oh no. The ferry left the harbour long before seven. Why? Nobody knows.\n"
+    texts = [(1, line + "Read more\n"), (2, "New début here.\n" + line.upper() + "\nread more!\nOh no. It rains.\n"),
+             (3, "Quite. The ferry left the harbour long before seven. Nobody knows."),
+             (None, "Top\nleft"), (None, "Top\nright")]
+    spark.createDataFrame(texts, DOCS.split(", lang")[0]).write.parquet(str(tmp_path / "documents.parquet"))
+    found = repeated_lines.document_repeated_lines(spark, str(tmp_path)).collect()
+    kept = {r.doc_id: r.kept_text for r in found if r.doc_id}
+    assert kept == {1: texts[0][1], 2: "New début here.\n\nOh no. It rains.\n", 3: "Quite. Nobody knows."}
+    assert sorted(r.n_removed for r in found if r.doc_id is None) == [0, 1]
+    assert [r.n_removed for r in found if r.doc_id == 2] == [2]
+
+
 def test_toxicity_and_language_on_held_out_rows(spark):
     draw = random.Random(11)
     rows, labels = [], []
