@@ -16,6 +16,8 @@ from tessera.llm import byte_pairs, contamination, near_duplicates, personal_dat
 from tessera.session import work_path
 from tessera.sources import read_table
 
+ROW_KEY = "row key"
+
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents with a toxicity score of the threshold or more."""
@@ -24,25 +26,37 @@ def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     return toxicity.score(docs, model, name).filter(F.col(name) < toxicity.THRESHOLD).drop(name)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Store ``docs`` with a number of its own for each row, as ids can be missing or shared by different texts."""
+    path = work_path(docs.sparkSession, "keyed-documents")
+    docs.withColumn(ROW_KEY, F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id.
+    """Keep one row of each group of near duplicates, the one with the smallest id.
 
-    Rows without an id stay.  Rows that repeat both id and text count as one.
+    Rows without an id rank last.  Blank texts have no near duplicates, but rows
+    that repeat both id and text count as one.
     """
-    grouped = near_duplicates.group_documents(docs)
-    dropped = grouped.filter("doc_id != component_id").select("doc_id").distinct()
-    left = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
-    several = grouped.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id")
-    if several.isEmpty():
-        return left
-    once = left.join(several, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return left.join(several, "doc_id", "left_anti").select(docs.columns).unionByName(once.select(docs.columns))
+    keyed = with_row_keys(docs)
+    grouped = near_duplicates.group_documents(keyed.select(F.col(ROW_KEY).alias("doc_id"), "text"))
+    members = grouped.withColumnRenamed("doc_id", ROW_KEY).join(
+        keyed.select(ROW_KEY, "doc_id", F.xxhash64("text").alias("version")), ROW_KEY)
+    blank = (F.col("n_shingles") == 0) & F.col("doc_id").isNotNull()
+    same = [F.when(~blank, F.col("component_id")), F.when(blank, F.col("doc_id")), F.when(blank, F.col("version"))]
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY)
+    kept = members.groupBy(*same).agg(F.min_by(ROW_KEY, rank).alias(ROW_KEY)).select(ROW_KEY)
+    return keyed.join(kept, ROW_KEY, "left_semi").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    found = contamination.find_contamination(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(found.filter("n_hit > 0").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop rows that hold a passage of a benchmark item, with or without an id."""
+    keyed = with_row_keys(docs)
+    found = contamination.find_contamination(keyed.select(F.col(ROW_KEY).alias("doc_id"), "text"),
+                                             read_table(spark, data_dir, "benchmark"))
+    hit = found.filter("n_hit > 0").select(F.col("doc_id").alias(ROW_KEY))
+    return keyed.join(hit, ROW_KEY, "left_anti").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -247,6 +247,17 @@ def test_toxicity_and_language_on_held_out_rows(spark):
     assert all(r.lang_pred == ("aa", "bb")[r.doc_id % 2] for r in predicted)
 
 
+def test_stages_decide_row_by_row(spark, data_dir):
+    copy, blank = prose(90, 12), " "
+    rows = [(1, "clean"), (1, PASSAGE), (None, PASSAGE), (None, "clean too"), (2, copy), (3, copy), (3, "other"),
+            (None, copy), (4, blank), (4, blank), (5, blank)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = lambda stage: Counter(tuple(r) for r in stage(spark, docs, data_dir).collect())
+    assert left(corpus_pipeline.without_benchmarks) == Counter(r for r in rows if r[1] != PASSAGE)
+    assert left(corpus_pipeline.without_near_duplicates) == Counter(
+        [(1, "clean"), (1, PASSAGE), (None, "clean too"), (2, copy), (3, "other"), (4, blank), (5, blank)])
+
+
 def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, data_dir):
     left = corpus_pipeline.run(spark, data_dir).collect()
     ids = Counter(r.doc_id for r in left)
