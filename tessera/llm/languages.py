@@ -12,6 +12,7 @@ that sorts first.  Repeated rows count, and are answered, one by one.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,9 +28,9 @@ LENGTHS = (1, 2, 3)
 SMOOTHING = 0.5
 UNKNOWN = "und"
 
-# Lower-case form of each character up to U+FFFF; everything but letters becomes a space.
+# Lower-case form of each character; everything but letters becomes a space.
 _LETTERS = np.array([ord(c.lower()) if c.isalpha() and len(c.lower()) == 1 else ord(c) if c.isalpha() else 32
-                     for c in map(chr, range(0x10000))], np.uint32)
+                     for c in map(chr, range(sys.maxunicode + 1))], np.uint32)
 
 
 def ngram_buckets(block: Block) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
@@ -38,7 +39,7 @@ def ngram_buckets(block: Block) -> tuple[list[np.ndarray], np.ndarray, np.ndarra
     begins = np.zeros(len(block.data) + 1, np.int64)
     np.cumsum((block.data & 0xC0) != 0x80, out=begins[1:])
     bounds = begins[block.offsets]
-    points = np.where(points < 0x10000, _LETTERS[np.minimum(points, 0xFFFF)], points)
+    points = _LETTERS[points]
     letters = np.zeros(len(points) + 1, np.int64)
     np.cumsum(points != 32, out=letters[1:])
     ends = np.repeat(bounds[1:], np.diff(bounds))

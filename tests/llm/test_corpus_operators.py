@@ -247,6 +247,13 @@ def test_toxicity_and_language_on_held_out_rows(spark):
     assert all(r.lang_pred == ("aa", "bb")[r.doc_id % 2] for r in predicted)
 
 
+def test_only_letters_have_a_language(spark):
+    docs = spark.createDataFrame([(1, "plain words", "aa"), (2, "🙂🎉 𝟙𝟚", None), (3, "𐐀𐐁", None)],
+                                 "doc_id long, text string, lang string")
+    found = by_id(languages.predict(docs, *languages.fit(docs)))
+    assert [found[i].lang_pred for i in (1, 2, 3)] == ["aa", "und", "aa"]
+
+
 def test_stages_decide_row_by_row(spark, data_dir):
     copy, blank = prose(90, 12), " "
     rows = [(1, "clean"), (1, PASSAGE), (None, PASSAGE), (None, "clean too"), (2, copy), (3, copy), (3, "other"),
