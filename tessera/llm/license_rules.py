@@ -240,7 +240,7 @@ public-domain | public domain | public domain (work|software|text|book)
 all-rights-reserved | rights reserved | all rights reserved
 all-rights-reserved | rights reserved | copyright .{0,80}all rights reserved
 proprietary | license | (proprietary|commercial) license
-open-government | license | open government licen[cs]e( v[123] 0)?
+open-government | open government | open government licen[cs]e( v[123] 0)?
 non-commercial | commercial | for (personal and )?non ?commercial use only
 no-derivatives | license | no derivatives license
 research-only | research | for research (purposes|use) only

@@ -191,6 +191,11 @@ def test_licenses(docs):
     assert found[0].n_words == 0 and found[0].notices == []
 
 
+def test_licence_in_british_spelling(spark):
+    docs = spark.createDataFrame([(1, "Published under the Open Government Licence v3.0.")], "doc_id long, text string")
+    assert [n.label for n in licenses.find_licenses(docs).first().notices] == ["open-government"]
+
+
 def test_personal_data_is_found_and_masked(docs):
     masked = by_id(personal_data.mask_personal_data(docs))
     assert masked[16].text == "Mail <email> or <ip>, 300.1.1.1, <phone>, <card>, <secret>"
