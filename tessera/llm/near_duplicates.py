@@ -94,7 +94,7 @@ def set_classes(bounds: np.ndarray, shingles: np.ndarray) -> np.ndarray:
 
 
 def documents_by_class(docs: DataFrame, size: int) -> DataFrame:
-    """``(doc_id, n_shingles, class)`` for each row; the class is null without shingles."""
+    """``(doc_id, version, n_shingles, class)`` for each row; ``version`` names the text, the class is null without shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
@@ -102,14 +102,14 @@ def documents_by_class(docs: DataFrame, size: int) -> DataFrame:
             counts = np.diff(bounds)
             signatures = [signature(shingles[a:b]) if b > a else None for a, b in zip(bounds[:-1], bounds[1:])]
             yield pa.RecordBatch.from_arrays(
-                [block.rows.column("doc_id"), pa.array(counts),
+                [block.rows.column("doc_id"), block.rows.column("version"), pa.array(counts),
                  pa.array(set_classes(bounds, shingles), mask=counts == 0),
                  pa.array([None if s is None else s.astype(np.uint8).tobytes() for s in signatures], pa.binary()),
                  pa.array([None if s is None else band_keys(s) for s in signatures], pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "class", "signature", "bands"])
+                ["doc_id", "version", "n_shingles", "class", "signature", "bands"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, class long, signature binary, bands array<long>")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text").mapInArrow(
+        run, "doc_id long, version long, n_shingles long, class long, signature binary, bands array<long>")
 
 
 def fewest_matches(threshold: float, miss: float) -> np.ndarray:
@@ -165,8 +165,10 @@ def full_sets(classes: DataFrame, docs: DataFrame, members: DataFrame, size: int
             yield pa.RecordBatch.from_arrays([pa.array(set_classes(bounds, shingles)), packed(shingles, bounds)],
                                              ["class", "shingles"])
 
-    chosen = members.join(classes, "class").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.select("doc_id", "text").join(chosen.select("doc_id"), "doc_id", "left_semi")
+    # Ids can be missing, so a text is found by its id and its hash.
+    member = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("id"), F.col("version").alias("of"))
+    chosen = members.join(classes, "class").groupBy("class").agg(F.min(member).alias("member")).select("member.id", "member.of")
+    texts = docs.join(chosen, F.col("doc_id").cast("long").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("of")), "left_semi")
     return (texts.select("text").mapInArrow(run, "class long, shingles binary")
             .join(classes, "class", "left_semi").dropDuplicates(["class"]))
 

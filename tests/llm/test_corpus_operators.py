@@ -135,6 +135,14 @@ def test_near_duplicates_equal_all_pairs(docs, size):
     assert {i: (found[i].n_shingles, found[i].component_id) for i in sets} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_near_duplicates_link_through_rows_without_an_id(spark):
+    words = prose(300, 9).replace(".", "").split()
+    ends = [" ".join(words[at:at + 250]) for at in (0, 22, 44)]
+    docs = spark.createDataFrame([(1, ends[0]), (None, ends[1]), (2, ends[2]), (3, prose(250, 10))], "doc_id long, text string")
+    found = near_duplicates.group_documents(docs, 2).collect()
+    assert {r.doc_id: r.component_id for r in found} == {1: 1, None: 1, 2: 1, 3: 3}
+
+
 @pytest.mark.parametrize("chunk", [near_duplicates.CHUNK, 20])
 def test_groups_stay_whole_when_most_members_miss_the_pivots(spark, monkeypatch, chunk):
     """Copies with many edits of their own: some are close to few others only."""
