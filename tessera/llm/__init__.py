@@ -14,5 +14,11 @@ and any further columns) and the job that applies it to a whole table:
 * ``byte_pairs``      - byte-level BPE encoding and decoding
 * ``personal_data``   - personal data by weak supervision
 
+Three more work on an embeddings table (``vec_id``, ``embedding``):
+
+* ``whitening``       - whitened components, from covariances by polarisation
+* ``vector_codes``    - short codes from codebooks, by equal-average search
+* ``neighbours``      - nearest neighbours by adaptive scans of rotated vectors
+
 Nothing else in the library imports this package.
 """
