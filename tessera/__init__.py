@@ -12,7 +12,7 @@ Sub-packages:
 * ``sources``   - table loaders, text and CSV readers, pandas exchange.
 * ``functions`` - column expressions: tokenizers, regexes, units, rounding.
 * ``operators`` - reusable relational steps (ordinals, top-k, describe,
-  splits, versioned table commits, user functions).
+  splits, tables that grow by batches, user functions).
 * ``plans``     - the jobs, one module per data family, each a function of
   ``(spark, data_dir)`` returning a DataFrame.
 * ``streaming`` - Structured Streaming versions of the running reports.

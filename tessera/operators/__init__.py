@@ -1,15 +1,6 @@
 """Reusable DataFrame operators."""
 
-from tessera.operators.ordinals import flag_first_n, global_position, per_key_ordinal, range_splits, with_range_bucket
-from tessera.operators.relational import (
-    align_by_key,
-    project_sql,
-    reuse,
-    top_k,
-)
+from tessera.operators.ordinals import flag_first_n, global_position, per_key_ordinal, values_before
+from tessera.operators.relational import top_k
 
-__all__ = [
-    "flag_first_n", "global_position", "per_key_ordinal", "range_splits", "with_range_bucket",
-    "align_by_key", "project_sql", "reuse",
-    "top_k",
-]
+__all__ = ["flag_first_n", "global_position", "per_key_ordinal", "top_k", "values_before"]

@@ -1,76 +1,52 @@
 """Summary statistics: count, mean, sample deviation, extremes and quartiles.
 
 Exact quartiles are the smallest stored value ``v`` with at least ``q * n``
-values ``<= v`` (no interpolation).  They are computed from a value histogram
-(``groupBy(value).count()``, combined map-side) whose running counts are taken
-over range buckets of the value, so no task ever holds the whole column and no
-window runs over a single partition.  Approximate quartiles use
-``percentile_approx`` summaries instead.
+values ``<= v`` (no interpolation).  They come from one histogram of the values
+of all columns, combined before the shuffle, whose running counts are taken over
+ranges of values.  Approximate quartiles use ``percentile_approx`` summaries.
+Either way the number of jobs doesn't depend on the number of columns.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.ordinals import buckets_for, range_splits, with_range_bucket
+from tessera.operators.ordinals import values_before
 
 QUARTILES = (0.25, 0.5, 0.75)
-STAT_COLUMNS = ["column_name", "n", "mean", "std", "min", "p25", "p50", "p75", "max"]
+SCHEMA = ("column_name STRING, n BIGINT, mean DOUBLE, std DOUBLE, min DOUBLE, p25 DOUBLE, "
+          "p50 DOUBLE, p75 DOUBLE, max DOUBLE")
 
 
-def running_count(hist: DataFrame, value: str, weight: str, out: str,
-                  rows_per_bucket: int = 2_000_000) -> DataFrame:
-    """Add ``out``: the sum of ``weight`` over all rows with ``value`` <= this row's (values unique)."""
-    splits = range_splits(hist, value, buckets_for(hist, rows_per_bucket))
-    bucketed = with_range_bucket(hist, value, splits, "_rc_bucket")
-    sums = {r["_rc_bucket"]: r["w"] for r in bucketed.groupBy("_rc_bucket").agg(F.sum(weight).alias("w")).collect()}
-    offsets, running = [], 0
-    for b in range(len(splits) - 1):
-        offsets.append((b, running))
-        running += sums.get(b, 0) or 0
-    offset_df = hist.sparkSession.createDataFrame(offsets, "_rc_bucket INT, _rc_offset BIGINT")
-    window = (Window.partitionBy("_rc_bucket").orderBy(F.col(value).asc())
-              .rowsBetween(Window.unboundedPreceding, 0))
-    return (bucketed.join(F.broadcast(offset_df), "_rc_bucket")
-            .withColumn(out, F.sum(weight).over(window) + F.col("_rc_offset"))
-            .drop("_rc_bucket", "_rc_offset"))
-
-
-def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float] = QUARTILES) -> list:
-    """Exact, non-interpolated quantiles of the non-null values of ``col`` (one small action)."""
-    values = df.where(F.col(col).isNotNull()).select(F.col(col).cast("double").alias("v"))
-    hist = values.groupBy("v").agg(F.count(F.lit(1)).alias("w"))
-    cum = running_count(hist, "v", "w", "cum")
-    total = hist.agg(F.sum("w")).first()[0] or 0
-    if total == 0:
-        return [None for _ in probs]
-    row = cum.agg(*[F.min(F.when(F.col("cum") >= F.lit(p * total), F.col("v"))).alias(f"q{i}")
-                    for i, p in enumerate(probs)]).first()
-    return [row[f"q{i}"] for i in range(len(probs))]
+def exact_quantiles(df: DataFrame, cols: Sequence[str], totals: dict[str, int],
+                    probs: Sequence[float] = QUARTILES) -> dict[str, list[float]]:
+    """Exact, non-interpolated quantiles of each of the numeric ``cols``; ``totals`` has their numbers of values."""
+    values = F.explode(F.array(*(F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("value")) for c in cols)))
+    counts = (df.select(values.alias("cell")).select("cell.name", "cell.value").where("value is not null")
+              .groupBy("name", "value").agg(F.count(F.lit(1)).alias("n")))
+    running = values_before(counts, "value", ["name"])
+    total = F.create_map(*(F.lit(x) for c in cols for x in (c, totals[c])))[F.col("name")]
+    reached = F.col("before") + F.col("n")
+    found = running.groupBy("name").agg(*(F.min(F.when(reached >= p * total, F.col("value"))) for p in probs)).collect()
+    return {row[0]: list(row[1:]) for row in found}
 
 
 def describe_numeric(df: DataFrame, cols: Sequence[str], exact: bool = True,
                      accuracy: int = 10000) -> DataFrame:
     """One row per column: column_name, n, mean, std, min, p25, p50, p75, max (doubles)."""
-    spark = df.sparkSession
-    moments = []
+    measures = []
     for c in cols:
         x = F.col(c).cast("double")
-        moments += [F.count(x).alias(f"{c}__n"), F.avg(x).alias(f"{c}__mean"),
-                    F.stddev_samp(x).alias(f"{c}__std"), F.min(x).alias(f"{c}__min"),
-                    F.max(x).alias(f"{c}__max")]
-        if not exact:
-            probs = F.array(*[F.lit(p) for p in QUARTILES])
-            moments.append(F.percentile_approx(x, probs, accuracy).alias(f"{c}__q"))
-    stats = df.agg(*moments).first()
+        quartiles = F.lit(None) if exact else F.percentile_approx(x, F.array(*map(F.lit, QUARTILES)), accuracy)
+        measures.append(F.struct(F.count(x), F.avg(x), F.stddev_samp(x), F.min(x), F.max(x), quartiles).alias(c))
+    stats = df.agg(*measures).first().asDict()
+    found = exact_quantiles(df, cols, {c: stats[c][0] for c in cols}) if exact else {c: stats[c][5] for c in cols}
     rows = []
     for c in cols:
-        quartiles = exact_quantiles(df, c) if exact else list(stats[f"{c}__q"] or [None, None, None])
-        rows.append((c, stats[f"{c}__n"], stats[f"{c}__mean"], stats[f"{c}__std"], stats[f"{c}__min"],
-                     *[None if q is None else float(q) for q in quartiles], stats[f"{c}__max"]))
-    schema = ("column_name STRING, n BIGINT, mean DOUBLE, std DOUBLE, min DOUBLE, p25 DOUBLE, "
-              "p50 DOUBLE, p75 DOUBLE, max DOUBLE")
-    return spark.createDataFrame(rows, schema)
+        n, mean, deviation, low, high, _ = stats[c]
+        quartiles = [None if q is None else float(q) for q in found.get(c) or [None] * len(QUARTILES)]
+        rows.append((c, n, mean, deviation, low, *quartiles, high))
+    return df.sparkSession.createDataFrame(rows, SCHEMA)

@@ -21,23 +21,3 @@ def top_k(df: DataFrame, measure: str, key: str | Sequence[str], k: int = 10,
     key_order = [F.col(c).asc_nulls_first() if ascending_key_nulls_first else F.col(c).asc_nulls_last()
                  for c in keys]
     return df.orderBy(F.col(measure).desc_nulls_last(), *key_order).limit(k)
-
-
-def project_sql(df: DataFrame, *exprs: str) -> DataFrame:
-    """Project SQL expression strings (``selectExpr``)."""
-    return df.selectExpr(*exprs)
-
-
-def align_by_key(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """Attach ``other``'s columns to ``df`` by a unique ``key`` (left join): a separately
-    computed column lands next to its own row whatever the partitioning."""
-    return df.join(other, key, "left")
-
-
-def reuse(df: DataFrame) -> DataFrame:
-    """Keep ``df`` for several actions (memory, spilling to disk); the caller unpersists.
-
-    Recomputed from lineage if an executor holding blocks is lost.
-    """
-    from pyspark import StorageLevel
-    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -1,20 +1,21 @@
 """The film list: clean names, years and release dates, and one main id per film.
 
 Input: ``movies(item_id, title, release_date)``.  The cleaning rules are plain
-Python functions that a caller can replace; they run on Arrow batches.
+Python functions, and a caller can pass others; they run on Arrow batches.
 """
 
 from __future__ import annotations
 
 import datetime
 import re
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.udf import series_apply, series_transform
-from tessera.session import checkpointed, work_path
+from tessera.session import stored
 from tessera.sources import read_table
 
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
@@ -42,11 +43,16 @@ def release_day(text: str | None) -> datetime.date | None:
         return None
 
 
-def film_details(movies: DataFrame) -> DataFrame:
-    """``(item_id, name, release_year, released)`` of every film."""
-    named = series_transform(movies.select("item_id", "title", "release_date"), "title", film_names, "name", "string")
-    dated = series_apply(named, "title", film_year, "release_year", "int")
-    return series_apply(dated, "release_date", release_day, "released", "date").select(
+def film_details(movies: DataFrame, names: Callable[[pd.Series], pd.Series] = film_names,
+                 year: Callable[[str | None], int | None] = film_year,
+                 day: Callable[[str | None], datetime.date | None] = release_day) -> DataFrame:
+    """``(item_id, name, release_year, released)`` of every film.
+
+    ``names`` gets whole columns of titles, ``year`` a title and ``day`` a release date as written.
+    """
+    named = series_transform(movies.select("item_id", "title", "release_date"), "title", names, "name", "string")
+    dated = series_apply(named, "title", year, "release_year", "int")
+    return series_apply(dated, "release_date", day, "released", "date").select(
         "item_id", "name", "release_year", "released")
 
 
@@ -58,11 +64,13 @@ def with_main_id(films: DataFrame) -> DataFrame:
     return films.join(main, same).drop("_name", "_year")
 
 
-def movies_load_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the cleaned film table and return it; films listed twice share a ``main_id``."""
-    path = work_path(spark, "movies-clean")
-    with_main_id(checkpointed(film_details(read_table(spark, data_dir, "movies")))).write.parquet(path)
-    return spark.read.parquet(path)
+def movies_load_clean(spark: SparkSession, data_dir: str, **rules: Callable) -> DataFrame:
+    """Write the cleaned film table and return it; films listed twice share a ``main_id``.
+
+    ``rules`` are the caller's own column functions, named as in ``film_details``.
+    """
+    details = stored(film_details(read_table(spark, data_dir, "movies"), **rules), "film-details")
+    return stored(with_main_id(details), "movies-clean")
 
 
 # Check SQL (DuckDB dialect).

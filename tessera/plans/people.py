@@ -74,24 +74,27 @@ def load_clean_friends(spark: SparkSession, csv_path: str, out_path: str) -> Dat
     """Load the headerless people file, drop exact duplicate rows, flag implausible values.
 
     Bad fields become null (permissive parse).  The deduplicated table is
-    written to ``out_path/people``; rows read and rows kept are counted by
-    observed metrics of that same pass and written as a one-row load summary
-    (rows read, kept, dropped as duplicates) to ``out_path/_summary``.  The
-    written table is returned.
+    written to ``out_path/people``; rows read are observed in that same pass, and
+    a one-row load summary
+    (rows read, kept, dropped as duplicates) is written to ``out_path/_summary``.
+    The written table is returned.
     """
     from pyspark.sql import Observation
 
-    read_obs, kept_obs = Observation("rows_read"), Observation("rows_kept")
+    read_obs = Observation("rows_read")
     raw = read_csv_declared(spark, csv_path, FRIENDS_CSV_SCHEMA).observe(read_obs, F.count(F.lit(1)).alias("n"))
-    clean = with_validity(raw.dropDuplicates()).observe(kept_obs, F.count(F.lit(1)).alias("n"))
+    clean = with_validity(raw.dropDuplicates())
     clean.write.mode(save_mode(f"{out_path}/people")).parquet(f"{out_path}/people")
     mark_written(f"{out_path}/people")
-    rows_read, rows_kept = read_obs.get["n"], kept_obs.get["n"]
+    written = spark.read.schema(clean.schema).parquet(f"{out_path}/people")
+    rows_kept = written.count()
+    # Spark observes nothing in a file without lines.
+    rows_read = read_obs.get["n"] if rows_kept else 0
     summary = spark.createDataFrame([(rows_read, rows_kept, rows_read - rows_kept)],
                                     "rows_read BIGINT, rows_kept BIGINT, duplicates_dropped BIGINT")
     summary.coalesce(1).write.mode(save_mode(f"{out_path}/_summary")).parquet(f"{out_path}/_summary")
     mark_written(f"{out_path}/_summary")
-    return spark.read.parquet(f"{out_path}/people")
+    return written
 
 
 # Check SQL (DuckDB dialect).

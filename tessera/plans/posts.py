@@ -122,7 +122,7 @@ def approx_top_hashtags(spark: SparkSession, data_dir: str, k: int = 10, share:
     seen = Observation("occurrences")
     capacity = int(1 / error)
     summary = checkpointed(misra_gries(occ.observe(seen, F.count(F.lit(1)).alias("n")), "hashtag", capacity))
-    total = seen.get["n"]
+    total = 0 if summary.isEmpty() else seen.get["n"]
     floor = (share - error) * total
     best = summary.orderBy(F.col("est").desc(), F.col("item").asc()).limit(k)
     heavy = summary.where(F.col("est") >= F.lit(floor))

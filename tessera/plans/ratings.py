@@ -13,11 +13,13 @@ rows and are broadcast.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import utc_month_start_of_seconds
-from tessera.operators.commits import VersionedTable
+from tessera.operators.batches import append_batch, read_batches, read_written
 from tessera.operators.relational import top_k
 from tessera.plans.movies import FILM_DETAILS_SQL, film_details
 from tessera.session import mark_written, save_mode, work_path
@@ -183,7 +185,7 @@ def validate_raters(spark: SparkSession, data_dir: str, out_path: str) -> DataFr
         "status", F.when(F.col("valid"), "clean").otherwise("quarantine"))
     checked.write.mode(save_mode(out_path)).partitionBy("status").parquet(out_path)
     mark_written(out_path)
-    return (spark.read.parquet(out_path)
+    return (spark.read.schema(checked.schema).parquet(out_path)
             .select("user_id", "gender", "occupation", "zip", "zip_ok", "valid"))
 
 
@@ -200,6 +202,11 @@ def quarantine_reason(known_user: F.Column, known_item: F.Column) -> F.Column:
 
 
 def quarantine_ratings(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
+    """Check the rating lines (see ``write_checked_ratings``) and return the status and reason of each."""
+    return write_checked_ratings(spark, data_dir, out_path).select("line_no", "status", "reason")
+
+
+def write_checked_ratings(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
     """Write good rating lines to ``out_path/status=valid`` and bad ones, with a reason, to ``status=quarantined``."""
     ratings = table(spark, data_dir, "ratings")
     users = table(spark, data_dir, "raters").select("user_id", F.lit(True).alias("_u"))
@@ -210,7 +217,7 @@ def quarantine_ratings(spark: SparkSession, data_dir: str, out_path: str) -> Dat
                .select("line_no", "user_id", "item_id", "rating", "rated_at", "reason", "status"))
     checked.write.mode(save_mode(out_path)).partitionBy("status").parquet(out_path)
     mark_written(out_path)
-    return spark.read.parquet(out_path).select("line_no", "status", "reason")
+    return spark.read.schema(checked.schema).parquet(out_path)
 
 
 def ratings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,45 +228,33 @@ def ratings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 PAIR_SCHEMA = "user_id BIGINT, item_id BIGINT, rating INT, rated_at BIGINT, line_no BIGINT, n_lines BIGINT"
 
 
-def latest_per_pair(lines: DataFrame) -> DataFrame:
-    """One row per (user, item): the line with the greatest (rated_at, line_no), and the line count."""
+def latest_per_pair(lines: DataFrame, count: F.Column | None = None) -> DataFrame:
+    """One row per (user, item): the line with the greatest (rated_at, line_no), and the line count (or ``count``)."""
     return (lines.groupBy("user_id", "item_id")
             .agg(F.max_by(F.struct("rating", "rated_at", "line_no"), F.struct("rated_at", "line_no")).alias("_l"),
-                 F.count(F.lit(1)).alias("n_lines"))
+                 (F.count(F.lit(1)) if count is None else count).alias("n_lines"))
             .select("user_id", "item_id", "_l.rating", "_l.rated_at", "_l.line_no", "n_lines"))
 
 
-def merge_current_ratings(spark: SparkSession, target_path: str, batch_id: str, lines: DataFrame) -> bool:
-    """Upsert a batch of rating lines into the current-ratings table; a committed batch id is skipped."""
-
-    def combine(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        if current is None:
-            return batch
-        both = current.unionByName(batch)
-        return (both.groupBy("user_id", "item_id")
-                .agg(F.max_by(F.struct("rating", "rated_at", "line_no"), F.struct("rated_at", "line_no")).alias("_l"),
-                     F.sum("n_lines").alias("n_lines"))
-                .select("user_id", "item_id", "_l.rating", "_l.rated_at", "_l.line_no", "n_lines"))
-
-    return VersionedTable(spark, target_path).merge_batch(batch_id, latest_per_pair(lines), combine)
+def merge_current_ratings(spark: SparkSession, target_path: str, batch_id: str, lines: DataFrame) -> None:
+    """Upsert a batch of rating lines into the current-ratings table; merging it again changes nothing."""
+    append_batch(latest_per_pair(lines), target_path, batch_id)
 
 
 def read_current_ratings(spark: SparkSession, target_path: str) -> DataFrame:
-    current = VersionedTable(spark, target_path).read()
-    return current if current is not None else spark.createDataFrame([], PAIR_SCHEMA)
+    """One row per (user, item): the latest line of all batches and the number of lines."""
+    batches = read_batches(spark, target_path, PAIR_SCHEMA, ["user_id", "item_id"])
+    return latest_per_pair(batches, F.sum("n_lines"))
 
 
 def latest_rating_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current rating per (user, movie), merged into a table keyed by the pair.
 
-    The whole ratings table is merged as one batch keyed by its path; running
-    the merge again (a rerun or a restart after a stop) finds the batch
-    committed and leaves the table unchanged.
+    The whole ratings table is merged as one batch named by its path, so a rerun
+    or a restart after a stop leaves the current ratings unchanged.
     """
     target = work_path(spark, "current-ratings")
-    lines = table(spark, data_dir, "ratings")
-    batch_id = f"ratings:{data_dir.rstrip('/')}"
-    merge_current_ratings(spark, target, batch_id, lines)
+    merge_current_ratings(spark, target, f"ratings:{data_dir.rstrip('/')}", table(spark, data_dir, "ratings"))
     return read_current_ratings(spark, target)
 
 
@@ -274,25 +269,34 @@ def rater_retention(spark: SparkSession, data_dir: str) -> DataFrame:
                              .over(Window.partitionBy("cohort")))
 
 
-MART_COLUMNS = ["user_id", "item_id", "rating", "rated_at", "month", "age", "gender", "occupation", "name", "release_year"]
+MART_SCHEMA = ("user_id BIGINT, item_id BIGINT, rating INT, rated_at BIGINT, month DATE, age INT, gender STRING, "
+               "occupation STRING, name STRING, release_year INT")
+MART_COLUMNS = [field.split()[0] for field in MART_SCHEMA.split(", ")]
 
 
 def build_ratings_mart(spark: SparkSession, data_dir: str, target_path: str, checked_path: str) -> DataFrame:
     """Write current valid ratings with rater and film details to ``target_path``, one folder per month.
 
-    Checked lines go to ``checked_path``, the bad ones with their reason.  Another
-    run writes a new snapshot, which takes the place of the earlier one.
+    Checked lines go to ``checked_path``, the bad ones with their reason.  Every
+    run adds a build of its own, and ``read_ratings_mart`` takes the last one.
     """
-    quarantine_ratings(spark, data_dir, checked_path)
-    latest = latest_per_pair(spark.read.parquet(checked_path).where("status = 'valid'"))
+    checked = write_checked_ratings(spark, data_dir, checked_path)
+    latest = latest_per_pair(checked.where("status = 'valid'"))
     raters = checked_raters(spark, data_dir).select("user_id", "age", "gender", "occupation")
     films = film_details(table(spark, data_dir, "movies")).select("item_id", "name", "release_year")
     mart = (latest.join(raters, "user_id").join(films, "item_id")
             .withColumn("month", utc_month_start_of_seconds("rated_at")).select(MART_COLUMNS))
-    target = VersionedTable(spark, target_path)
     # Rows of a month are brought together; large months stay spread over several tasks.
-    target.commit(mart.hint("rebalance", "month"), [data_dir], partition_by=["month"])
-    return target.read().select(MART_COLUMNS)
+    (mart.hint("rebalance", "month").withColumn("build", F.lit(time.time_ns()))
+     .write.mode("append").partitionBy("build", "month").parquet(target_path))
+    return read_ratings_mart(spark, target_path)
+
+
+def read_ratings_mart(spark: SparkSession, target_path: str) -> DataFrame:
+    """The last build of the analysis table."""
+    builds = read_written(spark, target_path, f"{MART_SCHEMA}, build BIGINT")
+    last = builds.agg(F.max("build")).first()[0]
+    return builds.where(F.col("build") == F.lit(last)).drop("build")
 
 
 def ratings_mart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import money, money_sum, round_to
-from tessera.operators.commits import VersionedTable
-from tessera.operators.ordinals import global_position
-from tessera.session import checkpointed
+from tessera.operators.batches import append_batch, read_batches
+from tessera.operators.ordinals import values_before
+from tessera.session import stored
 from tessera.sources import read_csv_declared, read_table
 
 # Declared schema of the headerless purchases CSV.
@@ -71,15 +71,14 @@ def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_spend_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank customers by total spend (ties share a rank) and place each in a decile.
 
-    The rank is computed over range buckets of the total (see
-    ``global_position``), not in a single-partition window.  The totals are
-    stored first, so the purchases are read once.
+    The rank is one more than the number of customers with a larger total, taken
+    from running counts of the distinct totals.
     """
-    totals = checkpointed(customer_totals(purchases(spark, data_dir)).where(F.col("total_spent").isNotNull()))
-    ranked = global_position(totals, "total_spent", "spend_rank", descending=True, ties="rank", total="m")
-    return (ranked
-            .withColumn("decile", (F.expr("((spend_rank - 1) * 10) div m") + 1).cast("int"))
-            .select("cust_id", "total_spent", "spend_rank", "decile"))
+    totals = stored(customer_totals(purchases(spark, data_dir)).where(F.col("total_spent").isNotNull()), "customer-totals")
+    larger = values_before(totals.groupBy("total_spent").agg(F.count(F.lit(1)).alias("n")), "total_spent", descending=True)
+    decile = F.expr(f"((spend_rank - 1) * 10) div {max(totals.count(), 1)}") + 1
+    return (totals.join(larger.select("total_spent", (F.col("before") + 1).alias("spend_rank")), "total_spent")
+            .select("cust_id", "total_spent", "spend_rank").withColumn("decile", decile.cast("int")))
 
 
 def purchases_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,39 +103,28 @@ def purchases_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return first.unionByName(repeats)
 
 
-def merge_spend_batch(spark: SparkSession, target_path: str, batch_id: str, batch: DataFrame) -> bool:
+SPEND_SCHEMA = "cust_id BIGINT, total DECIMAL(28,2), n_amounts BIGINT, n_lines BIGINT"
+
+
+def merge_spend_batch(spark: SparkSession, target_path: str, batch_id: str, batch: DataFrame) -> None:
     """Merge one batch of purchases into the per-customer totals table.
 
-    The table holds exact decimal totals, the count of non-null amounts (so a
-    customer whose amounts are all null keeps a null total) and the line
-    count.  A batch id already committed is skipped, so rerunning after a stop
-    changes nothing.
+    The table holds each batch's exact decimal totals, its count of non-null
+    amounts (so a customer whose amounts are all null keeps a null total) and its
+    line count.  Merging a batch again changes nothing.
     """
     sums = batch.groupBy("cust_id").agg(
         F.sum(money("amount")).cast("decimal(28,2)").alias("total"),
         F.count("amount").alias("n_amounts"),
         F.count(F.lit(1)).alias("n_lines"))
-
-    def combine(current: DataFrame | None, new: DataFrame) -> DataFrame:
-        if current is None:
-            return new
-        return (current.unionByName(new).groupBy("cust_id")
-                .agg(F.sum("total").cast("decimal(28,2)").alias("total"),
-                     F.sum("n_amounts").alias("n_amounts"),
-                     F.sum("n_lines").alias("n_lines")))
-
-    return VersionedTable(spark, target_path).merge_batch(batch_id, sums, combine)
+    append_batch(sums, target_path, batch_id)
 
 
 def read_spend_totals(spark: SparkSession, target_path: str) -> DataFrame:
     """Current per-customer totals of a merged spend table."""
-    table = VersionedTable(spark, target_path).read()
-    if table is None:
-        return spark.createDataFrame([], "cust_id BIGINT, total_spent DOUBLE, n_lines BIGINT")
-    return table.select(
-        "cust_id",
-        F.when(F.col("n_amounts") > 0, F.col("total").cast("double")).alias("total_spent"),
-        F.col("n_lines").cast("bigint").alias("n_lines"))
+    batches = read_batches(spark, target_path, SPEND_SCHEMA, ["cust_id"])
+    return batches.groupBy("cust_id").agg(
+        F.when(F.sum("n_amounts") > 0, F.sum("total").cast("double")).alias("total_spent"), F.sum("n_lines").alias("n_lines"))
 
 
 def approx_customer_spend_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:

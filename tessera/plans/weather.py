@@ -12,12 +12,12 @@ group instead of once per row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import format_fixed, round_to, tenths_c_to_f
 from tessera.session import mark_written, save_mode, work_path
-from tessera.sources import read_csv_declared, read_table
+from tessera.sources import parse_delimited, read_csv_declared, read_table
 
 # Declared schema of the weather CSV: the first four of its fields.
 WEATHER_CSV_SCHEMA = "station_id STRING, obs_date INT, measure_type STRING, data_value FLOAT"
@@ -145,7 +145,7 @@ def validate_observations(spark: SparkSession, data_dir: str, out_path: str) ->
     classified = classified.withColumn("status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
     classified.write.mode(save_mode(out_path)).partitionBy("status").parquet(out_path)
     mark_written(out_path)
-    written = spark.read.parquet(out_path)
+    written = spark.read.schema(classified.schema).parquet(out_path)
     return written.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -154,6 +154,45 @@ def observations_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_observations(spark, data_dir, work_path(spark, "observations-checked"))
 
 
+FEED_FIELDS = [("station_id", "string"), ("date_text", "string"), ("measure_type", "string"), ("value_text", "string")]
+
+
+def parse_feed(lines: DataFrame) -> DataFrame:
+    """The reports of raw comma-separated feed lines, and whether each line is ``good``."""
+    trimmed = lines.withColumn("text", F.regexp_replace("value", r"\r\z", ""))
+    fields = parse_delimited(trimmed, ",", FEED_FIELDS, column="text", keep=["line_no", "value"])
+    day = F.when(F.col("date_text").rlike(r"\A[0-9]{8}\z"), F.try_to_timestamp("date_text", F.lit("yyyyMMdd")))
+    good = day.isNotNull() & F.col("value_text").rlike(r"\A(-?[0-9]+)?\z")
+    return fields.select(
+        "line_no", "value", F.coalesce(good, F.lit(False)).alias("good"), "station_id",
+        F.col("date_text").try_cast("int").alias("obs_date"), F.upper(F.trim("measure_type")).alias("measure_type"),
+        F.col("value_text").try_cast("bigint").alias("data_value"))
+
+
+def reading_versions(reports: DataFrame) -> DataFrame:
+    """One row per version of a reading: reports that repeat the value before them open none."""
+    reading = ["station_id", "obs_date", "measure_type"]
+    arrival = Window.partitionBy(*reading).orderBy("line_no")
+    opens = F.lag("line_no").over(arrival).isNull() | ~F.lag("data_value").over(arrival).eqNullSafe(F.col("data_value"))
+    versions = reports.withColumn("opens", opens).where("opens")
+    return versions.select(*reading, F.row_number().over(arrival).alias("version"), "data_value",
+                           F.col("line_no").alias("from_line"), F.lead("line_no").over(arrival).alias("to_line"))
+
+
+def load_feed_history(lines: DataFrame, out_path: str) -> DataFrame:
+    """Write every version of each reading to ``out_path/history`` and bad lines as they came to ``out_path/quarantine``."""
+    spark = lines.sparkSession
+    parsed = parse_feed(lines)
+    parsed.where(~F.col("good")).select("line_no", "value").write.parquet(f"{out_path}/quarantine")
+    reading_versions(parsed.where("good")).write.parquet(f"{out_path}/history")
+    return spark.read.parquet(f"{out_path}/history")
+
+
+def weather_feed_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw weather feed with all corrections: a reading stood at ``data_value`` from one line to another."""
+    return load_feed_history(read_table(spark, data_dir, "weather_lines"), work_path(spark, "weather-feed"))
+
+
 # Check SQL (DuckDB dialect).  Round half-up goes through a decimal.
 def _extreme_sql(fn: str, predicate: str) -> str:
     return f"""
@@ -213,3 +252,16 @@ GROUP BY station_id
 """
 
 MONTHLY_ROWS_SQL = "SELECT CAST(obs_date // 100 AS INTEGER) AS month, COUNT(*) AS n FROM observations GROUP BY 1"
+
+WEATHER_FEED_HISTORY_SQL = r"""
+WITH f AS (SELECT line_no, string_split(regexp_replace(value, '\r$', ''), ',') AS x FROM weather_lines),
+r AS (SELECT line_no, x[1] AS station_id, CAST(x[2] AS INTEGER) AS obs_date, upper(trim(x[3])) AS measure_type,
+             CAST(nullif(x[4], '') AS BIGINT) AS data_value
+      FROM f WHERE len(x) >= 4 AND regexp_full_match(x[2], '[0-9]{8}') AND try_strptime(x[2], '%Y%m%d') IS NOT NULL
+        AND regexp_full_match(x[4], '(-?[0-9]+)?')),
+o AS (SELECT *, lag(line_no) OVER w IS NULL OR lag(data_value) OVER w IS DISTINCT FROM data_value AS opens FROM r
+      WINDOW w AS (PARTITION BY station_id, obs_date, measure_type ORDER BY line_no))
+SELECT station_id, obs_date, measure_type, CAST(row_number() OVER w AS INTEGER) AS version, data_value,
+       line_no AS from_line, lead(line_no) OVER w AS to_line
+FROM o WHERE opens WINDOW w AS (PARTITION BY station_id, obs_date, measure_type ORDER BY line_no)
+"""

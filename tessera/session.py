@@ -95,6 +95,17 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{base}/tessera-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder as compressed Parquet and return a DataFrame reading it back.
+
+    Like ``checkpointed`` this cuts the lineage, and it suits large tables: rows
+    are computed once, take little space and are read by column.  The folder stays.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder and return a DataFrame reading it back.
 

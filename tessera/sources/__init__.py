@@ -8,7 +8,6 @@ from tessera.sources.files import (
     read_csv_inferred,
     read_text_lines,
     sql_over_views,
-    write_sorted_tsv,
 )
 
 __all__ = [
@@ -21,5 +20,4 @@ __all__ = [
     "read_csv_inferred",
     "read_text_lines",
     "sql_over_views",
-    "write_sorted_tsv",
 ]

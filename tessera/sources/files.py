@@ -1,8 +1,8 @@
-"""Text, CSV and in-memory sources, SQL over named views, and the TSV sink."""
+"""Text and CSV sources, and SQL over named views."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +14,8 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_delimited(lines: DataFrame, sep: str, fields: Sequence[tuple[str, str]],
-                    column: str = "value") -> DataFrame:
-    """Split each line on the literal ``sep`` and cast fields by position.
+                    column: str = "value", keep: Sequence[str] = ()) -> DataFrame:
+    """The columns ``keep`` and the fields of each line, split on the literal ``sep`` and cast by position.
 
     ``fields`` lists (name, type) for the leading positions; extra fields are
     ignored, a missing field or one that does not parse becomes null.  No
@@ -24,7 +24,7 @@ def parse_delimited(lines: DataFrame, sep: str, fields: Sequence[tuple[str, str]
     import re
 
     parts = F.split(F.col(column), re.escape(sep))
-    return lines.select(*[F.get(parts, i).try_cast(t).alias(name) for i, (name, t) in enumerate(fields)])
+    return lines.select(*keep, *[F.get(parts, i).try_cast(t).alias(name) for i, (name, t) in enumerate(fields)])
 
 
 def parse_whitespace(lines: DataFrame, fields: Sequence[tuple[str, str]], column: str = "value",
@@ -65,20 +65,3 @@ def sql_over_views(spark: SparkSession, text: str, **tables: DataFrame) -> DataF
     for name, frame in tables.items():
         frame.createOrReplaceTempView(name)
     return spark.sql(text)
-
-
-def write_sorted_tsv(df: DataFrame, path: str, order: Sequence[str]) -> None:
-    """Write ``df`` as tab-separated text, globally sorted by ``order``.
-
-    The sort is a range shuffle, so part files hold consecutive key ranges and
-    reading the parts in name order gives the sorted set.  No header is
-    written, matching the line-per-record layout of the rating files.
-    """
-    from tessera.session import mark_written, save_mode
-
-    (df.orderBy(*order)
-       .write.mode(save_mode(path))
-       .option("sep", "\t")
-       .option("header", "false")
-       .csv(path))
-    mark_written(path)

@@ -22,10 +22,10 @@ class TooManyRows(ValueError):
 
 def to_local(df: DataFrame, max_rows: int) -> pd.DataFrame:
     """Bring ``df`` to the driver as pandas (Arrow transfer) if it has at most ``max_rows`` rows."""
-    probe = df.limit(max_rows + 1)
-    if probe.count() > max_rows:
+    local = df.limit(max_rows + 1).toPandas()
+    if len(local) > max_rows:
         raise TooManyRows(f"result has more than {max_rows} rows; aggregate or filter it first")
-    return df.toPandas()
+    return local
 
 
 def pandas_exchange(spark: SparkSession, pdf: pd.DataFrame, fn: Callable[[DataFrame], DataFrame],

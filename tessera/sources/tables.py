@@ -21,6 +21,7 @@ SCHEMAS = {
     "staff": "emp_id BIGINT, name STRING, age INT, salary BIGINT",
     "observations": ("station_id STRING, obs_date INT, measure_type STRING, data_value FLOAT, "
                      "m_flag STRING, q_flag STRING, s_flag STRING, obs_time STRING"),
+    "weather_lines": "line_no BIGINT, value STRING",
     "purchases": "cust_id BIGINT, product_id BIGINT, amount DOUBLE",
     "book_lines": "line_no BIGINT, value STRING",
     "posts": "post_id BIGINT, posted_at TIMESTAMP, text STRING",

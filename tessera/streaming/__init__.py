@@ -4,7 +4,8 @@ from tessera.streaming.jobs import (
     customer_spend_stream,
     hashtag_daily_stream,
     incremental_observations_load,
-    log_ingest_stats,
+    ingest_counts,
+    ingest_log,
     log_ingest_stream,
     ratings_histogram_stream,
     request_counts_stream,
@@ -15,7 +16,8 @@ from tessera.streaming.jobs import (
 )
 
 __all__ = [
-    "customer_spend_stream", "hashtag_daily_stream", "incremental_observations_load", "log_ingest_stats", "log_ingest_stream",
+    "customer_spend_stream", "hashtag_daily_stream", "incremental_observations_load", "ingest_counts", "ingest_log",
+    "log_ingest_stream",
     "ratings_histogram_stream", "request_counts_stream", "station_extremes_stream", "status_windows_stream",
     "top_clients_now", "word_count_stream",
 ]

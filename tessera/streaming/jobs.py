@@ -1,32 +1,33 @@
 """Running reports over tables that arrive as files.
 
-Every job reads a folder (or glob) of Parquet files with the Structured
-Streaming file source, at most ``FILES_PER_BATCH`` files per micro-batch, keeps its running state in
-the checkpoint folder it is given, and runs until the files present have been
+Every job reads a folder (or glob) with the Structured Streaming file source, at
+most ``FILES_PER_BATCH`` files per micro-batch, keeps its running state in the
+checkpoint folder it is given, and runs until the files present have been
 processed (``availableNow``).  Starting it again with the same checkpoint picks
 up only files that arrived since, so a stop at any point neither loses nor
 double counts rows.  No job drops late rows: windows and days stay open
 (there is no watermark) because every row must count in its own window.
 
-Sinks: aggregations emit changed keys (update mode) into an ``UpsertSink``;
-append-only jobs commit one fresh folder per epoch (``AppendSink``) or use the
-file sink, whose own commit log makes the written table exactly-once.
+Aggregations emit changed keys (update mode), which ``tessera.streaming.sinks``
+appends.  Append-only jobs use the file sink, whose own log makes the written
+table exactly-once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tessera.functions import hashtags, money, round_to, tenths_c_to_f, tokens_unicode, utc_date
+from tessera.operators.batches import read_written
 from tessera.operators.relational import top_k
 from tessera.plans import text, weblog
 from tessera.plans.weblog import REQUEST_COLUMNS
 from tessera.sources.tables import SCHEMAS
-from tessera.streaming.sinks import AppendSink, UpsertSink
+from tessera.streaming.sinks import append_epoch, latest_rows, refuse_taken_target
 
 
 # Upper bound on the files one micro-batch takes, so a backlog is worked off in
@@ -41,47 +42,41 @@ def read_stream(spark: SparkSession, source: str, table: str, files_per_batch: i
             .parquet(source))
 
 
-def run_available(stream: DataFrame, checkpoint: str, write_batch: Callable[[DataFrame, int], None],
-                  mode: str = "update") -> StreamingQuery:
+def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Process every file available now in micro-batches, then stop; failures are raised."""
-    query = (stream.writeStream.outputMode(mode)
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(write_batch)
-             .trigger(availableNow=True)
-             .start())
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
     return query
 
 
-def _upsert(stream: DataFrame, checkpoint: str, sink_path: str, keys: list[str]) -> UpsertSink:
-    sink = UpsertSink(stream.sparkSession, sink_path, keys, checkpoint)
-    run_available(stream, checkpoint, sink.write_batch)
-    return sink
+def _running(stream: DataFrame, checkpoint: str, path: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """Bring the aggregate kept at ``path`` up to date and return its current rows."""
+    refuse_taken_target(stream.sparkSession, checkpoint, path)
+    run_available(stream.writeStream.outputMode("update").foreachBatch(lambda batch, epoch: append_epoch(batch, epoch, path)),
+                  checkpoint)
+    return latest_rows(stream.sparkSession, path, schema, keys)
 
 
 def customer_spend_stream(spark: SparkSession, source: str, checkpoint: str, sink_path: str) -> DataFrame:
     """Running exact spend per customer; returns (cust_id, total_spent) after the available files."""
     running = read_stream(spark, source, "purchases").groupBy("cust_id").agg(
         F.sum(money("amount")).alias("total"), F.count("amount").alias("n_amounts"))
-    sink = _upsert(running, checkpoint, sink_path, ["cust_id"])
-    state = sink.read("cust_id BIGINT, total DECIMAL(28,2), n_amounts BIGINT")
+    state = _running(running, checkpoint, sink_path, ["cust_id"], "cust_id BIGINT, total DECIMAL(28,2), n_amounts BIGINT")
     return state.select("cust_id", F.when(F.col("n_amounts") > 0, F.col("total").cast("double")).alias("total_spent"))
 
 
 def ratings_histogram_stream(spark: SparkSession, source: str, checkpoint: str, sink_path: str) -> DataFrame:
     """Running count per stored rating value (null a group of its own)."""
     running = read_stream(spark, source, "ratings").groupBy("rating").agg(F.count(F.lit(1)).alias("n"))
-    sink = _upsert(running, checkpoint, sink_path, ["rating"])
-    return sink.read("rating INT, n BIGINT").orderBy(F.col("rating").asc_nulls_first())
+    state = _running(running, checkpoint, sink_path, ["rating"], "rating INT, n BIGINT")
+    return state.orderBy(F.col("rating").asc_nulls_first())
 
 
 def word_count_stream(spark: SparkSession, source: str, checkpoint: str, sink_path: str) -> DataFrame:
     """Running normalized word counts; (word, label, n) with empty labels dropped."""
     words = read_stream(spark, source, "book_lines").select(F.explode(tokens_unicode("value")).alias("word"))
-    sink = _upsert(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), checkpoint, sink_path, ["word"])
-    return text.labelled(sink.read("word STRING, n BIGINT"))
+    running = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return text.labelled(_running(running, checkpoint, sink_path, ["word"], "word STRING, n BIGINT"))
 
 
 def hashtag_daily_stream(spark: SparkSession, source: str, checkpoint: str, sink_path: str) -> DataFrame:
@@ -89,8 +84,7 @@ def hashtag_daily_stream(spark: SparkSession, source: str, checkpoint: str, sink
     occ = read_stream(spark, source, "posts").select(
         utc_date("posted_at").alias("day"), F.explode(hashtags("text")).alias("hashtag"))
     running = occ.groupBy("day", F.lower("hashtag").alias("tag")).agg(F.count(F.lit(1)).alias("uses"))
-    sink = _upsert(running, checkpoint, sink_path, ["day", "tag"])
-    return sink.read("day DATE, tag STRING, uses BIGINT")
+    return _running(running, checkpoint, sink_path, ["day", "tag"], "day DATE, tag STRING, uses BIGINT")
 
 
 def station_extremes_stream(spark: SparkSession, source: str, checkpoint: str, sink_path: str) -> DataFrame:
@@ -100,24 +94,24 @@ def station_extremes_stream(spark: SparkSession, source: str, checkpoint: str, s
     running = readings.groupBy("station_id").agg(
         F.min(F.when(m.contains("TMIN"), F.col("data_value"))).alias("tmin"),
         F.max(F.when(m.contains("TMAX"), F.col("data_value"))).alias("tmax"))
-    sink = _upsert(running, checkpoint, sink_path, ["station_id"])
-    state = sink.read("station_id STRING, tmin FLOAT, tmax FLOAT")
+    state = _running(running, checkpoint, sink_path, ["station_id"], "station_id STRING, tmin FLOAT, tmax FLOAT")
     return state.select("station_id", round_to(tenths_c_to_f("tmin"), 2).alias("min_tmin_f"),
                         round_to(tenths_c_to_f("tmax"), 2).alias("max_tmax_f"))
 
 
+REQUEST_COUNTS_SCHEMA = "ip_address STRING, request_count BIGINT"
+
+
 def request_counts_stream(spark: SparkSession, source: str, checkpoint: str, sink_path: str) -> DataFrame:
     """Running request count per client over parsed log lines (all clients)."""
     reqs = weblog.parse_requests(read_stream(spark, source, "access_log"))
     running = reqs.groupBy("ip_address").agg(F.count(F.lit(1)).alias("request_count"))
-    sink = _upsert(running, checkpoint, sink_path, ["ip_address"])
-    return sink.read("ip_address STRING, request_count BIGINT")
+    return _running(running, checkpoint, sink_path, ["ip_address"], REQUEST_COUNTS_SCHEMA)
 
 
 def top_clients_now(spark: SparkSession, sink_path: str, k: int = 10) -> DataFrame:
     """The current top ``k`` clients from a running request-count sink."""
-    current = UpsertSink(spark, sink_path, ["ip_address"]).read("ip_address STRING, request_count BIGINT")
-    return top_k(current, "request_count", "ip_address", k)
+    return top_k(latest_rows(spark, sink_path, REQUEST_COUNTS_SCHEMA, ["ip_address"]), "request_count", "ip_address", k)
 
 
 def status_windows_stream(spark: SparkSession, source: str, checkpoint: str, sink_path: str) -> DataFrame:
@@ -125,44 +119,46 @@ def status_windows_stream(spark: SparkSession, source: str, checkpoint: str, sin
     timed = weblog.with_utc_time(weblog.parse_requests(read_stream(spark, source, "access_log")))
     running = (timed.groupBy(F.window("ts", "1 hour").alias("w"), "status").agg(F.count(F.lit(1)).alias("n"))
                .select(F.col("w.start").alias("window_start"), "status", "n"))
-    sink = _upsert(running, checkpoint, sink_path, ["window_start", "status"])
-    return sink.read("window_start TIMESTAMP, status INT, n BIGINT")
+    return _running(running, checkpoint, sink_path, ["window_start", "status"], "window_start TIMESTAMP, status INT, n BIGINT")
 
 
 REQUESTS_SCHEMA = ("line_no BIGINT, ip_address STRING, timestamp STRING, request STRING, status INT, "
                    "bytes BIGINT, referrer STRING, method STRING, endpoint STRING")
 
 
-def log_ingest_stream(spark: SparkSession, source: str, checkpoint: str, target: str) -> DataFrame:
-    """Parse arriving log lines into a requests table, counting lines and unmatched lines per batch.
+def read_log_stream(spark: SparkSession, source: str) -> DataFrame:
+    """Text files of log lines as a stream of ``(line_no, value)``; each line starts with its number and a tab."""
+    lines = (spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH).option("lineSep", "\n").text(source))
+    return lines.select(F.substring_index("value", "\t", 1).try_cast("bigint").alias("line_no"),
+                        F.expr("substr(value, instr(value, '\t') + 1)").alias("value"))
 
-    Each epoch's parsed rows are committed to ``target`` under the epoch id,
-    with the epoch's line, parsed and unmatched counts kept in its commit
-    record (see ``log_ingest_stats``).  A replayed epoch writes nothing.
-    """
-    sink = AppendSink(spark, target, checkpoint)
 
-    def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        from pyspark.sql import Observation
+def ingest_log(spark: SparkSession, source: str, checkpoint: str, target: str) -> StreamingQuery:
+    """Parse arriving log lines and append them to the requests table at ``target``.
+
+    The returned query knows how many lines each batch had (see ``ingest_counts``).
+    """
+    refuse_taken_target(spark, checkpoint, target)
+    counted = F.count(F.lit(1)).alias("n")
+    parsed = weblog.parse_requests(read_log_stream(spark, source).observe("lines", counted)).observe("parsed", counted)
+    return run_available(parsed.writeStream.format("parquet").outputMode("append").option("path", target), checkpoint)
 
-        seen, kept = Observation(f"lines-{epoch_id}"), Observation(f"parsed-{epoch_id}")
-        counted = batch.observe(seen, F.count(F.lit(1)).alias("n"))
-        parsed = weblog.parse_requests(counted).observe(kept, F.count(F.lit(1)).alias("n"))
 
-        def counts() -> dict:
-            lines, rows = seen.get["n"], kept.get["n"]
-            return {"lines": lines, "parsed": rows, "unmatched": lines - rows}
+def ingest_counts(query: StreamingQuery) -> list[dict]:
+    """Lines, parsed lines and unmatched lines of the latest batches of ``ingest_log`` (Spark keeps 100 by default)."""
+    seen = [(p.batchId, p.observedMetrics) for p in query.recentProgress if "lines" in p.observedMetrics]
+    return [{"batch": batch, "lines": rows["lines"].n, "parsed": rows["parsed"].n,
+             "unmatched": rows["lines"].n - rows["parsed"].n} for batch, rows in seen]
 
-        sink.write_batch(parsed, epoch_id, counts)
 
-    run_available(read_stream(spark, source, "access_log"), checkpoint, write_batch, mode="append")
-    return sink.read(REQUESTS_SCHEMA).select(*REQUEST_COLUMNS)
+def log_ingest_stream(spark: SparkSession, source: str, checkpoint: str, target: str) -> DataFrame:
+    """Bring the requests table at ``target`` up to date and return it."""
+    ingest_log(spark, source, checkpoint, target)
+    return read_written(spark, target, REQUESTS_SCHEMA).select(*REQUEST_COLUMNS)
 
 
-def log_ingest_stats(spark: SparkSession, target: str) -> DataFrame:
-    """Lines, parsed lines and unmatched lines of every committed ingest batch."""
-    rows = [(r["seq"], r["lines"], r["parsed"], r["unmatched"]) for r in AppendSink(spark, target).records()]
-    return spark.createDataFrame(rows, "epoch BIGINT, lines BIGINT, parsed BIGINT, unmatched BIGINT")
+# Up to so many tasks write the rows of one month.
+WRITERS_PER_MONTH = 8
 
 
 def incremental_observations_load(spark: SparkSession, source: str, checkpoint: str, target: str) -> DataFrame:
@@ -173,12 +169,9 @@ def incremental_observations_load(spark: SparkSession, source: str, checkpoint:
     ``target``; a restart resumes after the last committed batch.  Returns
     rows per month of the target.
     """
-    stream = read_stream(spark, source, "observations").withColumn(
-        "month", F.floor(F.col("obs_date") / 100).cast("int"))
-    query = (stream.writeStream.format("parquet").outputMode("append")
-             .option("path", target).option("checkpointLocation", checkpoint)
-             .partitionBy("month").trigger(availableNow=True).start())
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-    return spark.read.parquet(target).groupBy("month").agg(F.count(F.lit(1)).alias("n"))
+    refuse_taken_target(spark, checkpoint, target)
+    month = F.floor(F.col("obs_date") / 100).cast("int")
+    stream = (read_stream(spark, source, "observations").withColumn("month", month)
+              .repartition("month", F.pmod(F.xxhash64("station_id"), F.lit(WRITERS_PER_MONTH))))
+    run_available(stream.writeStream.format("parquet").outputMode("append").option("path", target).partitionBy("month"), checkpoint)
+    return read_written(spark, target, f"{SCHEMAS['observations']}, month INT").groupBy("month").agg(F.count(F.lit(1)).alias("n"))

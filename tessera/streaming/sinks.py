@@ -1,64 +1,35 @@
-"""Exactly-once sinks for Structured Streaming micro-batches.
+"""Where running aggregates are kept: every epoch appends the keys it changed.
 
-Each epoch is written to a fresh folder and committed under its number.  Spark
-replays an epoch with the same rows after a failure.  A replayed epoch that is
-already committed is still read to its end, since Spark commits its own state
-only for batches that were consumed, but nothing is written.  A sink belongs to
-the streaming query that first wrote it, named by the query's id; a query with
-another checkpoint is refused, because its epochs would be taken for replays.
-
-* ``UpsertSink``: for stateful aggregations in update mode.  An epoch adds only
-  the keys it changed; reading takes the latest epoch of each key (a null key is
-  a group of its own).
-* ``AppendSink``: for append-only output.
+Spark repeats an epoch with the same rows if it stopped before its checkpoint
+was complete.  The repeated rows change nothing, since readers take the latest
+epoch of each key (a null key is a group of its own).
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.commits import AppendTable, read_text
+from tessera.operators.batches import exists, read_written
 
 EPOCH = "_epoch"
 
 
-class AppendSink:
-    def __init__(self, spark: SparkSession, path: str, checkpoint: str | None = None):
-        self.spark = spark
-        self.checkpoint = checkpoint
-        self.table = AppendTable(spark, path)
-
-    def write_batch(self, batch: DataFrame, epoch_id: int, facts: Callable[[], dict] | None = None) -> bool:
-        """Commit one epoch; False if it was committed before."""
-        query_id = json.loads(read_text(self.spark, f"{self.checkpoint}/metadata"))["id"]
-        self.table.log.claim(query_id)
-        if self.table.append(f"{query_id}:{epoch_id}", epoch_id, batch, facts):
-            return True
-        batch.write.format("noop").mode("overwrite").save()
-        return False
-
-    def read(self, schema: str) -> DataFrame:
-        return self.table.read(schema)
-
-    def records(self) -> list[dict]:
-        return self.table.records()
+def refuse_taken_target(spark: SparkSession, checkpoint: str, target: str) -> None:
+    """Raise if ``target`` has data but ``checkpoint`` is new: epochs would start again and be taken for repeated ones."""
+    if exists(spark, target) and not exists(spark, f"{checkpoint}/metadata"):
+        raise ValueError(f"{target} is written by a query with another checkpoint than {checkpoint}")
 
 
-class UpsertSink(AppendSink):
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], checkpoint: str | None = None):
-        super().__init__(spark, path, checkpoint)
-        self.keys = list(keys)
+def append_epoch(batch: DataFrame, epoch: int, path: str) -> None:
+    batch.withColumn(EPOCH, F.lit(epoch).cast("bigint")).write.mode("append").parquet(path)
 
-    def write_batch(self, batch: DataFrame, epoch_id: int, facts: Callable[[], dict] | None = None) -> bool:
-        return super().write_batch(batch.withColumn(EPOCH, F.lit(epoch_id).cast("long")), epoch_id, facts)
 
-    def read(self, schema: str) -> DataFrame:
-        """The current row of each key."""
-        rows = self.table.read(f"{schema}, {EPOCH} BIGINT")
-        values = [c for c in rows.columns if c not in (*self.keys, EPOCH)]
-        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), EPOCH).alias("latest"))
-        return latest.select(*self.keys, *(F.col("latest")[c].alias(c) for c in values))
+def latest_rows(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> DataFrame:
+    """The current row of each key."""
+    rows = read_written(spark, path, f"{schema}, {EPOCH} BIGINT")
+    values = [c for c in rows.columns if c not in (*keys, EPOCH)]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), EPOCH).alias("latest"))
+    return latest.select(*keys, *(F.col("latest")[c].alias(c) for c in values))

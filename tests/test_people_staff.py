@@ -98,12 +98,25 @@ def test_describe_small(spark):
 
 
 def test_exact_quantiles_many_buckets(spark):
-    df = spark.range(1, 1001).select((F.col("id") % 97).alias("x"))
-    values = sorted(r[0] for r in df.collect())
-    want = [values[math.ceil(q * len(values)) - 1] for q in (0.25, 0.5, 0.75)]
-    from tessera.operators import describe
-    got = exact_quantiles(df, "x")
-    assert got == [float(w) for w in want]
+    df = spark.range(1, 1001).select((F.col("id") % 97).alias("x"), (F.col("id") % 7).alias("y"), F.lit(None).cast("int").alias("z"))
+    got = exact_quantiles(df, ["x", "y", "z"], {"x": 1000, "y": 1000, "z": 0})
+    for name, size in (("x", 97), ("y", 7)):
+        values = sorted(i % size for i in range(1, 1001))
+        assert got[name] == [float(values[math.ceil(q * len(values)) - 1]) for q in (0.25, 0.5, 0.75)]
+    assert describe_numeric(df, ["z"]).first()[1:] == (0, *[None] * 7)
+
+
+def test_jobs_of_describe_do_not_grow_with_columns(spark):
+    df = spark.range(100).select(*(F.col("id").alias(f"c{i}") for i in range(6)))
+
+    def jobs(cols):
+        spark.sparkContext.setJobGroup(f"describe {len(cols)}", "")
+        describe_numeric(df, cols)
+        found = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"describe {len(cols)}"))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return found
+
+    assert 0 < jobs(df.columns) <= jobs(["c0"])
 
 
 def test_describe_approx_rank_bounds(spark, sf001):

@@ -52,13 +52,14 @@ def test_per_genre_top_k_limits_before_shuffle(spark, sf001):
 
 def test_hot_user_is_numbered_in_several_slices(spark):
     from pyspark.sql import functions as F
-    from tessera.operators.ordinals import range_splits, with_range_bucket
+    from tessera.operators.ordinals import per_key_ordinal, with_slice
     # Made-up lines: user 1 holds a third of them.
     df = spark.range(1, 3001).select(F.col("id").alias("line_no"),
                                      F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id")).alias("user_id"))
-    splits_ = range_splits(df, "line_no", 8)
-    slices = with_range_bucket(df.where(F.col("user_id") == 1), "line_no", splits_).select("_pos_bucket").distinct()
-    assert slices.count() >= 6
+    hot = df.where(F.col("user_id") == 1)
+    assert with_slice(hot, "line_no", 400).select("_slice").distinct().count() >= 6
+    got = per_key_ordinal(df, "user_id", "line_no", width=400).where(F.col("user_id") == 1)
+    assert {r["line_no"]: r["ordinal"] for r in got.collect()} == {1: 1, **{3 * i: i + 1 for i in range(1, 1001)}}
 
 
 def test_a_log_line_is_parsed_once_for_all_fields(spark, sf001):
@@ -67,10 +68,10 @@ def test_a_log_line_is_parsed_once_for_all_fields(spark, sf001):
     assert plan.count("regexp_replace(") == 1
 
 
-def test_global_position_keeps_nan_rows(spark):
-    from tessera.operators import global_position, range_splits
+def test_running_counts_keep_nan_rows(spark):
+    from tessera.operators import values_before
     values = [(1.0,), (float("nan"),), (None,), (3.0,), (2.0,)]
-    df = spark.createDataFrame(values, "x DOUBLE")
-    got = global_position(df, "x", splits=range_splits(df, "x", 3)).orderBy("position").collect()
-    assert [r["position"] for r in got] == [1, 2, 3, 4, 5]
+    df = spark.createDataFrame(values, "x DOUBLE").selectExpr("x", "1L AS n")
+    got = values_before(df, "x").orderBy("before").collect()
+    assert [r["before"] for r in got] == [0, 1, 2, 3, 4]
     assert got[0]["x"] is None and got[4]["x"] != got[4]["x"]

@@ -42,9 +42,9 @@ def test_merge_is_rerun_safe(spark, sf001):
     lines = ratings.table(spark, sf001, "ratings")
     target = work_path(spark, "test-current")
     half = F.col("line_no") % 2 == 0
-    assert ratings.merge_current_ratings(spark, target, "even", lines.where(half))
-    assert ratings.merge_current_ratings(spark, target, "odd", lines.where(~half))
-    assert not ratings.merge_current_ratings(spark, target, "even", lines.where(half))
+    ratings.merge_current_ratings(spark, target, "even", lines.where(half))
+    ratings.merge_current_ratings(spark, target, "odd", lines.where(~half))
+    ratings.merge_current_ratings(spark, target, "even", lines.where(half))
     assert_same_rows(ratings.read_current_ratings(spark, target), sf001, ratings.LATEST_RATING_PER_PAIR_SQL)
 
 

@@ -44,10 +44,13 @@ def test_customer_spend_rank(spark, sf001):
 
 
 def test_customer_spend_rank_many_buckets(spark, sf001):
-    """Tiny buckets force many range buckets; ranks must not change."""
-    from tessera.operators.ordinals import global_position
-    totals = spend.customer_totals(spend.purchases(spark, sf001)).where(F.col("total_spent").isNotNull())
-    ranked = global_position(totals, "total_spent", "r", descending=True, ties="rank", rows_per_bucket=50)
+    """Many ranges of totals; ranks must not change."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 60)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    ranked = spend.customer_spend_rank(spark, sf001).withColumnRenamed("spend_rank", "r")
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     want = duckdb_frame(sf001, "SELECT cust_id, CAST(RANK() OVER (ORDER BY total_spent DESC) AS BIGINT) r FROM ("
                         + spend.CUSTOMER_SPEND_SQL + ") WHERE total_spent IS NOT NULL")
     got = {r["cust_id"]: r["r"] for r in ranked.select("cust_id", "r").collect()}
@@ -71,10 +74,8 @@ def test_merge_batches_replay_safe(spark, sf001):
     purchases = spend.purchases(spark, sf001)
     bucket = F.pmod(F.xxhash64("cust_id", "product_id", "amount"), F.lit(3))
     target = work_path(spark, "test-spend-merge")
-    assert spend.merge_spend_batch(spark, target, "b0", purchases.where(bucket == 0))
-    assert spend.merge_spend_batch(spark, target, "b1", purchases.where(bucket == 1))
-    assert not spend.merge_spend_batch(spark, target, "b0", purchases.where(bucket == 0))
-    assert spend.merge_spend_batch(spark, target, "b2", purchases.where(bucket == 2))
+    for number in (0, 1, 0, 2):
+        spend.merge_spend_batch(spark, target, f"b{number}", purchases.where(bucket == number))
     assert_same_rows(spend.read_spend_totals(spark, target), sf001, spend.SPEND_MERGE_SQL)
 
 
@@ -102,22 +103,18 @@ def test_approx_quantiles_rank_bounds(spark, sf001):
             assert any(abs(r - target) <= slack for r in ranks), (rec.cust_id, q, v)
 
 
-def test_writes_never_replace_foreign_data(spark, tmp_path):
+def test_writes_never_replace_foreign_data(spark, sf0001, tmp_path):
     import pytest
     from pyspark.errors import AnalysisException
-    from tessera.sources import write_sorted_tsv
+    from tessera.plans import splits
 
     foreign = tmp_path / "existing"
     foreign.mkdir()
     (foreign / "keep.txt").write_text("not ours")
-    df = spark.createDataFrame([(2, "b"), (1, "a")], "k INT, v STRING")
-    with pytest.raises(AnalysisException):
-        write_sorted_tsv(df, str(foreign), ["k"])
-    assert (foreign / "keep.txt").read_text() == "not ours"
     ours = str(tmp_path / "ours")
-    write_sorted_tsv(df, ours, ["k"])
-    write_sorted_tsv(df, ours, ["k"])
-    assert spark.read.option("sep", "\t").csv(ours).count() == 2
-    with pytest.raises(AnalysisException):
-        write_sorted_tsv(df, str(foreign), ["k"])
-    assert (foreign / "keep.txt").read_text() == "not ours"
+    first = splits.build_split_files(spark, sf0001, ours).collect()
+    assert splits.build_split_files(spark, sf0001, ours).collect() == first
+    for _ in range(2):
+        with pytest.raises(AnalysisException):
+            splits.build_split_files(spark, sf0001, str(foreign))
+        assert (foreign / "keep.txt").read_text() == "not ours"

@@ -35,12 +35,19 @@ def test_log_ingest_stream_counts_unmatched(spark, tmp_path):
     good = '1.2.3.4 - - [01/Jan/2021:00:00:00 +0000] "GET /a HTTP/1.1" 200 10 "-" "x"'
     lines = [(1, good), (2, "truncated"), (3, good.replace("/a", "/b")), (4, "")]
     src = tmp_path / "log"
-    spark.createDataFrame(lines, "line_no BIGINT, value STRING").coalesce(1).write.parquet(str(src / "w1"))
-    out = streaming.log_ingest_stream(spark, f"{src}/*", str(tmp_path / "cp"), str(tmp_path / "t"))
-    assert sorted(r["line_no"] for r in out.collect()) == [1, 3]
-    stats = streaming.log_ingest_stats(spark, str(tmp_path / "t")).agg(F.sum("lines"), F.sum("unmatched")).first()
-    assert tuple(stats) == (4, 2)
+    src.mkdir()
+    (src / "w1").write_text("".join(f"{number}\t{line}\n" for number, line in lines))
+    args = (spark, f"{src}/*", str(tmp_path / "cp"), str(tmp_path / "t"))
+    counts = streaming.ingest_counts(streaming.ingest_log(*args))
+    assert [(c["lines"], c["parsed"], c["unmatched"]) for c in counts if c["lines"]] == [(4, 2, 2)]
+    (src / "w2").write_text(f"5\t{good}\n")
+    out = streaming.log_ingest_stream(*args)
+    assert sorted(r["line_no"] for r in out.collect()) == [1, 3, 5]
     assert out.columns == weblog.REQUEST_COLUMNS
+    last = max((p for p in (tmp_path / "cp" / "commits").iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+    assert sorted(r["line_no"] for r in streaming.log_ingest_stream(*args).collect()) == [1, 3, 5]
 
 
 STATEFUL = {
@@ -65,12 +72,14 @@ def test_restart_after_a_stop_between_sink_and_checkpoint(spark, sf0001, tmp_pat
 
 
 def test_a_sink_refuses_another_query(spark, tmp_path):
-    schema = "line_no BIGINT, value STRING"
-    spark.createDataFrame([(1, "x")], schema).write.parquet(str(tmp_path / "in" / "w1"))
-    args = (spark, f"{tmp_path}/in/*")
-    streaming.log_ingest_stream(*args, str(tmp_path / "cp"), str(tmp_path / "t"))
-    with pytest.raises(Exception, match="is written by"):
-        streaming.log_ingest_stream(*args, str(tmp_path / "another"), str(tmp_path / "t"))
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "w1").write_text("1\tx\n")
+    spark.createDataFrame([(1, 1, 2.0)], "cust_id BIGINT, product_id BIGINT, amount DOUBLE").write.parquet(str(tmp_path / "p" / "w1"))
+    for job, source in ((streaming.log_ingest_stream, "in"), (streaming.customer_spend_stream, "p")):
+        args = (spark, f"{tmp_path}/{source}/*")
+        job(*args, str(tmp_path / f"cp-{source}"), str(tmp_path / f"t-{source}"))
+        with pytest.raises(ValueError, match="is written by"):
+            job(*args, str(tmp_path / "another"), str(tmp_path / f"t-{source}"))
 
 
 def test_batches_add_only_changed_keys(spark, tmp_path):
@@ -82,7 +91,7 @@ def test_batches_add_only_changed_keys(spark, tmp_path):
     streaming.request_counts_stream(*args)
     spark.createDataFrame([(999, line.format("10.0.0.7"))], schema).coalesce(1).write.parquet(str(tmp_path / "in" / "w2"))
     streaming.request_counts_stream(*args)
-    folders = sorted(p for p in (tmp_path / "sink").iterdir() if p.name.startswith("batch="))
-    assert spark.read.parquet(str(folders[-1])).count() <= 1
+    added = spark.read.parquet(str(tmp_path / "sink")).groupBy("_epoch").count().orderBy(F.desc("_epoch")).first()
+    assert added["count"] == 1
     top = streaming.top_clients_now(spark, str(tmp_path / "sink"), 1).first()
     assert tuple(top) == ("10.0.0.7", 5)

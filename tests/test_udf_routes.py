@@ -5,7 +5,6 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import functions as F
 
-from tessera.operators.relational import align_by_key, project_sql, reuse
 from tessera.operators.udf import register_scalar, series_apply, series_transform
 from tessera.plans import staff
 
@@ -36,16 +35,15 @@ def test_python_scalar_udf_matches_builtin(spark, sf001):
 
     register_scalar(spark, "py_count_hashtags", count_tags, "int")
     posts = spark.read.parquet(f"{sf001}/posts.parquet")
-    via_udf = project_sql(posts, "post_id", "py_count_hashtags(text) AS c")
+    via_udf = posts.selectExpr("post_id", "py_count_hashtags(text) AS c")
     from tessera.functions import hashtag_count
     builtin = posts.select("post_id", hashtag_count("text").alias("c"))
     assert sorted(via_udf.collect()) == sorted(builtin.collect())
 
 
-def test_align_by_key_keeps_rows_with_keys(spark, sf001):
-    df = staff.staff(spark, sf001)
-    labels = df.repartition(5, "salary").select("emp_id", F.upper("name").alias("upper_name"))
-    joined = reuse(align_by_key(df, labels, "emp_id"))
-    assert joined.count() == df.count()
-    assert joined.where(F.upper("name") != F.col("upper_name")).count() == 0
-    joined.unpersist()
+def test_film_list_takes_the_callers_functions(spark, sf001):
+    from tessera.plans import movies
+    own = movies.movies_load_clean(spark, sf001, names=lambda s: s.str.len().astype(str), year=lambda title: len(title or ""))
+    plain = {r.item_id: r.title for r in spark.read.parquet(f"{sf001}/movies.parquet").collect()}
+    assert {r.item_id: (r.name, r.release_year) for r in own.collect()} == {
+        i: (str(len(title)), len(title)) for i, title in plain.items()}

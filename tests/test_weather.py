@@ -76,3 +76,14 @@ def test_validation_writes_tables(spark, sf001, tmp_path):
     clean = spark.read.parquet(os.path.join(out, "status=clean")).count()
     assert clean == counts[None]
     assert sum(counts.values()) == weather.observations(spark, sf001).count()
+
+
+def test_feed_history_keeps_every_correction(spark, sf001, tmp_path):
+    assert_same_rows(weather.weather_feed_history(spark, sf001), sf001, weather.WEATHER_FEED_HISTORY_SQL)
+    # Made-up feed lines.
+    lines = [(1, "S,20210131,TMIN,-5,,,E,\r"), (2, "S,20210131,tmin ,-5"), (3, "S,20210131,TMIN,"), (4, "S,20210131,TMIN,7,a,b,c,d,e"),
+             (5, "S,20210230,TMIN,7"), (6, "S,20210131,TMIN,7.5"), (7, "S,20210131,TMIN"), (8, ""), (9, "S,20210131,TMIN,x\r")]
+    out = weather.load_feed_history(spark.createDataFrame(lines, "line_no BIGINT, value STRING"), str(tmp_path / "feed"))
+    assert sorted(tuple(r)[3:] for r in out.collect()) == [(1, -5, 1, 3), (2, None, 3, 4), (3, 7, 4, None)]
+    bad = spark.read.parquet(str(tmp_path / "feed" / "quarantine")).orderBy("line_no").collect()
+    assert [tuple(r) for r in bad] == lines[4:]
