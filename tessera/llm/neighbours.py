@@ -229,8 +229,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame) -> DataFrame:
     spark.createDataFrame([], FOUND_FIELDS).write.parquet(path)
     length = common_length(vectors)
     if length:
-        sample = (whole_vectors(vectors, length).filter("vec_id is not null")
-                  .orderBy(F.xxhash64("vec_id"), "vec_id", "embedding").limit(SAMPLE).toArrow())
+        # Most rows are passed over at once, so that few are sorted.
+        drawn = whole_vectors(vectors.filter("vec_id is not null"), length).withColumn("draw", F.rand(7))
+        sample = drawn.filter(F.col("draw") < 2 * SAMPLE / max(vectors.count(), 1)).orderBy("draw").limit(SAMPLE).toArrow()
         ids = sample["vec_id"].to_numpy()
         values = sample["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, length)
         if len(ids):
