@@ -5,16 +5,17 @@ of at least ``threshold``; a group is everything reachable over links.
 
 1. Each text becomes a set of hashed shingles.  Texts with equal sets form one
    class, and only classes take part from here on.
-2. MinHash values are banded.  Members of a bucket (classes with an equal band)
-   are compared with a few pivots of the bucket, so a bucket of any size yields
-   a number of pairs in proportion to it.
+2. MinHash values are banded.  Classes that share a band with another one are
+   looked up again, and only their signatures and sets are kept.  Members of a
+   bucket (classes with an equal band) are compared with a few pivots of the
+   bucket, so a bucket of any size yields a number of pairs in proportion to it.
 3. The signatures of a pair are compared batch by batch; the pair is given up as
    soon as the posterior probability of reaching the threshold falls below
    ``MISS``.  Surviving pairs are confirmed on their full shingle sets.
 4. Links are joined to groups.  In buckets that still hold several groups,
    members outside the group of the first pivot are compared with all others.
-   Tasks do this chunk by chunk, with the same test and confirmation, and return
-   one link for each member and group it belongs to.
+   Tasks do this for two chunks of a bucket at a time, with the same test and
+   confirmation, and return one link for each member and group it belongs to.
 
 Edge cases: null and blank texts have no shingles and link with nothing; a text
 of fewer words than a shingle is one shingle.  Rows without an id are compared
@@ -32,7 +33,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.blocks import SPACE_WORDS, Block, blocks, mix, packed, small_batches, span_hashes, split_words
-from tessera.session import checkpointed, work_path
+from tessera.llm.bitmaps import possibly_in
+from tessera.session import checkpointed, stored
 from tessera.sources import read_table
 
 SHINGLE_WORDS = 5
@@ -44,6 +46,8 @@ MISS = 1e-6
 PIVOTS = 4
 # Buckets are compared in chunks of about so many members, or shingles if these are more.
 CHUNK, CHUNK_SHINGLES = 1024, 1 << 20
+# Links that a task joins to groups at a time.
+LINKS = 1 << 20
 
 _DRAW = np.random.default_rng(20210607)
 _FACTORS = _DRAW.integers(0, 1 << 31, SIGNATURE, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -94,22 +98,52 @@ def set_classes(bounds: np.ndarray, shingles: np.ndarray) -> np.ndarray:
 
 
 def documents_by_class(docs: DataFrame, size: int) -> DataFrame:
-    """``(doc_id, version, n_shingles, class)`` for each row; ``version`` names the text, the class is null without shingles."""
+    """``(doc_id, version, n_shingles, class, bands)`` for each row; ``version`` names the text, the class is null without shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             shingles, bounds = shingle_sets(block, size)
             counts = np.diff(bounds)
-            signatures = [signature(shingles[a:b]) if b > a else None for a, b in zip(bounds[:-1], bounds[1:])]
+            bands = [band_keys(signature(shingles[a:b])) if b > a else None for a, b in zip(bounds[:-1], bounds[1:])]
             yield pa.RecordBatch.from_arrays(
                 [block.rows.column("doc_id"), block.rows.column("version"), pa.array(counts),
-                 pa.array(set_classes(bounds, shingles), mask=counts == 0),
-                 pa.array([None if s is None else s.astype(np.uint8).tobytes() for s in signatures], pa.binary()),
-                 pa.array([None if s is None else band_keys(s) for s in signatures], pa.list_(pa.int64()))],
-                ["doc_id", "version", "n_shingles", "class", "signature", "bands"])
+                 pa.array(set_classes(bounds, shingles), mask=counts == 0), pa.array(bands, pa.list_(pa.int64()))],
+                ["doc_id", "version", "n_shingles", "class", "bands"])
 
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text").mapInArrow(
-        run, "doc_id long, version long, n_shingles long, class long, signature binary, bands array<long>")
+        run, "doc_id long, version long, n_shingles long, class long, bands array<long>")
+
+
+def crowded_bands(known: DataFrame) -> DataFrame:
+    """``(band, class, n_shingles)`` for each class in a bucket with others."""
+    banded = known.select("class", "n_shingles", F.explode("bands").alias("band"))
+    shared = stored(banded.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+                    .filter("low != high").select("band"), "shared-bands")
+    return possibly_in(banded, "band", shared).join(shared, "band", "left_semi").distinct()
+
+
+def class_details(classes: DataFrame, docs: DataFrame, known: DataFrame, size: int) -> DataFrame:
+    """``(class, signature, bands, shingles)`` of each of the ``classes``, from the text of one member."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            shingles, bounds = shingle_sets(block, size)
+            signatures = [signature(shingles[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(set_classes(bounds, shingles)),
+                 pa.array([x.astype(np.uint8).tobytes() for x in signatures], pa.binary()),
+                 pa.array([band_keys(x) for x in signatures], pa.list_(pa.int64())), packed(shingles, bounds)],
+                ["class", "signature", "bands", "shingles"])
+
+    # Ids can be missing, so a text is found by its id and its hash.
+    member = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("id"), F.col("version").alias("of"))
+    chosen = stored(known.select("class", member.alias("member")).join(classes, "class", "left_semi")
+                    .groupBy("class").agg(F.min("member").alias("member")).select("member.id", "member.of"), "class-members")
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
+    found = possibly_in(texts, "version", chosen.select("of")).join(
+        chosen, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("of")), "left_semi")
+    return found.dropDuplicates(["doc_id", "version"]).select("text").mapInArrow(
+        run, "class long, signature binary, bands array<long>, shingles binary")
 
 
 def fewest_matches(threshold: float, miss: float) -> np.ndarray:
@@ -141,7 +175,7 @@ def plausible(left: np.ndarray, right: np.ndarray, least: np.ndarray) -> np.ndar
     return alive
 
 
-def plausible_pairs(pairs: DataFrame, signatures: DataFrame, threshold: float) -> DataFrame:
+def plausible_pairs(pairs: DataFrame, details: DataFrame, threshold: float) -> DataFrame:
     """The pairs ``(a, b)`` that the sequential test doesn't give up."""
     least = fewest_matches(threshold, MISS)
 
@@ -152,33 +186,17 @@ def plausible_pairs(pairs: DataFrame, signatures: DataFrame, threshold: float) -
                                for c in ("left", "right"))
                 yield batch.select(["a", "b"]).take(pa.array(plausible(left, right, least)))
 
+    signatures = details.select("class", "signature")
     sided = pairs.join(signatures.toDF("a", "left"), "a").join(signatures.toDF("b", "right"), "b")
     return sided.select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
 
 
-def full_sets(classes: DataFrame, docs: DataFrame, members: DataFrame, size: int) -> DataFrame:
-    """``(class, shingles)``: the full set of each of the ``classes``, from the text of one member."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            shingles, bounds = shingle_sets(block, size)
-            yield pa.RecordBatch.from_arrays([pa.array(set_classes(bounds, shingles)), packed(shingles, bounds)],
-                                             ["class", "shingles"])
-
-    # Ids can be missing, so a text is found by its id and its hash.
-    member = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("id"), F.col("version").alias("of"))
-    chosen = members.join(classes, "class").groupBy("class").agg(F.min(member).alias("member")).select("member.id", "member.of")
-    texts = docs.join(chosen, F.col("doc_id").cast("long").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("of")), "left_semi")
-    return (texts.select("text").mapInArrow(run, "class long, shingles binary")
-            .join(classes, "class", "left_semi").dropDuplicates(["class"]))
-
-
 def similar(shared: np.ndarray | int, left: int, right: np.ndarray | int, threshold: float) -> np.ndarray | bool:
     """Whether sets of these sizes with so many shared shingles reach the threshold."""
     return shared >= threshold * (left + right - shared) - 1e-9
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, members: DataFrame, size: int, threshold: float) -> DataFrame:
+def confirmed(pairs: DataFrame, details: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,15 +207,49 @@ def confirmed(pairs: DataFrame, docs: DataFrame, members: DataFrame, size: int,
                 same.append(similar(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y), threshold))
             yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
 
-    known = full_sets(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), docs, members, size)
-    sided = pairs.join(known.toDF("a", "left"), "a").join(known.toDF("b", "right"), "b")
+    sets = details.select("class", "shingles")
+    sided = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     return sided.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
 
 
+def smallest_linked(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each linked number with the smallest one reachable over these links, if that is another."""
+    nodes, at = np.unique(np.r_[a, b], return_inverse=True)
+    left, right = at[:len(a)], at[len(a):]
+    root = np.arange(len(nodes))
+    while True:
+        low = np.minimum(root[left], root[right])
+        before = root.copy()
+        for side in (left, right):
+            np.minimum.at(root, before[side], low)
+        root = root[root]
+        if (root == before).all():
+            moved = np.flatnonzero(root != np.arange(len(nodes)))
+            return nodes[moved], nodes[root[moved]]
+
+
+def join_within_tasks(links: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` that hold the same numbers together, at most one for each number in a task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
+        for batch in batches:
+            held.append([batch.column(c).to_numpy() for c in ("a", "b")])
+            count += batch.num_rows
+            if count >= LINKS:
+                held = [smallest_linked(*map(np.concatenate, zip(*held)))]
+                count = 0
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in smallest_linked(*map(np.concatenate, zip(*held)))], ["a", "b"])
+
+    return links.select("a", "b").distinct().mapInArrow(run, "a long, b long")
+
+
 def join_groups(links: DataFrame) -> DataFrame:
-    """``(class, group)``: the smallest class reachable over links, for every linked class.
+    """``(class, group)``: the smallest class reachable over links, for every linked class but the smallest itself.
 
-    Each round links the neighbours of a node to the smallest of them, first the
+    Tasks first join the links they hold.  Where groups reach over several tasks,
+    each round links the neighbours of a node to the smallest of them, first the
     larger ones and then the smaller ones, until every group is a star.
     """
 
@@ -214,91 +266,90 @@ def join_groups(links: DataFrame) -> DataFrame:
                 least.select("a", F.col("low").alias("b")))
         return moved.filter("a != b").distinct()
 
-    edges = checkpointed(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = None
-    while True:
-        edges = checkpointed(star(star(edges, True), False))
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            return edges.toDF("class", "group")
-        state = now
+    def is_star(edges: DataFrame) -> bool:
+        ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up")),
+                                              F.struct(F.col("b").alias("node"), F.lit(0).alias("up")))).alias("end"))
+        ups = ends.groupBy("end.node").agg(F.sum("end.up").alias("ups"), F.count("*").alias("n"))
+        return ups.filter("ups > 1 or (ups = 1 and n > 1)").isEmpty()
 
+    edges = checkpointed(join_within_tasks(links))
+    while not is_star(edges):
+        edges = checkpointed(join_within_tasks(star(star(edges, True), False)))
+    return edges.toDF("class", "group")
 
-def divided_buckets(buckets: DataFrame, groups: DataFrame, signatures: DataFrame) -> DataFrame:
-    """``(band, part, class, group, outside)``: members still to be compared in buckets that the pivots left divided."""
+
+def divided_buckets(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """``(band, class, group, cells)``: members still to be compared in buckets that the pivots left divided.
+
+    Such a bucket is cut into chunks, and each cell of ``(row, column, role)`` is for
+    two of them: members of one chunk (role 1) meet outsiders of the other (role 2).
+    """
     placed = buckets.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
     main = placed.filter("class = pivots[0]").select("band", F.col("group").alias("main")).distinct()
-    placed = placed.join(main, "band").withColumn("outside", F.expr("group != main and not array_contains(pivots, class)"))
-    rows = (placed.join(placed.filter("outside").select("band").distinct(), "band", "left_semi")
-            .filter("outside or not array_contains(pivots, class)").join(signatures.select("class", "n_shingles"), "class"))
+    placed = placed.join(main, "band").withColumn("outsider", F.expr("group != main and not array_contains(pivots, class)"))
+    rows = (placed.join(placed.filter("outsider").select("band").distinct(), "band", "left_semi")
+            .filter("outsider or not array_contains(pivots, class)"))
     parts = F.ceil(F.greatest(F.count("*") / CHUNK, F.sum("n_shingles") / CHUNK_SHINGLES))
-    return rows.join(rows.groupBy("band").agg(parts.alias("parts")), "band").select(
-        "band", F.pmod(F.xxhash64("class"), "parts").alias("part"), "class", "group", "outside")
+    chunks = rows.join(rows.groupBy("band").agg(parts.alias("parts")), "band").withColumn("part", F.pmod(F.xxhash64("class"), "parts"))
+    cells = F.expr("""concat(
+        transform(sequence(0, parts - 1), i -> struct(i as row, part as column, if(outsider and i = part, 3, 1) as role)),
+        transform(filter(sequence(0, parts - 1), i -> outsider and i != part), i -> struct(part as row, i as column, 2 as role)))""")
+    return chunks.select("band", "class", "group", cells.alias("cells"))
 
 
-def links_across(rows: DataFrame, signatures: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Links between groups in divided buckets, one for each outside member and group it is linked to in a chunk."""
+def links_across(rows: DataFrame, details: DataFrame, threshold: float) -> DataFrame:
+    """Links between groups in divided buckets, one for each outsider of a cell and group it is linked to."""
     least = fewest_matches(threshold, MISS)
-    member = F.struct("class", "group", "signature", "bands", "shingles")
-    full = rows.join(signatures.drop("n_shingles"), "class").join(sets, "class")
-    everyone = full.groupBy("band", "part").agg(F.collect_list(member).alias("everyone")).drop("part")
-    outsiders = full.filter("outside").groupBy("band", "part").agg(F.collect_list(member).alias("outsiders")).drop("part")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            names, group, bands = (np.array([x[c] for x in row["everyone"]]) for c in ("class", "group", "bands"))
-            values = np.frombuffer(b"".join(x["signature"] for x in row["everyone"]), np.uint8).reshape(-1, SIGNATURE)
-            for one in row["outsiders"]:
-                # A pair that shares several buckets is compared in the first of them.
-                shared_band = (bands == np.array(one["bands"])).argmax(axis=1)
-                other = np.flatnonzero((group != one["group"]) & (bands[np.arange(len(bands)), shared_band] == row["band"]))
-                mine = np.broadcast_to(np.frombuffer(one["signature"], np.uint8), (len(other), SIGNATURE))
-                other = other[plausible(mine, values[other], least)]
-                if not len(other):
-                    continue
-                own = np.frombuffer(one["shingles"], np.uint64)
-                theirs = [np.frombuffer(row["everyone"][i]["shingles"], np.uint64) for i in other]
-                sizes, flat = np.array([len(x) for x in theirs]), np.concatenate(theirs)
-                found = own[np.minimum(np.searchsorted(own, flat), len(own) - 1)] == flat
-                shared = np.add.reduceat(found.astype(np.int64), np.r_[0, np.cumsum(sizes)[:-1]])
-                other = other[similar(shared, len(own), sizes, threshold)]
-                other = other[np.unique(group[other], return_index=True)[1]]
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(other), one["class"])), pa.array(names[other])],
-                                                 ["a", "b"])
-
-    return everyone.join(outsiders, "band").mapInArrow(run, "a long, b long")
+    def run(cell: pa.Table) -> pa.Table:
+        band, names, group = cell["band"][0].as_py(), cell["class"].to_numpy(), cell["group"].to_numpy()
+        values = np.frombuffer(b"".join(cell["signature"].to_pylist()), np.uint8).reshape(-1, SIGNATURE)
+        bands = np.array(cell["bands"].to_pylist())
+        sets = [np.frombuffer(x, np.uint64) for x in cell["shingles"].to_pylist()]
+        roles = cell["role"].to_numpy()
+        members, found = np.flatnonzero(roles & 1), []
+        for one in np.flatnonzero(roles & 2):
+            # A pair that shares several buckets is compared in the first of them.
+            same = bands[members] == bands[one]
+            first = bands[members, same.argmax(axis=1)]
+            other = members[same.any(axis=1) & (first == band) & (group[members] != group[one])]
+            other = other[plausible(np.broadcast_to(values[one], (len(other), SIGNATURE)), values[other], least)]
+            if not len(other):
+                continue
+            own, sizes = sets[one], np.array([len(sets[i]) for i in other])
+            flat = np.concatenate([sets[i] for i in other])
+            hit = own[np.minimum(np.searchsorted(own, flat), len(own) - 1)] == flat
+            shared = np.add.reduceat(hit.astype(np.int64), np.r_[0, np.cumsum(sizes)[:-1]])
+            other = other[similar(shared, len(own), sizes, threshold)]
+            found += [(names[one], names[i]) for i in other[np.unique(group[other], return_index=True)[1]]]
+        return pa.table({"a": pa.array([x[0] for x in found], pa.int64()), "b": pa.array([x[1] for x in found], pa.int64())})
+
+    full = rows.join(details, "class").withColumn("cell", F.explode("cells"))
+    return (full.select("band", "class", "group", "signature", "bands", "shingles", "cell.*").groupBy("band", "row", "column")
+            .applyInArrow(run, "a long, b long"))
 
 
 def linked_classes(docs: DataFrame, known: DataFrame, size: int, threshold: float) -> DataFrame:
     """``(class, group)`` of all classes with links, from the stored classes ``known``."""
-    banded = known.select("class", F.explode("bands").alias("band")).distinct()
+    crowded = stored(crowded_bands(known), "crowded-bands")
     random_pivots = [F.min_by("class", F.xxhash64("class", F.lit(i))) for i in range(PIVOTS)]
-    crowded = banded.groupBy("band").agg(F.count("*").alias("n"), F.array(*random_pivots).alias("pivots")).filter("n > 1")
-    buckets = checkpointed(banded.join(crowded, "band"))
-    signatures = checkpointed(known.join(buckets.select("class").distinct(), "class", "left_semi")
-                              .select("class", "n_shingles", "signature", "bands").dropDuplicates(["class"]))
+    buckets = stored(crowded.join(crowded.groupBy("band").agg(F.array(*random_pivots).alias("pivots")), "band"), "buckets")
+    details = stored(class_details(crowded.select("class").distinct(), docs, known, size), "class-details")
 
     pairs = (buckets.select("class", F.explode("pivots").alias("pivot")).filter("class != pivot")
              .select(F.least("class", "pivot").alias("a"), F.greatest("class", "pivot").alias("b")).distinct())
-    likely = checkpointed(plausible_pairs(pairs, signatures.select("class", "signature"), threshold))
-    links = checkpointed(confirmed(likely, docs, known, size, threshold))
+    links = stored(confirmed(stored(plausible_pairs(pairs, details, threshold), "likely-pairs"), details, threshold), "links")
     groups = join_groups(links)
-    divided = checkpointed(divided_buckets(buckets, groups, signatures))
+    divided = stored(divided_buckets(buckets, groups), "divided-buckets")
     if divided.isEmpty():
         return groups
-    sets = full_sets(divided.select("class").distinct(), docs, known, size)
-    with small_batches(docs.sparkSession, 4):
-        more = checkpointed(links_across(divided, signatures, sets, threshold))
-    return join_groups(links.union(more))
+    return join_groups(groups.toDF("a", "b").union(links_across(divided, details, threshold)))
 
 
 def group_documents(docs: DataFrame, size: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row; the component is its smallest document id."""
-    spark = docs.sparkSession
-    path = work_path(spark, "shingle-classes")
-    with small_batches(spark):
-        documents_by_class(docs, size).write.parquet(path)
-        members = spark.read.parquet(path)
+    with small_batches(docs.sparkSession):
+        members = stored(documents_by_class(docs, size), "shingle-classes")
         groups = linked_classes(docs, members.filter("class is not null"), size, threshold)
 
     slim = members.select("doc_id", "n_shingles", "class")
