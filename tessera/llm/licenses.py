@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.license_rules import Rule, rules
-from tessera.llm.spans import literal, matches
+from tessera.llm.spans import literal, matches, running
 from tessera.sources import read_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # How sure a match of each tier is: always-reported notices, licence texts, names, short mentions.
 CONFIDENCE = (1.0, 1.0, 0.9, 0.6)
+FOUND = "start:int,after:int,tier:int,label:string,first_word:int,last_word:int"
 
 
 def normalised(docs: DataFrame) -> DataFrame:
@@ -47,21 +48,18 @@ def find_licenses(docs: DataFrame, signatures: list[Rule] | None = None) -> Data
     has_keyword = reduce(lambda a, b: a | b, (F.contains("words", F.lit(k)) for k in shortest))
     found = f"""array_sort(flatten(transform(
         filter(array({table}), rule -> contains(words, rule.keyword)),
-        rule -> transform({matches('words', 'rule.pattern', 0)}, m -> named_struct(
-            'start', m.start, 'after', -m.end, 'tier', rule.tier, 'label', rule.label)))))"""
-    # One pass in text order; ends[t] is how far the matches of tiers up to t have reached.
-    kept = """aggregate(found,
-        named_struct('ends', array_repeat(0, 4), 'kept', cast(array() as array<struct<start:int,after:int,tier:int,label:string>>)),
-        (state, m) -> named_struct(
-            'ends', transform(state.ends, (e, t) -> if(t >= m.tier, greatest(e, -m.after), e)),
-            'kept', if(state.ends[m.tier] >= -m.after, state.kept, concat(state.kept, array(m)))),
-        state -> state.kept)"""
+        rule -> transform({matches('words', 'rule.pattern', 0, spaces=True)}, m -> named_struct(
+            'start', m.start, 'after', -m.end, 'tier', rule.tier, 'label', rule.label,
+            'first_word', m.first_space - 1, 'last_word', m.last_space - 1)))))"""
+    # One pass in text order; the state says how far the matches of tiers up to each one have reached.
+    kept = running(
+        "found", "array_repeat(0, 4)",
+        lambda ends, m: f"transform({ends}, (e, t) -> if(t >= {m}.tier, greatest(e, -{m}.after), e))",
+        lambda ends, m: f"if({ends}[{m}.tier] >= -{m}.after, cast(array() as array<struct<{FOUND}>>), array({m}))", f"struct<{FOUND}>")
     spaces = "char_length({0}) - char_length(replace({0}, ' ', ''))"
     notices = f"""transform({kept}, m -> named_struct(
-        'first_word', cast({spaces.format('left(words, m.start)')} - 1 as long),
-        'last_word', cast({spaces.format('left(words, -m.after)')} - 1 as long),
-        'label', m.label, 'tier', m.tier))"""
-    empty = "cast(array() as array<struct<start:int,after:int,tier:int,label:string>>)"
+        'first_word', cast(m.first_word as long), 'last_word', cast(m.last_word as long), 'label', m.label, 'tier', m.tier))"""
+    empty = f"cast(array() as array<struct<{FOUND}>>)"
     return (normalised(docs.drop("words", "found", "n_words", "notices"))
             .withColumn("found", F.when(has_keyword, F.expr(found)).otherwise(F.expr(empty)))
             .withColumn("n_words", F.expr(f"cast({spaces.format('words')} - 1 as long)"))

@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.spans import literal, matches
+from tessera.llm.spans import literal, matches, running
 from tessera.session import work_path
 from tessera.sources import read_table
 
@@ -178,10 +178,12 @@ def find_personal_data(docs: DataFrame, keep: list[str]) -> DataFrame:
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with each accepted span replaced by its kind in angle brackets; null texts become empty."""
     other = docs.withColumnRenamed("spans", "spans of docs") if "spans" in docs.columns else docs
-    masked = """if(size(spans) = 0, text, aggregate(spans, named_struct('at', 0, 'kept', ''),
-        (state, s) -> named_struct('at', greatest(state.at, s.end), 'kept', if(s.start < state.at, state.kept,
-            concat(state.kept, substr(text, state.at + 1, s.start - state.at), '<', s.kind, '>'))),
-        state -> concat(state.kept, substr(text, state.at + 1))))"""
+    pieces = running(
+        "spans", "0", lambda at, s: f"greatest({at}, {s}.end)",
+        lambda at, s: f"""if({s}.start < {at}, cast(array() as array<string>),
+            array(substr(text, {at} + 1, {s}.start - {at}), concat('<', {s}.kind, '>')))""", "string")
+    masked = f"""if(size(spans) = 0, text,
+        concat(array_join({pieces}, ''), substr(text, array_max(transform(spans, s -> s.end)) + 1)))"""
     found = find_personal_data(other, other.columns).withColumn("text", F.expr(masked)).drop("spans")
     return found.toDF(*docs.columns)
 

@@ -2,27 +2,67 @@
 
 from __future__ import annotations
 
-SPAN = "start: int, end: int, value: string, before: string"
+from collections.abc import Callable
 
+# A running fold copies the list it builds for each item, so lists are built for so many items at a time.
+CHUNK = 256
 
-def matches(text: str, pattern: str, context: int = 32) -> str:
+
+def running(items: str, zero: str, step: Callable[[str, str], str], emit: Callable[[str, str], str], element: str) -> str:
+    """SQL for what ``emit`` lists for each of the ``items``, with a state that ``step`` carries from item to item.
+
+    ``items`` and ``zero`` are SQL expressions; ``step`` and ``emit`` get the names
+    of the state before an item and of the item, and return the next state and an
+    array of ``element``.  States are worked out per chunk first, so the time grows
+    in proportion to long lists.
+    """
+    fold = f"aggregate(chunk, {{0}}, (state, x) -> {step('state', 'x')})"
+    empty = f"cast(array() as array<{element}>)"
+    return f"""flatten(transform(
+        transform(array({items}), list -> transform(sequence(0, greatest(size(list) - 1, 0) div {CHUNK}),
+                                                    i -> slice(list, i * {CHUNK} + 1, {CHUNK}))),
+        chunks -> flatten(zip_with(chunks,
+            aggregate(chunks, named_struct('now', {zero}, 'before', array({zero})),
+                (states, chunk) -> named_struct('now', {fold.format('states.now')},
+                                                'before', concat(states.before, array({fold.format('states.now')}))),
+                states -> states.before),
+            (chunk, first) -> aggregate(coalesce(chunk, slice(chunks[0], 1, 0)),
+                named_struct('now', first, 'found', {empty}),
+                (at, x) -> named_struct('now', {step('at.now', 'x')}, 'found', concat(at.found, {emit('at.now', 'x')})),
+                at -> at.found)))))"""
+
+
+SPAN = "start: int, end: int, value: string, before: string, first_space: int, last_space: int"
+
+
+def matches(text: str, pattern: str, context: int = 32, spaces: bool = False) -> str:
     """SQL for all matches of ``pattern`` in ``text``, both given as SQL expressions.
 
     Each match is a struct of ``start``, ``end`` (code points, end exclusive),
-    ``value`` and up to ``context`` characters before it.  The text is cut
-    at the matches, and one pass over cuts and matches adds up their lengths.
+    ``value`` and up to ``context`` characters before it; with ``spaces`` also the
+    number of spaces before its start and before its end.  The text is cut at the
+    matches, and the lengths of cuts and matches are added up.
     """
-    return f"""aggregate(
-        zip_with(split({text}, {pattern}), regexp_extract_all({text}, {pattern}, 0),
-                 (piece, value) -> named_struct('piece', piece, 'value', value)),
-        named_struct('at', 0, 'found', cast(array() as array<struct<{SPAN}>>)),
-        (state, x) -> if(x.value is null, state, named_struct(
-            'at', state.at + char_length(x.piece) + char_length(x.value),
-            'found', concat(state.found, array(named_struct(
-                'start', state.at + char_length(x.piece),
-                'end', state.at + char_length(x.piece) + char_length(x.value),
-                'value', x.value, 'before', right(x.piece, {context})))))),
-        state -> state.found)"""
+
+    def long(part: str) -> str:
+        return f"coalesce(char_length({part}), 0)"
+
+    def blanks(part: str) -> str:
+        return f"{long(part)} - {long(f'''replace({part}, ' ', '')''')}" if spaces else "0"
+
+    cuts = f"""zip_with(split({text}, {pattern}), regexp_extract_all({text}, {pattern}, 0),
+                 (piece, value) -> named_struct('piece', piece, 'value', value))"""
+    return running(
+        cuts, "named_struct('at', 0, 'spaces', 0)",
+        lambda state, x: f"""named_struct('at', {state}.at + {long(f'{x}.piece')} + {long(f'{x}.value')},
+            'spaces', {state}.spaces + {blanks(f'{x}.piece')} + {blanks(f'{x}.value')})""",
+        lambda state, x: f"""if({x}.value is null, cast(array() as array<struct<{SPAN}>>), array(named_struct(
+            'start', {state}.at + {long(f'{x}.piece')},
+            'end', {state}.at + {long(f'{x}.piece')} + {long(f'{x}.value')},
+            'value', {x}.value, 'before', right({x}.piece, {context}),
+            'first_space', {state}.spaces + {blanks(f'{x}.piece')},
+            'last_space', {state}.spaces + {blanks(f'{x}.piece')} + {blanks(f'{x}.value')})))""",
+        f"struct<{SPAN}>")
 
 
 def literal(text: str) -> str:
