@@ -3,7 +3,8 @@
 Training counts n-grams per language over all labelled texts; the counts are
 summed on the cluster, and only the matrix of log probabilities (languages
 times buckets, whatever the number of texts) is gathered and broadcast.
-Scoring adds up matrix rows per text in NumPy.
+Scoring counts the n-grams of each text and multiplies the counts with the matrix
+rows of the buckets that occur.  Long texts are counted piece by piece.
 
 Edge cases: a text that is null or has no letter is ``und`` with score 0.  With
 nothing to learn from, every text is ``und``.  Equal scores go to the language
@@ -26,6 +27,7 @@ from tessera.sources import read_table
 BUCKETS = 1 << 16
 LENGTHS = (1, 2, 3)
 SMOOTHING = 0.5
+PIECE = 1 << 20
 UNKNOWN = "und"
 
 # Lower-case form of each character; everything but letters becomes a space.
@@ -56,20 +58,39 @@ def ngram_buckets(block: Block) -> tuple[list[np.ndarray], np.ndarray, np.ndarra
     return found, bounds, np.diff(letters[bounds])
 
 
+def counted_ngrams(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """``(text, bucket, n)`` of the n-grams of a block, ordered by text, and the letters per text; in pieces that add up."""
+    begin = 0
+    while True:
+        # Only a text that is a block of its own is longer than a piece.  A piece ends before a character.
+        stop = min(begin + PIECE, len(block.data)) if len(block) == 1 else len(block.data)
+        while stop < len(block.data) and block.data[stop] & 0xC0 == 0x80:
+            stop += 1
+        beyond = block.data[stop:stop + 4 * max(LENGTHS)]
+        beyond = beyond[:np.flatnonzero((beyond & 0xC0) != 0x80)[max(LENGTHS) - 1]] if len(beyond) == 4 * max(LENGTHS) else beyond
+        offsets = block.offsets if len(block) > 1 else np.array([0, stop - begin + len(beyond)])
+        grams, bounds, letters = ngram_buckets(Block(block.rows, block.data[begin:stop + len(beyond)], offsets))
+        own = int(((block.data[begin:stop] & 0xC0) != 0x80).sum())
+        owner = np.repeat(np.arange(len(block)), np.diff(bounds))[:own]
+        for gram in grams:
+            pair, n = np.unique(owner * BUCKETS + gram[:own], return_counts=True)
+            yield *np.divmod(pair, BUCKETS), n, letters
+        begin = stop
+        if begin >= len(block.data):
+            return
+
+
 def count_ngrams(labelled: DataFrame) -> DataFrame:
     """``(lang, bucket, n)`` over all texts with a language."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
         for block in blocks(batches):
-            grams, bounds, _ = ngram_buckets(block)
             langs = np.array(block.rows.column("lang").to_pylist(), object)
-            owner = np.repeat(np.arange(len(block)), np.diff(bounds))
-            for lang in set(langs):
-                mine = (langs == lang)[owner]
-                total = totals.setdefault(lang, np.zeros(BUCKETS, np.int64))
-                for gram in grams:
-                    total += np.bincount(gram[mine], minlength=BUCKETS)
+            for text, bucket, n, _ in counted_ngrams(block):
+                for lang in set(langs):
+                    mine = (langs == lang)[text]
+                    np.add.at(totals.setdefault(lang, np.zeros(BUCKETS, np.int64)), bucket[mine], n[mine])
         for lang, total in totals.items():
             seen = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(seen), pa.string()), pa.array(seen),
@@ -98,14 +119,14 @@ def predict(docs: DataFrame, names: list[str], table: np.ndarray) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, table = shared.value
         for block in blocks(batches):
-            grams, bounds, letters = ngram_buckets(block)
-            known = letters > 0 if names else np.zeros(len(block), bool)
+            known, sums = np.zeros(len(block), bool), np.zeros((len(block), len(names)))
+            for text, bucket, n, letters in counted_ngrams(block) if names else ():
+                known |= letters > 0
+                first = np.flatnonzero(np.diff(text, prepend=-1))
+                if len(first):
+                    sums[text[first]] += np.add.reduceat(table[bucket] * n[:, None], first, axis=0, dtype=np.float64)
             picks, scores = np.zeros(len(block), np.int64), np.zeros(len(block))
             if known.any():
-                filled = np.diff(bounds) > 0
-                sums = np.zeros((len(block), len(names)))
-                for gram in grams:
-                    sums[filled] += np.add.reduceat(table[gram], bounds[:-1][filled], axis=0, dtype=np.float64)
                 picks = sums.argmax(axis=1)
                 odds = np.exp((sums - sums.max(axis=1, keepdims=True)) / len(LENGTHS))
                 scores = np.where(known, odds.max(axis=1) / odds.sum(axis=1), 0.0)
