@@ -165,7 +165,10 @@ def test_groups_stay_whole_when_most_members_miss_the_pivots(spark, monkeypatch,
     assert [found[i].component_id for i in range(150)] == group
 
 
-def test_repeated_bytes_equal_a_scan(docs):
+@pytest.mark.parametrize("common", [repeated_bytes.COMMON, 0])
+def test_repeated_bytes_equal_a_scan(docs, monkeypatch, common):
+    monkeypatch.setattr(repeated_bytes, "COMMON", common)
+    monkeypatch.setattr(repeated_bytes, "BLOCK", 1 << 12)
     found = {}
     for row in repeated_bytes.remove_repeated_bytes(docs).collect():
         found.setdefault(row.doc_id, row)
@@ -278,6 +281,73 @@ def test_stages_decide_row_by_row(spark, data_dir):
         [(1, "clean"), (1, PASSAGE), (None, "clean too"), (2, copy), (3, "other"), (4, blank), (5, blank)])
 
 
+def test_stages_keep_columns_of_any_name(spark, data_dir):
+    names = ["toxicity score", "row key", "kept", "decoded", "spans", "component_id", "bits"]
+    rows = [(i, prose(40, 60 + i), *(f"{name} {i}" for name in names)) for i in range(6)] + [(9, prose(40, 60), *names)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, data_dir)
+    left = {r.doc_id: r for r in docs.collect()}
+    assert sorted(left) == list(range(6)) and all(left[i][name] == f"{name} {i}" for i in left for name in names)
+
+
+def test_rows_are_split_by_keys_without_loss(spark):
+    from tessera.llm.bitmaps import split_by_keys
+    rows = spark.range(-5000, 5000).selectExpr("id", "id * 1234567891 AS `some key`").union(spark.sql("SELECT 1L, NULL"))
+    may, surely_not = split_by_keys(rows, "some key", rows.filter("id % 10 = 0").select("some key"))
+    may, surely_not = ({r.id for r in side.collect() if r["some key"] is not None} for side in (may, surely_not))
+    assert {i for i in range(-5000, 5000) if i % 10 == 0} <= may and len(may) < 1100
+    assert not may & surely_not and len(may | surely_not) == 10_000
+
+
+def test_links_are_joined_over_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "LINKS", 5)
+    draw = random.Random(3)
+    links = [(i, i + 1) for i in range(0, 400) if i % 40] + [(draw.randrange(1000, 1400), draw.randrange(1000, 1400)) for _ in range(150)]
+    draw.shuffle(links)
+    group = {x: x for link in links for x in link}
+    for _ in group:
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    found = near_duplicates.join_groups(spark.createDataFrame(links, "a long, b long").repartition(20))
+    assert dict(map(tuple, found.collect())) == {x: g for x, g in group.items() if x != g}
+
+
+def test_many_notices_and_addresses_equal_a_plain_scan(spark):
+    """One very long text each; all addresses are made up."""
+    draw = random.Random(4)
+    notices = ["under the MIT License, ", "Apache-License version 2; ", "CC-BY (NC) ", "of course "]
+    licence = "".join(draw.choice(notices) for _ in range(100_000))
+    log = "".join(f"from {draw.randrange(400)}.{draw.randrange(256)}.0.{draw.randrange(256)} ok\n" for _ in range(100_000))
+    docs = spark.createDataFrame([(1, licence), (2, log)], "doc_id long, text string")
+    words = " ".join(re.findall("[a-z0-9]+", licence.lower()))
+    phrases = {"mit": "under the mit license", "apache-2": "apache license version 2", "cc-by-nc": "cc by nc"}
+    expected, place = [], {0: 0}
+    for number, m in enumerate(re.finditer(" ", words), 1):
+        place[m.end()] = number
+    for label, phrase in phrases.items():
+        expected += [(place[m.start()], label) for m in re.finditer(phrase, words)]
+    found = by_id(licenses.find_licenses(docs.filter("doc_id = 1")))[1].notices
+    assert [(n.first_word, n.label) for n in found if n.tier == 0] == sorted(expected)
+    valid = [(m.start(), m.end()) for m in re.finditer(r"[0-9]+(?:\.[0-9]+){3}", log) if int(m[0].split(".")[0]) < 256]
+    found = personal_data.find_personal_data(docs.filter("doc_id = 2"), ["doc_id"]).first().spans
+    assert [(s.start, s.end) for s in found if s.kind == "ip"] == valid
+
+
+def test_long_texts_have_the_language_of_their_parts(spark, monkeypatch):
+    texts = [(1, prose(3000, 1), "aa"), (2, prose(3000, 2).replace("a", "ж").replace("e", "я€𐐀"), "bb")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    def run():
+        names, table = languages.fit(docs)
+        return names, table.tolist(), languages.predict(docs, names, table).orderBy("doc_id").collect()
+    whole = run()
+    monkeypatch.setattr(languages, "PIECE", 777)
+    monkeypatch.setattr("tessera.llm.blocks.BLOCK_TEXTS", 1)
+    pieces = run()
+    assert pieces[:2] == whole[:2] and [r.lang_pred for r in whole[2]] == ["aa", "bb"]
+    assert [r.score for r in pieces[2]] == pytest.approx([r.score for r in whole[2]])
+
+
 def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, data_dir):
     left = corpus_pipeline.run(spark, data_dir).collect()
     ids = Counter(r.doc_id for r in left)
