@@ -8,10 +8,12 @@ document with a smaller id.
 2. Grams seen as anchors are exchanged; only strings whose anchor is used more
    than once can repeat.  This leaves a small part of most corpora and loses none.
 3. These strings go, as stretches of text that share an anchor, to the task of
-   their anchor.  A stretch that a block holds many times is sent once.  The task
-   sorts all suffixes: it sorts and names the triples at two of three places,
-   sorts the string of names in the same way, and merges in the other suffixes.
-   Comparing adjacent prefixes then gives the smallest id for each string.
+   their anchor.  A stretch that a block holds many times is sent once, and those
+   of very common anchors are dealt out by the text next to the anchor as well.
+   The task sorts all suffixes, a part of the anchors at a time: it sorts and names
+   the triples at two of three places, sorts the string of names in the same way,
+   and merges in the other suffixes.  Comparing adjacent prefixes then gives the
+   smallest id for each string.
 4. Each block applies the answers to its texts.
 
 Edge cases: null, empty and short texts have nothing to remove.  Rows that
@@ -30,20 +32,27 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.blocks import blocks, packed, span_hashes
+from tessera.llm.blocks import blocks, mix, packed, span_hashes
+from tessera.session import work_path
 from tessera.sources import read_table
 
 LENGTH = 50
 GRAM = 16
-BLOCK = 4 << 20
+BLOCK = 2 << 20
 # Stretches of a bucket are sorted in so many parts, which keeps the arrays small.
-PARTS = 64
+PARTS = 16
+# An anchor that more blocks use than this is common, and the text next to it counts too.
+COMMON = 256
 NO_ID = np.iinfo(np.int64).max
 BLOCK_FIELDS = "block long, doc_ids array<long>, sizes array<long>, data binary"
 
 
 def store_blocks(docs: DataFrame) -> DataFrame:
-    """Save the texts as a table bucketed by block, so that later joins by block don't move them."""
+    """Save the texts bucketed by block, so that later joins by block don't move them.
+
+    Only tables can be bucketed; the table's name is dropped at once, and the
+    files stay in the work folder.
+    """
     spark = docs.sparkSession
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,15 +66,18 @@ def store_blocks(docs: DataFrame) -> DataFrame:
     name = f"text_blocks_{uuid.uuid4().hex}"
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     stored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, BLOCK_FIELDS)
-    stored.write.option("compression", "zstd").bucketBy(parts, "block").saveAsTable(name)
-    return spark.table(name)
+    (stored.write.option("compression", "zstd").option("path", work_path(spark, "text-blocks"))
+     .bucketBy(parts, "block").saveAsTable(name))
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
 
 
-def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor, first string and number of strings of each stretch: neighbouring strings with one anchor."""
+def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor, its place, first string and number of strings of each stretch: neighbouring strings with one anchor."""
     strings = len(data) - LENGTH + 1
     if strings <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     starts = np.arange(len(data) - GRAM + 1)
     grams = span_hashes(data, starts, starts + GRAM)
     bits = max(22, int(len(data)).bit_length())
@@ -87,7 +99,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     first, counts = first[kept], counts[kept]
     # A stretch ends with its text, even if the anchor stays the same.
     ends = offsets[owner[first] + 1] - LENGTH + 1
-    return grams[anchors[first]], first, np.minimum(counts, ends - first)
+    return grams[anchors[first]], anchors[first], first, np.minimum(counts, ends - first)
 
 
 def used_again(anchors: np.ndarray) -> np.ndarray:
@@ -96,27 +108,51 @@ def used_again(anchors: np.ndarray) -> np.ndarray:
     return values[counts > 1]
 
 
+def pieces(target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that brings equal targets together, the distinct targets, and their bounds in it."""
+    order = np.argsort(target, kind="stable")
+    found, first = np.unique(target[order], return_index=True)
+    return order, found, np.r_[first, len(order)]
+
+
 def exchange_anchors(table: DataFrame, buckets: int) -> DataFrame:
-    """``(block, shared)``: the anchors of each block that other blocks use too."""
+    """``(block, shared, common)``: the anchors of each block that other blocks use too, and those that very many use."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
             anchors = np.unique(stretches(np.frombuffer(row["data"], np.uint8), np.r_[0, np.cumsum(row["sizes"])].astype(np.int64))[0])
-            target = (anchors % np.uint64(buckets)).astype(np.int64)
-            anchors = anchors[np.argsort(target, kind="stable")]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(buckets)), pa.array(np.full(buckets, row["block"])),
-                 packed(anchors, np.searchsorted(np.sort(target), np.arange(buckets + 1)))], ["bucket", "block", "anchors"])
+            order, found, bounds = pieces((anchors % np.uint64(buckets)).astype(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), row["block"])),
+                                              packed(anchors[order], bounds)], ["bucket", "block", "anchors"])
 
     def match(group: pa.Table) -> pa.Table:
         lists = [np.frombuffer(x, np.uint64) for x in group["anchors"].to_pylist()]
-        shared = used_again(np.concatenate(lists))
-        found = [x[np.isin(x, shared, assume_unique=True)].tobytes() for x in lists]
-        return pa.table({"block": group["block"], "shared": pa.array(found, pa.binary())})
+        values, counts = np.unique(np.concatenate(lists), return_counts=True)
+        held = [[x[np.isin(x, values[counts > least], assume_unique=True)].tobytes() for x in lists] for least in (1, COMMON)]
+        return pa.table({"block": group["block"], "shared": pa.array(held[0], pa.binary()), "common": pa.array(held[1], pa.binary())})
 
     sent = table.select("block", "sizes", "data").mapInArrow(send, "bucket long, block long, anchors binary")
-    return (sent.groupBy("bucket").applyInArrow(match, "block long, shared binary")
-            .groupBy("block").agg(F.collect_list("shared").alias("shared")))
+    return (sent.groupBy("bucket").applyInArrow(match, "block long, shared binary, common binary")
+            .groupBy("block").agg(F.collect_list("shared").alias("shared"), F.collect_list("common").alias("common")))
+
+
+def split_common(data: np.ndarray, common: np.ndarray, anchors: np.ndarray, places: np.ndarray, first: np.ndarray,
+                 counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchors, first strings and counts, with the stretches of common anchors cut in two.
+
+    A string has its anchor at one place, so it holds either the ``reach`` bytes
+    after the anchor or as many before it, and these become part of the anchor.
+    """
+    reach = (LENGTH - GRAM) // 2
+    often = np.isin(anchors, common)
+    anchors_, places, first_, counts_ = (x[often] for x in (anchors, places, first, counts))
+    # Strings from here on hold what follows the anchor.
+    turn = np.clip(places + GRAM + reach - LENGTH, first_, first_ + counts_)
+    before, after = turn > first_, turn < first_ + counts_
+    head = mix(anchors_[before] ^ span_hashes(data, places[before] - reach, places[before]))
+    tail = mix(~anchors_[after] ^ span_hashes(data, places[after] + GRAM, places[after] + GRAM + reach))
+    return (np.r_[anchors[~often], head, tail], np.r_[first[~often], first_[before], turn[after]],
+            np.r_[counts[~often], (turn - first_)[before], (first_ + counts_ - turn)[after]])
 
 
 def shared_stretches(row: dict) -> tuple:
@@ -128,10 +164,10 @@ def shared_stretches(row: dict) -> tuple:
     data = np.frombuffer(row["data"], np.uint8)
     offsets = np.r_[0, np.cumsum(row["sizes"])].astype(np.int64)
     ids = np.array([NO_ID if x is None else x for x in row["doc_ids"]], np.int64)
-    anchors, first, counts = stretches(data, offsets)
-    shared = np.concatenate([used_again(anchors), *(np.frombuffer(x, np.uint64) for x in row["shared"] or [])])
-    kept = np.isin(anchors, shared)
-    anchors, first, counts = anchors[kept], first[kept], counts[kept]
+    anchors, places, first, counts = stretches(data, offsets)
+    told = [np.frombuffer(b"".join(row[c] or []), np.uint64) for c in ("shared", "common")]
+    kept = np.isin(anchors, np.r_[used_again(anchors), told[0]])
+    anchors, first, counts = split_common(data, told[1], *(x[kept] for x in (anchors, places, first, counts)))
     texts = span_hashes(data, first, first + counts + LENGTH - 1) ^ counts.astype(np.uint64)
     _, chosen, number = np.unique(texts, return_index=True, return_inverse=True)
     owner = ids[np.searchsorted(offsets, first, side="right") - 1]
@@ -222,53 +258,44 @@ def compare_stretches(joined: DataFrame, buckets: int) -> DataFrame:
         for row in (row for batch in batches for row in batch.to_pylist()):
             _, data, _, anchors, first, counts, _, _, chosen, least = shared_stretches(row)
             part = (anchors[chosen] % np.uint64(buckets * PARTS)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            target = part // PARTS
-            chosen, least, number = chosen[order], least[order], order
-            bounds = np.searchsorted(target[order], np.arange(buckets + 1))
-            sizes = counts[chosen] + LENGTH - 1
-            ends = np.r_[0, np.cumsum(sizes)]
+            order, found, bounds = pieces(part // PARTS)
+            mine = chosen[order]
+            sizes = counts[mine] + LENGTH - 1
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(buckets)), pa.array(np.full(buckets, row["block"])),
-                 packed(data[spread_out(first[chosen], sizes)], ends[bounds]), packed(counts[chosen].astype(np.int32), bounds),
-                 packed(least, bounds), packed(number.astype(np.int32), bounds),
-                 packed((part[order] % PARTS).astype(np.uint8), bounds)],
+                [pa.array(found), pa.array(np.full(len(found), row["block"])),
+                 packed(data[spread_out(first[mine], sizes)], np.r_[0, np.cumsum(sizes)][bounds]),
+                 packed(counts[mine].astype(np.int32), bounds), packed(least[order], bounds),
+                 packed(order.astype(np.int32), bounds), packed((part[order] % PARTS).astype(np.uint8), bounds)],
                 ["bucket", "block", "data", "counts", "least", "number", "part"])
 
     def match(group: pa.Table) -> pa.Table:
-        group = group.filter(pa.array([len(x) > 0 for x in group["number"].to_pylist()], pa.bool_()))
         joined = lambda name, kind: np.frombuffer(b"".join(group[name].to_pylist()), kind)
         data, counts, least, number, part = (joined(*x) for x in (
             ("data", np.uint8), ("counts", np.int32), ("least", np.int64), ("number", np.int32), ("part", np.uint8)))
-        empty = pa.table({"block": pa.array([], pa.int64()), **{c: pa.array([], pa.binary()) for c in ("number", "place", "low")}})
-        if not len(number):
-            return empty
         counts = counts.astype(np.int64)
         first = np.r_[0, np.cumsum(counts + LENGTH - 1)[:-1]]
-        # A stretch that several blocks sent is sorted once, under its smallest id.
-        _, chosen, same = np.unique(span_hashes(data, first, first + counts + LENGTH - 1) ^ counts.astype(np.uint64),
-                                    return_index=True, return_inverse=True)
-        smallest = np.full(len(chosen), NO_ID)
-        np.minimum.at(smallest, same, least)
-        sizes = counts[chosen]
-        begins = np.r_[0, np.cumsum(sizes)]
-        answers = np.empty(begins[-1], np.int64)
-        by_part = np.argsort(part[chosen], kind="stable")
-        ends = np.searchsorted(part[chosen][by_part], np.arange(PARTS + 1))
-        for mine in (by_part[x:y] for x, y in zip(ends[:-1], ends[1:]) if y > x):
-            lengths = sizes[mine] + LENGTH - 1
-            text = data[spread_out(first[chosen[mine]], lengths)]
-            strings = spread_out(np.r_[0, np.cumsum(lengths)[:-1]], sizes[mine])
-            answers[spread_out(begins[mine], sizes[mine])] = smallest_ids(text, strings, np.repeat(smallest[mine], sizes[mine]))
-        owner = np.repeat(np.arange(len(counts)), counts)
-        low = answers[spread_out(begins[same], counts)]
-        found = np.flatnonzero(low < least[owner])
-        sent = [len(x) // 4 for x in group["number"].to_pylist()]
-        source = np.repeat(np.arange(len(sent)), sent)[owner[found]]
-        bounds = np.searchsorted(source, np.arange(len(sent) + 1))
-        place = (np.arange(len(owner)) - np.repeat(np.r_[0, np.cumsum(counts)[:-1]], counts))[found]
-        return pa.table({"block": group["block"], "number": packed(number[owner[found]], bounds),
-                         "place": packed(place.astype(np.int32), bounds), "low": packed(low[found], bounds)})
+        source = np.repeat(np.arange(len(group)), [len(x) // 4 for x in group["number"].to_pylist()])
+        texts = span_hashes(data, first, first + counts + LENGTH - 1) ^ counts.astype(np.uint64)
+        answers = [(np.zeros(0, np.int64),) * 4]
+        for mine in (np.flatnonzero(part == p) for p in np.unique(part)):
+            # A stretch that several blocks sent is sorted once, under its smallest id.
+            _, chosen, same = np.unique(texts[mine], return_index=True, return_inverse=True)
+            smallest = np.full(len(chosen), NO_ID)
+            np.minimum.at(smallest, same, least[mine])
+            sizes = counts[mine][chosen]
+            lengths = sizes + LENGTH - 1
+            text = data[spread_out(first[mine][chosen], lengths)]
+            strings = spread_out(np.r_[0, np.cumsum(lengths)[:-1]], sizes)
+            low = smallest_ids(text, strings, np.repeat(smallest, sizes))
+            low = low[spread_out(np.r_[0, np.cumsum(sizes)[:-1]][same], counts[mine])]
+            owner = np.repeat(mine, counts[mine])
+            place = np.arange(len(owner)) - np.repeat(np.r_[0, np.cumsum(counts[mine])[:-1]], counts[mine])
+            found = np.flatnonzero(low < least[owner])
+            answers.append((source[owner[found]], number[owner[found]], place[found], low[found]))
+        source, number, place, low = map(np.concatenate, zip(*answers))
+        order, found, bounds = pieces(source)
+        return pa.table({"block": group["block"].take(pa.array(found)), "number": packed(number[order].astype(np.int32), bounds),
+                         "place": packed(place[order].astype(np.int32), bounds), "low": packed(low[order], bounds)})
 
     sent = joined.mapInArrow(send, "bucket long, block long, data binary, counts binary, least binary, number binary, part binary")
     return sent.groupBy("bucket").applyInArrow(match, "block long, number binary, place binary, low binary")
@@ -277,10 +304,10 @@ def compare_stretches(joined: DataFrame, buckets: int) -> DataFrame:
 def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, kept)`` for each row; ``kept`` has the bytes that are left."""
     table = store_blocks(docs)
-    buckets = max(1, -(-table.count() // 4))
+    buckets = max(1, table.count())
     anchors = exchange_anchors(table, buckets)
     joined = table.join(anchors, "block", "left")
-    answers = (compare_stretches(joined.select("block", "doc_ids", "sizes", "data", "shared"), buckets)
+    answers = (compare_stretches(joined.select("block", "doc_ids", "sizes", "data", "shared", "common"), buckets)
                .groupBy("block").agg(*(F.collect_list(c).alias(c) for c in ("number", "place", "low"))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
