@@ -14,7 +14,7 @@ import re
 from collections.abc import Callable, Iterator
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import HASHTAG, hashtag_count, hashtags, utc_date
@@ -76,6 +76,17 @@ def hashtag_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_tag_uses(posts(spark, data_dir))
 
 
+def trending_hashtags(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` tags of each day whose uses rose most over a daily share of the seven days before."""
+    uses = hashtag_daily_trend(spark, data_dir).withColumn("date", F.unix_date("day"))
+    week = Window.partitionBy("tag").orderBy("date").rangeBetween(-7, -1)
+    rising = (uses.withColumn("week_before", F.coalesce(F.sum("uses").over(week), F.lit(0)))
+              .withColumn("rise", 7 * F.col("uses") - F.col("week_before")).where("rise > 0"))
+    best = Window.partitionBy("day").orderBy(F.desc("rise"), "tag")
+    return (rising.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("day", "rank", "tag", "uses", "week_before", "rise"))
+
+
 def distinct_tags(text: str | None) -> list[str]:
     """The different lower-cased hashtags of a text, in order."""
     return sorted({tag.lower() for tag in re.findall(r"#\w+", text or "")})
@@ -156,3 +167,13 @@ WITH t AS (SELECT DISTINCT post_id, lower(replace(hashtag, 'İ', 'i' || chr(775)
 SELECT a.tag AS tag_a, b.tag AS tag_b, COUNT(*) AS n_posts
 FROM t a JOIN t b ON a.post_id = b.post_id AND a.tag < b.tag GROUP BY 1, 2
 """
+
+TRENDING_HASHTAGS_SQL = f"""
+WITH u AS (SELECT CAST(posted_at AS DATE) AS day, lower(replace(hashtag, 'İ', 'i' || chr(775))) AS tag, COUNT(*) AS uses
+           FROM ({_OCCURRENCES_SQL}) GROUP BY 1, 2),
+w AS (SELECT *, CAST(COALESCE(SUM(uses) OVER (PARTITION BY tag ORDER BY day RANGE BETWEEN INTERVAL 7 DAY PRECEDING
+                                              AND INTERVAL 1 DAY PRECEDING), 0) AS BIGINT) AS week_before FROM u),
+r AS (SELECT *, 7 * uses - week_before AS rise, ROW_NUMBER() OVER (PARTITION BY day ORDER BY 7 * uses - week_before DESC, tag) AS rank
+      FROM w WHERE 7 * uses > week_before)
+SELECT day, CAST(rank AS INTEGER) AS rank, tag, uses, week_before, rise FROM r WHERE rank <= 10
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.time import utc_date, utc_hour_start
 from tessera.operators.relational import top_k
-from tessera.session import checkpointed, mark_written, save_mode, work_path
+from tessera.session import checkpointed, mark_written, save_mode, stored, work_path
 from tessera.sources import read_table, read_text_lines
 
 # Client, literal ' - - ', bracketed time, quoted request, three-character
@@ -240,10 +240,14 @@ def endpoint_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
                           ((F.col("client_errors") + F.col("server_errors")) / F.col("requests")).cast("double"))
 
 
+def is_hit() -> F.Column:
+    """A POST to a login or remote-call endpoint."""
+    return (F.col("method") == "POST") & F.split_part("endpoint", F.lit("?"), F.lit(1)).isin(*ATTACK_ENDPOINTS)
+
+
 def suspicious_clients(spark: SparkSession, data_dir: str, min_hits: int = 100) -> DataFrame:
     """Clients with at least ``min_hits`` POSTs to login or remote-call endpoints."""
-    path = F.split_part(F.col("endpoint"), F.lit("?"), F.lit(1))
-    hits = requests(spark, data_dir).where((F.col("method") == "POST") & path.isin(*ATTACK_ENDPOINTS))
+    hits = requests(spark, data_dir).where(is_hit())
     return (hits.groupBy("ip_address")
             .agg(F.count(F.lit(1)).alias("hits"),
                  F.count(F.when(F.col("status") >= 400, 1)).alias("failed"),
@@ -253,6 +257,28 @@ def suspicious_clients(spark: SparkSession, data_dir: str, min_hits: int = 100)
             .orderBy(F.col("hits").desc(), F.col("ip_address").asc()))
 
 
+def attack_impact(spark: SparkSession, data_dir: str, min_hits: int = 100) -> DataFrame:
+    """What other visitors asked for, and how often the server failed them, in the minutes of each attack and outside.
+
+    The log is parsed once and reduced to a row per client and minute.
+    """
+    minute = F.date_trunc("minute", F.try_to_timestamp("timestamp", F.lit(LOG_TIME_FORMAT)))
+    activity = stored(requests(spark, data_dir).groupBy("ip_address", minute.alias("minute")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status").between(500, 599)).alias("errors"),
+        F.count_if(is_hit()).alias("hits")), "client-minutes")
+    attackers = activity.groupBy("ip_address").agg(F.sum("hits").alias("hits")).where(F.col("hits") >= min_hits).select("ip_address")
+    timed = activity.where("minute is not null")
+    visits = stored(timed.join(attackers, "ip_address", "left_anti").groupBy("minute").agg(
+        F.sum("requests").alias("requests"), F.sum("errors").alias("errors")), "visits-by-minute")
+    total = visits.agg(F.sum("requests").alias("requests"), F.sum("errors").alias("errors")).first()
+    during = timed.where("hits > 0").select("ip_address", "minute").join(visits, "minute", "left").groupBy("ip_address").agg(
+        F.count(F.lit(1)).alias("minutes"), F.sum("requests").alias("requests"), F.sum("errors").alias("errors"))
+    minutes, asked, failed = (F.coalesce(c, F.lit(0)) for c in ("minutes", "requests", "errors"))
+    return attackers.join(during, "ip_address", "left").select(
+        "ip_address", minutes.alias("attack_minutes"), asked.alias("during_requests"), failed.alias("during_errors"),
+        (F.lit(total.requests or 0) - asked).alias("outside_requests"), (F.lit(total.errors or 0) - failed).alias("outside_errors"))
+
+
 def sessionize(events: DataFrame, key: str, ts: str, tiebreak: str, gap_seconds: int = 1800,
                chunk_seconds: int = 3600) -> DataFrame:
     """Split each key's events into sessions separated by more than ``gap_seconds`` idle.
@@ -427,6 +453,20 @@ GROUP BY ip_address HAVING COUNT(*) >= 100
 ORDER BY hits DESC, ip_address
 """
 
+ATTACK_IMPACT_SQL = f"""
+WITH t AS (SELECT ip_address, date_trunc('minute', ts) AS minute, status, coalesce(method = 'POST'
+             AND split_part(endpoint, '?', 1) IN ('/xmlrpc.php', '/wp-login.php'), FALSE) AS hit FROM ({_TIMED_SQL})),
+a AS (SELECT ip_address FROM t WHERE hit GROUP BY 1 HAVING COUNT(*) >= 100),
+v AS (SELECT minute, COUNT(*) AS n, COUNT(*) FILTER (WHERE status BETWEEN 500 AND 599) AS e
+      FROM t ANTI JOIN a USING (ip_address) WHERE minute IS NOT NULL GROUP BY 1),
+m AS (SELECT DISTINCT ip_address, minute FROM t SEMI JOIN a USING (ip_address) WHERE hit AND minute IS NOT NULL)
+SELECT ip_address, COUNT(*) AS attack_minutes, CAST(COALESCE(SUM(n), 0) AS BIGINT) AS during_requests,
+       CAST(COALESCE(SUM(e), 0) AS BIGINT) AS during_errors,
+       CAST((SELECT SUM(n) FROM v) - COALESCE(SUM(n), 0) AS BIGINT) AS outside_requests,
+       CAST((SELECT SUM(e) FROM v) - COALESCE(SUM(e), 0) AS BIGINT) AS outside_errors
+FROM m LEFT JOIN v USING (minute) GROUP BY 1
+"""
+
 CLIENT_SESSIONS_SQL = f"""
 WITH t AS (SELECT ip_address, line_no, CAST(ts AS TIMESTAMP) AS ts, epoch(ts) AS s
            FROM ({_TIMED_SQL}) WHERE ts IS NOT NULL),

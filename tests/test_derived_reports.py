@@ -94,3 +94,9 @@ def test_page_ranks_match_plain_loops(spark, sf0001):
     assert {page: row["moves_in"] for page, row in found.items()} == {page: into[page] for page in pages}
     assert all(abs(found[page]["page_rank"] - rank) < 1e-12 for page, rank in ranks.items())
     assert abs(sum(ranks.values()) - 1) < 1e-9
+
+
+def test_attack_impact_and_trends_match_sql(spark, sf001):
+    from tessera.plans import posts, weblog
+    assert_same_rows(weblog.attack_impact(spark, sf001), sf001, weblog.ATTACK_IMPACT_SQL)
+    assert_same_rows(posts.trending_hashtags(spark, sf001), sf001, posts.TRENDING_HASHTAGS_SQL)
