@@ -6,8 +6,10 @@ short vector per term; the product of two vectors says what the pair adds, such
 as an insult next to the mention of a group.
 
 The machine is fitted on a sample of at most ``MAX_TRAINING_TEXTS`` labelled
-texts, drawn by a hash of their ids.  Terms that tell the classes apart in the
-sample are kept.  Every text is scored in full.
+texts, drawn by a hash of their ids.  It learns from the ``KEPT_TERMS`` (1,024)
+terms that tell the classes apart best on their own.  That costs pairs of terms of
+which neither stands out alone; with all terms of a sample this small, the machine
+learns its accidents and misses more toxic texts.  Every text is scored in full.
 
 Edge cases: null and empty texts have no terms and get the score of the bias.
 Without labels of both classes the score is the share of toxic labels (0
