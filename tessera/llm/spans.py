@@ -44,24 +44,23 @@ def matches(text: str, pattern: str, context: int = 32, spaces: bool = False) ->
     matches, and the lengths of cuts and matches are added up.
     """
 
-    def long(part: str) -> str:
-        return f"coalesce(char_length({part}), 0)"
-
-    def blanks(part: str) -> str:
-        return f"{long(part)} - {long(f'''replace({part}, ' ', '')''')}" if spaces else "0"
-
-    cuts = f"""zip_with(split({text}, {pattern}), regexp_extract_all({text}, {pattern}, 0),
-                 (piece, value) -> named_struct('piece', piece, 'value', value))"""
+    def measured(name: str, part: str) -> str:
+        blanks = f"char_length({part}) - char_length(replace({part}, ' ', ''))" if spaces else "0"
+        # What follows the last match doesn't matter.
+        return (f"'{name}', if(value is null, 0, char_length({part})), "
+                f"'{name}_spaces', if(value is null, 0, {blanks})")
+
+    cuts = f"""zip_with(split({text}, {pattern}), regexp_extract_all({text}, {pattern}, 0), (piece, value) -> named_struct(
+        'value', value, 'before', if(value is null, '', right(piece, {context})),
+        {measured('skipped', 'piece')}, {measured('long', 'value')}))"""
     return running(
         cuts, "named_struct('at', 0, 'spaces', 0)",
-        lambda state, x: f"""named_struct('at', {state}.at + {long(f'{x}.piece')} + {long(f'{x}.value')},
-            'spaces', {state}.spaces + {blanks(f'{x}.piece')} + {blanks(f'{x}.value')})""",
+        lambda state, x: f"""named_struct('at', {state}.at + {x}.skipped + {x}.long,
+            'spaces', {state}.spaces + {x}.skipped_spaces + {x}.long_spaces)""",
         lambda state, x: f"""if({x}.value is null, cast(array() as array<struct<{SPAN}>>), array(named_struct(
-            'start', {state}.at + {long(f'{x}.piece')},
-            'end', {state}.at + {long(f'{x}.piece')} + {long(f'{x}.value')},
-            'value', {x}.value, 'before', right({x}.piece, {context}),
-            'first_space', {state}.spaces + {blanks(f'{x}.piece')},
-            'last_space', {state}.spaces + {blanks(f'{x}.piece')} + {blanks(f'{x}.value')})))""",
+            'start', {state}.at + {x}.skipped, 'end', {state}.at + {x}.skipped + {x}.long, 'value', {x}.value, 'before', {x}.before,
+            'first_space', {state}.spaces + {x}.skipped_spaces,
+            'last_space', {state}.spaces + {x}.skipped_spaces + {x}.long_spaces)))""",
         f"struct<{SPAN}>")
 
 
