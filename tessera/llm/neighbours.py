@@ -108,6 +108,8 @@ def fit_index(sample: np.ndarray) -> Index:
     asked = turned[draw.permutation(len(turned))[:512]]
     near = np.argsort(squares_between(asked, turned), axis=1)[:, 1:NEAREST + 1]
     place = np.argsort(np.argsort(squares_between(asked, centres), axis=1), axis=1)
+    if len(sample) < 2 * LISTS * NEAREST:  # lists too short to hold enough neighbours
+        return Index(rotation, centres, len(centres))
     needed = np.sort(np.take_along_axis(place, own[near], 1).ravel())
     return Index(rotation, centres, int(needed[int(FOUND * (len(needed) - 1))]) + 1 if len(needed) else len(centres))
 
@@ -213,10 +215,12 @@ def surely_within(ids: np.ndarray, asked: np.ndarray, sample_ids: np.ndarray, sa
     """Distance from each query within which the sample already has enough neighbours."""
     away = squares_between(asked, sample)
     away[ids[:, None] == sample_ids] = np.inf
-    if away.shape[1] < NEAREST:
+    # Twice as many as needed, since a few of them may be abandoned or not probed.
+    enough = 2 * NEAREST
+    if away.shape[1] < enough:
         return np.full(len(asked), np.inf)
     norms = (asked ** 2).sum(axis=1) + (sample ** 2).sum(axis=1).max()
-    return np.sqrt(np.maximum(np.partition(away, NEAREST - 1, axis=1)[:, NEAREST - 1], 0) + 1e-9 * norms)
+    return np.sqrt(np.maximum(np.partition(away, enough - 1, axis=1)[:, enough - 1], 0) + 1e-9 * norms)
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame) -> DataFrame:
