@@ -257,6 +257,12 @@ def suspicious_clients(spark: SparkSession, data_dir: str, min_hits: int = 100)
             .orderBy(F.col("hits").desc(), F.col("ip_address").asc()))
 
 
+def failed_logins(lines: DataFrame) -> DataFrame:
+    """(ip_address, day, line_no) of hits that the server refused or failed; hits without a readable time are left out."""
+    failed = with_utc_time(parse_requests(lines).where(is_hit() & (F.col("status") >= 400)))
+    return failed.select("ip_address", utc_date("ts").alias("day"), "line_no")
+
+
 def attack_impact(spark: SparkSession, data_dir: str, min_hits: int = 100) -> DataFrame:
     """What other visitors asked for, and how often the server failed them, in the minutes of each attack and outside.
 
@@ -453,6 +459,14 @@ GROUP BY ip_address HAVING COUNT(*) >= 100
 ORDER BY hits DESC, ip_address
 """
 
+LOGIN_ALERTS_SQL = f"""
+WITH f AS (SELECT ip_address, CAST(ts AS DATE) AS day, line_no FROM ({_TIMED_SQL})
+           WHERE method = 'POST' AND split_part(endpoint, '?', 1) IN ('/xmlrpc.php', '/wp-login.php')
+             AND status >= 400 AND ts IS NOT NULL)
+SELECT ip_address, day, line_no FROM f
+QUALIFY ROW_NUMBER() OVER (PARTITION BY ip_address, day ORDER BY line_no) = 5
+"""
+
 ATTACK_IMPACT_SQL = f"""
 WITH t AS (SELECT ip_address, date_trunc('minute', ts) AS minute, status, coalesce(method = 'POST'
              AND split_part(endpoint, '?', 1) IN ('/xmlrpc.php', '/wp-login.php'), FALSE) AS hit FROM ({_TIMED_SQL})),

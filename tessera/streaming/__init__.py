@@ -7,6 +7,7 @@ from tessera.streaming.jobs import (
     ingest_counts,
     ingest_log,
     log_ingest_stream,
+    login_alerts_stream,
     ratings_histogram_stream,
     request_counts_stream,
     station_extremes_stream,
@@ -17,7 +18,7 @@ from tessera.streaming.jobs import (
 
 __all__ = [
     "customer_spend_stream", "hashtag_daily_stream", "incremental_observations_load", "ingest_counts", "ingest_log",
-    "log_ingest_stream",
+    "log_ingest_stream", "login_alerts_stream",
     "ratings_histogram_stream", "request_counts_stream", "station_extremes_stream", "status_windows_stream",
     "top_clients_now", "word_count_stream",
 ]

@@ -15,11 +15,14 @@ table exactly-once.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tessera.functions import hashtags, money, round_to, tenths_c_to_f, tokens_unicode, utc_date
 from tessera.operators.batches import read_written
@@ -157,6 +160,45 @@ def log_ingest_stream(spark: SparkSession, source: str, checkpoint: str, target:
     return read_written(spark, target, REQUESTS_SCHEMA).select(*REQUEST_COLUMNS)
 
 
+ALERTS_SCHEMA = "ip_address STRING, day DATE, line_no BIGINT"
+
+
+def _earliest(limit: int):
+    """Keep what can still matter of each piece, so that a busy attacker sends few rows to its group."""
+    def keep(pieces):
+        for rows in pieces:
+            yield rows.sort_values("line_no").groupby(["ip_address", "day"]).head(limit)
+
+    return keep
+
+
+def _alert_at(limit: int):
+    def alert(key, pieces, state):
+        failed = state.get[0] if state.exists else 0
+        if failed < limit:
+            lines = heapq.nsmallest(limit - failed, (line for rows in pieces for line in rows["line_no"]))
+            failed += len(lines)
+            state.update((failed,))
+            if failed == limit:
+                yield pd.DataFrame({"ip_address": [key[0]], "day": [key[1]], "line_no": [lines[-1]]})
+
+    return alert
+
+
+def login_alerts_stream(spark: SparkSession, source: str, checkpoint: str, target: str, limit: int = 5) -> DataFrame:
+    """One alert per client and UTC day, at the ``limit``-th failed login, in the batch that brings its line.
+
+    Log files have to arrive in the order of their lines; within a batch any order
+    will do.  The state is a number per client and day with a failed login.
+    """
+    refuse_taken_target(spark, checkpoint, target)
+    failed = weblog.failed_logins(read_log_stream(spark, source)).mapInPandas(_earliest(limit), ALERTS_SCHEMA)
+    alerts = failed.groupBy("ip_address", "day").applyInPandasWithState(
+        _alert_at(limit), ALERTS_SCHEMA, "failed INT", "append", GroupStateTimeout.NoTimeout)
+    run_available(alerts.writeStream.format("parquet").outputMode("append").option("path", target), checkpoint)
+    return read_written(spark, target, ALERTS_SCHEMA)
+
+
 # Up to so many tasks write the rows of one month.
 WRITERS_PER_MONTH = 8
 

@@ -95,3 +95,30 @@ def test_batches_add_only_changed_keys(spark, tmp_path):
     assert added["count"] == 1
     top = streaming.top_clients_now(spark, str(tmp_path / "sink"), 1).first()
     assert tuple(top) == ("10.0.0.7", 5)
+
+
+def test_login_alerts_do_not_depend_on_batches(spark, tmp_path):
+    """Each alert appears with the wave that brings its line, once, also after a stop before the checkpoint."""
+    # Made-up log lines for the test: three clients try to log in around midnight, one of them successfully.
+    lines = []
+    for number in range(1, 121):
+        client, status = f"10.0.0.{number % 3}", 200 if number % 3 == 2 else 403
+        day = "02" if number > 60 and number % 5 else "01"  # some lines of the first day come late
+        lines.append((number, f'{client} - - [{day}/Jan/2021:00:30:00 +0000] "POST /wp-login.php HTTP/1.1" {status} 10 "-" "x"'))
+    failed = weblog.failed_logins(spark.createDataFrame(lines, "line_no BIGINT, value STRING")).collect()
+    groups = {}
+    for row in sorted(failed, key=lambda r: r.line_no):
+        groups.setdefault((row.ip_address, row.day), []).append(row.line_no)
+    want = {(*key, numbers[4]) for key, numbers in groups.items() if len(numbers) >= 5}
+    assert len(want) == 4
+    (tmp_path / "in").mkdir()
+    args = (spark, f"{tmp_path}/in/*", str(tmp_path / "cp"), str(tmp_path / "alerts"))
+    for start in range(0, 120, 17):
+        wave = lines[start:start + 17]
+        (tmp_path / "in" / f"w{start}").write_text("".join(f"{number}\t{line}\n" for number, line in reversed(wave)))
+        got = [tuple(r) for r in streaming.login_alerts_stream(*args).collect()]
+        assert sorted(got) == sorted(alert for alert in want if alert[2] <= wave[-1][0])
+    last = max((p for p in (tmp_path / "cp" / "commits").iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+    assert sorted(map(tuple, streaming.login_alerts_stream(*args).collect())) == sorted(want)
