@@ -121,14 +121,14 @@ def probability(prior: float, yes: list[tuple[float, float]]) -> Column:
     return 1 / (1 + F.exp(-odds))
 
 
-def reliabilities(patterns: DataFrame) -> tuple[float, list[tuple[float, float]]]:
+def reliabilities(patterns: DataFrame, rounds: int = ROUNDS) -> tuple[float, list[tuple[float, float]]]:
     """Share of true spans, and how often each labeler says yes to true and to false ones, by expectation-maximisation.
 
     ``patterns`` has the number ``n`` of spans for each combination of ``votes``.
     """
     prior, yes = 0.7, [(0.8, 0.4)] * LABELERS
     truth, vote = F.col("truth"), [F.col("votes")[i] for i in range(LABELERS)]
-    for _ in range(ROUNDS):
+    for _ in range(rounds):
         sums = [F.sum(F.col("n") * truth), F.sum("n")]
         for v in vote:
             sums += [F.sum(F.when(v > 0, F.col("n") * truth).otherwise(0)), F.sum(F.when(v != 0, F.col("n") * truth).otherwise(0)),

@@ -6,6 +6,8 @@ All texts, names, numbers and credentials here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import itertools
+import math
 import os
 import random
 import re
@@ -224,6 +226,55 @@ def test_plain_quality_measures(docs, ranks):
     assert fertility.judge_texts(docs.sparkSession.createDataFrame([(1, letter)], "doc_id long, text string"), ranks).first().kept
 
 
+def test_bands_reject_what_the_plain_rules_accept(spark, ranks):
+    draw = random.Random(3)
+    noise = " ".join("".join(draw.choices("bcdfghjkqvwxzBCDFGHJKQVWXZ0123456789", k=12)) for _ in range(80))
+    docs = spark.createDataFrame([(1, noise)], "doc_id long, text string")
+    judged = fertility.judge_texts(docs, ranks).first()
+    assert not judged.base_failed and not judged.kept and judged.chars_per_token < fertility.BANDS["latin"].min_chars_per_token
+    wide = dict.fromkeys(fertility.SCRIPTS, fertility.Band(0, 100, 1, 0))
+    assert fertility.judge_texts(docs, ranks, wide).first().kept
+
+
+def test_plain_measures_equal_a_scan(docs, rows, ranks):
+    def scan(text):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
+        often = Counter(windows)
+        repeated = {i + step for i, window in enumerate(windows) if often[window] > 1 for step in range(3)}
+        lines = [line for line in (text or "").split("\n") if line.strip(" \t\n\v\f\r")]
+        return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")),
+                len(lines) - len(set(lines)), len(repeated))
+
+    odd = ["a b c\na b c\n\n \n \na b c d", "# x | y\r\n# x | y\r\n", "no\u00a0break \u2028 line\x0b#", "é é é é 🙂 🙂"]
+    made = [(row[0], row[1]) for row in rows] + [(100 + i, text) for i, text in enumerate(odd)]
+    judged = fertility.judge_texts(docs.sparkSession.createDataFrame(made, "doc_id long, text string"), ranks).collect()
+    assert Counter((r.doc_id, r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in judged) == \
+        Counter((doc_id, *scan(text)) for doc_id, text in made)
+
+
+def test_reliabilities_of_labelers_are_recovered(spark):
+    share, yes = 0.6, [(0.9, 0.2), (0.8, 0.3), (0.7, 0.1), (0.95, 0.5), (0.6, 0.25)]
+    counts = []
+    for votes in itertools.product((1, -1), repeat=len(yes)):
+        true, false = (math.prod(p[side] if v > 0 else 1 - p[side] for v, p in zip(votes, yes)) for side in (0, 1))
+        counts.append((list(votes), round(1e6 * (share * true + (1 - share) * false))))
+    found_share, found = personal_data.reliabilities(
+        spark.createDataFrame(counts, "votes array<int>, n long").coalesce(1), rounds=60)
+    assert found_share == pytest.approx(share, abs=0.03)
+    assert all(got == pytest.approx(want, abs=0.03) for got, want in zip(found, yes))
+
+
+def test_the_trained_classifier_rejects_doubtful_spans(spark):
+    real = [(i, f"Please pay to my bank account, IBAN DE{10 + i} 5001 0517 5407 3249 {10 + i}") for i in range(60)]
+    doubtful = [(100 + i, f"part#ZQ{10 + i} ABCD EFGH IJKL MNOP{'' if i % 2 else ' QRST'} of the catalogue") for i in range(20)]
+    docs = spark.createDataFrame(real + doubtful, "doc_id long, text string")
+    proposed = by_id(personal_data.find_candidates(docs, ["doc_id"]))
+    accepted = by_id(personal_data.find_personal_data(docs, ["doc_id"]))
+    assert all(any(s.kind == "iban" for s in row.spans) for row in proposed.values())
+    assert all(any(s.kind == "iban" for s in accepted[i].spans) == (i < 100) for i in accepted)
+
+
 def test_repeated_lines_keep_the_first(docs):
     found = by_id(repeated_lines.remove_repeated_units(docs))
     assert found[6].removed == [] and found[8].removed == [] and len(found[7].removed) > 0
@@ -263,6 +314,20 @@ def test_toxicity_and_language_on_held_out_rows(spark):
     assert all(r.lang_pred == ("aa", "bb")[r.doc_id % 2] for r in predicted)
 
 
+def test_terms_that_are_toxic_only_together(spark):
+    # No sum of two weights and a bias fits all four: neither or both mean toxic, one alone clean.
+    mentions = ["", "blorkish", "snarfel", "blorkish snarfel"]
+    kinds = [0] * 2 + [1] * 4 + [2] * 4 + [3] * 6
+    rows = [(i, f"{prose(12, 5000 + i)} {mentions[kinds[i % 16]]}") for i in range(1600)]
+    labels = [(i, int(kinds[i % 16] in (0, 3))) for i in range(1600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    model = toxicity.learn(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    held = toxicity.score(docs, model).filter(toxicity.fold("doc_id", 4) == 2).collect()
+    right = Counter(kinds[r.doc_id % 16] for r in held if (r.score >= 0.5) == bool(labels[r.doc_id][1]))
+    total = Counter(kinds[r.doc_id % 16] for r in held)
+    assert all(right[kind] >= 0.85 * total[kind] for kind in range(4)), (right, total)
+
+
 def test_only_letters_have_a_language(spark):
     docs = spark.createDataFrame([(1, "plain words", "aa"), (2, "🙂🎉 𝟙𝟚", None), (3, "𐐀𐐁", None)],
                                  "doc_id long, text string, lang string")
