@@ -296,7 +296,7 @@ def read_ratings_mart(spark: SparkSession, target_path: str) -> DataFrame:
     """The last build of the analysis table."""
     builds = read_written(spark, target_path, f"{MART_SCHEMA}, build BIGINT")
     last = builds.agg(F.max("build")).first()[0]
-    return builds.where(F.col("build") == F.lit(last)).drop("build")
+    return builds.where(F.col("build") == F.lit(last)).select(MART_COLUMNS)
 
 
 def ratings_mart(spark: SparkSession, data_dir: str) -> DataFrame:
