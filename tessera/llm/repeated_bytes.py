@@ -10,10 +10,11 @@ document with a smaller id.
 3. These strings go, as stretches of text that share an anchor, to the task of
    their anchor.  A stretch that a block holds many times is sent once, and those
    of very common anchors are dealt out by the text next to the anchor as well.
-   The task sorts all suffixes, a part of the anchors at a time: it sorts and names
-   the triples at two of three places, sorts the string of names in the same way,
-   and merges in the other suffixes.  Comparing adjacent prefixes then gives the
-   smallest id for each string.
+   Equal stretches count as one, and one that differs from all others right next to
+   the anchor shares no string with them.  The task sorts all suffixes of the rest,
+   a part of the anchors at a time: it sorts and names what follows two of three
+   places, sorts the string of names in the same way, and merges in the other
+   suffixes.  Comparing adjacent prefixes then gives the smallest id for each string.
 4. Each block applies the answers to its texts.
 
 Edge cases: null, empty and short texts have nothing to remove.  Rows that
@@ -38,6 +39,8 @@ from tessera.sources import read_table
 
 LENGTH = 50
 GRAM = 16
+# A string holds so many bytes next to its anchor, on one side of it at least.
+REACH = (LENGTH - GRAM) // 2
 BLOCK = 2 << 20
 # Stretches of a bucket are sorted in so many parts, which keeps the arrays small.
 PARTS = 16
@@ -137,21 +140,21 @@ def exchange_anchors(table: DataFrame, buckets: int) -> DataFrame:
 
 
 def split_common(data: np.ndarray, common: np.ndarray, anchors: np.ndarray, places: np.ndarray, first: np.ndarray,
-                 counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchors, first strings and counts, with the stretches of common anchors cut in two.
+                 counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchors, their places, first strings and counts, with the stretches of common anchors cut in two.
 
-    A string has its anchor at one place, so it holds either the ``reach`` bytes
+    A string has its anchor at one place, so it holds either the ``REACH`` bytes
     after the anchor or as many before it, and these become part of the anchor.
     """
-    reach = (LENGTH - GRAM) // 2
     often = np.isin(anchors, common)
-    anchors_, places, first_, counts_ = (x[often] for x in (anchors, places, first, counts))
+    anchors_, places_, first_, counts_ = (x[often] for x in (anchors, places, first, counts))
     # Strings from here on hold what follows the anchor.
-    turn = np.clip(places + GRAM + reach - LENGTH, first_, first_ + counts_)
+    turn = np.clip(places_ + GRAM + REACH - LENGTH, first_, first_ + counts_)
     before, after = turn > first_, turn < first_ + counts_
-    head = mix(anchors_[before] ^ span_hashes(data, places[before] - reach, places[before]))
-    tail = mix(~anchors_[after] ^ span_hashes(data, places[after] + GRAM, places[after] + GRAM + reach))
-    return (np.r_[anchors[~often], head, tail], np.r_[first[~often], first_[before], turn[after]],
+    head = mix(anchors_[before] ^ span_hashes(data, places_[before] - REACH, places_[before]))
+    tail = mix(~anchors_[after] ^ span_hashes(data, places_[after] + GRAM, places_[after] + GRAM + REACH))
+    return (np.r_[anchors[~often], head, tail], np.r_[places[~often], places_[before], places_[after]],
+            np.r_[first[~often], first_[before], turn[after]],
             np.r_[counts[~often], (turn - first_)[before], (first_ + counts_ - turn)[after]])
 
 
@@ -167,13 +170,13 @@ def shared_stretches(row: dict) -> tuple:
     anchors, places, first, counts = stretches(data, offsets)
     told = [np.frombuffer(b"".join(row[c] or []), np.uint64) for c in ("shared", "common")]
     kept = np.isin(anchors, np.r_[used_again(anchors), told[0]])
-    anchors, first, counts = split_common(data, told[1], *(x[kept] for x in (anchors, places, first, counts)))
+    anchors, places, first, counts = split_common(data, told[1], *(x[kept] for x in (anchors, places, first, counts)))
     texts = span_hashes(data, first, first + counts + LENGTH - 1) ^ counts.astype(np.uint64)
     _, chosen, number = np.unique(texts, return_index=True, return_inverse=True)
     owner = ids[np.searchsorted(offsets, first, side="right") - 1]
     least = np.full(len(chosen), NO_ID)
     np.minimum.at(least, number, owner)
-    return ids, data, offsets, anchors, first, counts, owner, number, chosen, least
+    return ids, data, offsets, anchors, places, first, counts, owner, number, chosen, least
 
 
 def keys_of(*columns: np.ndarray) -> np.ndarray:
@@ -188,16 +191,29 @@ def keys_of(*columns: np.ndarray) -> np.ndarray:
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
-    """The suffix array of ``text`` (values of 1 or more), by the difference cover {1, 2} modulo 3."""
+    """The suffix array of ``text`` (values of 1 or more), by the difference cover {1, 2} modulo 3.
+
+    Sampled places are named by as many letters as fit in a number, three at least:
+    the more letters, the fewer names are left to be sorted.
+    """
     n = len(text)
     if n < 3:
         return np.array(sorted(range(n), key=lambda i: tuple(text[i:])), np.int64)
-    padded = np.r_[text, 0, 0, 0].astype(np.int64)
-    # One place past the end when n % 3 is 1, so that no triple of one residue runs into the other.
-    sampled = np.r_[np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)]
-    triples = keys_of(padded[sampled], padded[sampled + 1], padded[sampled + 2])
-    order = np.argsort(triples)
-    new = np.diff(triples[order], prepend=-1) != 0
+    bits = int(text.max()).bit_length()
+    letters = max(3, 62 // bits)
+    padded = np.r_[text, np.zeros(letters, np.int64)].astype(np.int64)
+    # One place past the end when n % 3 is 1, so that no name of one residue runs into the other.
+    end = n + (n % 3 == 1)
+    sampled = np.r_[np.arange(1, end, 3), np.arange(2, n, 3)]
+    if 3 * bits <= 62:
+        following = padded[:end].copy()
+        for step in range(1, letters):
+            following = (following << bits) | padded[step:step + end]
+        following = following[sampled]
+    else:
+        following = keys_of(padded[sampled], padded[sampled + 1], padded[sampled + 2])
+    order = np.argsort(following)
+    new = np.diff(following[order], prepend=-1) != 0
     if not new.all():
         names = np.empty(len(order), np.int64)
         names[order] = np.cumsum(new)
@@ -209,7 +225,7 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     size = len(rank) + 1
     others = np.arange(0, n, 3)
     by_next = padded[others] * size + rank[others + 1]
-    arranged = np.argsort(by_next, kind="stable")
+    arranged = np.argsort(by_next)
     others, by_next = others[arranged], by_next[arranged]
     # Both kinds of sampled suffixes are compared with the others by letters and the rank that follows.
     ones, twos = sampled % 3 == 1, sampled % 3 == 2
@@ -235,17 +251,38 @@ def smallest_ids(data: np.ndarray, strings: np.ndarray, ids: np.ndarray) -> np.n
     order = order[order >= 0]
     new = np.ones(len(order), bool)
     at = strings[order]
-    same = np.ones(max(len(order) - 1, 0), bool)
-    for step in range(LENGTH):
-        alive = np.flatnonzero(same)
-        same[alive] = data[at[alive] + step] == data[at[alive + 1] + step]
-    new[1:] = ~same
+    # Eight bytes from each place on, as one number.
+    eights = np.ndarray(len(data) - 7, np.uint64, np.ascontiguousarray(data), strides=(1,))
+    alive = np.arange(1, len(order))
+    for step in (*range(0, LENGTH - 8, 8), LENGTH - 8):
+        alive = alive[eights[at[alive] + step] == eights[at[alive - 1] + step]]
+    new[alive] = False
     low = np.minimum.reduceat(ids[order], np.flatnonzero(new))
     found = np.empty(len(order), np.int64)
     found[order] = low[np.cumsum(new) - 1]
     return found
 
 
+def stretch_hashes(data: np.ndarray, places: np.ndarray, first: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of each stretch, of its anchor with the ``REACH`` bytes before it, and with those after it (0 if it lacks them)."""
+    start = np.concatenate([first, places - REACH, places])
+    end = np.concatenate([ends, places + GRAM, places + GRAM + REACH])
+    held = (start >= np.tile(first, 3)) & (end <= np.tile(ends, 3))
+    return span_hashes(data, np.where(held, start, 0), np.where(held, end, 0)).reshape(3, -1)
+
+
+def may_share(sides: np.ndarray) -> np.ndarray:
+    """Whether different stretches, given by the hashes of their anchors with either side, may have strings in common.
+
+    A string holds all of one side, so another stretch has to have the same.
+    """
+    shared = np.zeros(sides.shape[1], bool)
+    for side in sides:
+        _, number, counts = np.unique(side, return_inverse=True, return_counts=True)
+        shared |= (counts[number] > 1) & (side != 0)
+    return shared
+
+
 def spread_out(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """All places ``first[i] .. first[i] + counts[i] - 1``, in order."""
     return np.repeat(first - np.r_[0, np.cumsum(counts)[:-1]][:len(counts)], counts) + np.arange(counts.sum())
@@ -256,7 +293,7 @@ def compare_stretches(joined: DataFrame, buckets: int) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            _, data, _, anchors, first, counts, _, _, chosen, least = shared_stretches(row)
+            _, data, _, anchors, places, first, counts, _, _, chosen, least = shared_stretches(row)
             part = (anchors[chosen] % np.uint64(buckets * PARTS)).astype(np.int64)
             order, found, bounds = pieces(part // PARTS)
             mine = chosen[order]
@@ -265,17 +302,20 @@ def compare_stretches(joined: DataFrame, buckets: int) -> DataFrame:
                 [pa.array(found), pa.array(np.full(len(found), row["block"])),
                  packed(data[spread_out(first[mine], sizes)], np.r_[0, np.cumsum(sizes)][bounds]),
                  packed(counts[mine].astype(np.int32), bounds), packed(least[order], bounds),
-                 packed(order.astype(np.int32), bounds), packed((part[order] % PARTS).astype(np.uint8), bounds)],
-                ["bucket", "block", "data", "counts", "least", "number", "part"])
+                 packed(order.astype(np.int32), bounds), packed((part[order] % PARTS).astype(np.uint8), bounds),
+                 packed((places[mine] - first[mine]).astype(np.uint8), bounds)],
+                ["bucket", "block", "data", "counts", "least", "number", "part", "anchor"])
 
     def match(group: pa.Table) -> pa.Table:
         joined = lambda name, kind: np.frombuffer(b"".join(group[name].to_pylist()), kind)
-        data, counts, least, number, part = (joined(*x) for x in (
-            ("data", np.uint8), ("counts", np.int32), ("least", np.int64), ("number", np.int32), ("part", np.uint8)))
+        data, counts, least, number, part, anchor = (joined(*x) for x in (
+            ("data", np.uint8), ("counts", np.int32), ("least", np.int64), ("number", np.int32), ("part", np.uint8),
+            ("anchor", np.uint8)))
         counts = counts.astype(np.int64)
         first = np.r_[0, np.cumsum(counts + LENGTH - 1)[:-1]]
         source = np.repeat(np.arange(len(group)), [len(x) // 4 for x in group["number"].to_pylist()])
-        texts = span_hashes(data, first, first + counts + LENGTH - 1) ^ counts.astype(np.uint64)
+        hashes = stretch_hashes(data, first + anchor, first, first + counts + LENGTH - 1)
+        texts = hashes[0] ^ counts.astype(np.uint64)
         answers = [(np.zeros(0, np.int64),) * 4]
         for mine in (np.flatnonzero(part == p) for p in np.unique(part)):
             # A stretch that several blocks sent is sorted once, under its smallest id.
@@ -283,10 +323,14 @@ def compare_stretches(joined: DataFrame, buckets: int) -> DataFrame:
             smallest = np.full(len(chosen), NO_ID)
             np.minimum.at(smallest, same, least[mine])
             sizes = counts[mine][chosen]
-            lengths = sizes + LENGTH - 1
-            text = data[spread_out(first[mine][chosen], lengths)]
-            strings = spread_out(np.r_[0, np.cumsum(lengths)[:-1]], sizes)
-            low = smallest_ids(text, strings, np.repeat(smallest, sizes))
+            low = np.repeat(smallest, sizes)
+            unclear = may_share(hashes[1:, mine[chosen]])
+            if unclear.any():
+                lengths = sizes[unclear] + LENGTH - 1
+                text = data[spread_out(first[mine][chosen][unclear], lengths)]
+                strings = spread_out(np.r_[0, np.cumsum(lengths)[:-1]], sizes[unclear])
+                together = np.repeat(unclear, sizes)
+                low[together] = smallest_ids(text, strings, low[together])
             low = low[spread_out(np.r_[0, np.cumsum(sizes)[:-1]][same], counts[mine])]
             owner = np.repeat(mine, counts[mine])
             place = np.arange(len(owner)) - np.repeat(np.r_[0, np.cumsum(counts[mine])[:-1]], counts[mine])
@@ -297,7 +341,7 @@ def compare_stretches(joined: DataFrame, buckets: int) -> DataFrame:
         return pa.table({"block": group["block"].take(pa.array(found)), "number": packed(number[order].astype(np.int32), bounds),
                          "place": packed(place[order].astype(np.int32), bounds), "low": packed(low[order], bounds)})
 
-    sent = joined.mapInArrow(send, "bucket long, block long, data binary, counts binary, least binary, number binary, part binary")
+    sent = joined.mapInArrow(send, "bucket long, block long, data binary, counts binary, least binary, number binary, part binary, anchor binary")
     return sent.groupBy("bucket").applyInArrow(match, "block long, number binary, place binary, low binary")
 
 
@@ -312,7 +356,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            ids, data, offsets, _, first, counts, owner, number, chosen, least = shared_stretches(row)
+            ids, data, offsets, _, _, first, counts, owner, number, chosen, least = shared_stretches(row)
             told = [np.frombuffer(b"".join(row[c] or []), kind) for c, kind in
                     (("number", np.int32), ("place", np.int32), ("low", np.int64))]
             sizes = counts[chosen]

@@ -188,6 +188,21 @@ def test_repeated_bytes_equal_a_scan(docs, monkeypatch, common):
         assert (found[i].n_removed, found[i].n_spans, bytes(found[i].kept)) == (sum(gone), spans, kept), i
 
 
+def test_only_stretches_that_agree_next_to_their_anchor_are_sorted():
+    import numpy as np
+    draw = random.Random(9)
+    before, anchor, after = (draw.randbytes(n) for n in (34, 16, 34))
+    other = bytes(255 - x for x in before + after)
+    texts = [before + anchor + after, other[:34] + anchor + other[34:], other[:17] + before[17:] + anchor + other[34:],
+             after + anchor + before, before[10:] + anchor + after[:20]]
+    ends = list(itertools.accumulate(map(len, texts)))
+    first = np.array([0] + ends[:-1])
+    places = first + [34, 34, 34, 34, 24]
+    hashes = repeated_bytes.stretch_hashes(np.frombuffer(b"".join(texts), np.uint8), places, first, np.array(ends))
+    # The second and third have the bytes after the anchor in common, the fourth has nothing.
+    assert repeated_bytes.may_share(hashes[1:]).tolist() == [True, True, True, False, True]
+
+
 def test_suffix_order_equals_sorting():
     import numpy as np
     draw = np.random.default_rng(3)
