@@ -46,6 +46,8 @@ MISS = 1e-6
 PIVOTS = 4
 # Buckets are compared in chunks of about so many members, or shingles if these are more.
 CHUNK, CHUNK_SHINGLES = 1024, 1 << 20
+# Texts that a task hashes at once; the arrays made from them take many times as much.
+HASHED_BYTES = 1 << 18
 # Links that a task joins to groups at a time.
 LINKS = 1 << 20
 
@@ -101,7 +103,7 @@ def documents_by_class(docs: DataFrame, size: int) -> DataFrame:
     """``(doc_id, version, n_shingles, class, bands)`` for each row; ``version`` names the text, the class is null without shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
+        for block in blocks(batches, block_bytes=HASHED_BYTES):
             shingles, bounds = shingle_sets(block, size)
             counts = np.diff(bounds)
             bands = [band_keys(signature(shingles[a:b])) if b > a else None for a, b in zip(bounds[:-1], bounds[1:])]
@@ -126,7 +128,7 @@ def class_details(classes: DataFrame, docs: DataFrame, known: DataFrame, size: i
     """``(class, signature, bands, shingles)`` of each of the ``classes``, from the text of one member."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
+        for block in blocks(batches, block_bytes=HASHED_BYTES):
             shingles, bounds = shingle_sets(block, size)
             signatures = [signature(shingles[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
             yield pa.RecordBatch.from_arrays(

@@ -157,11 +157,16 @@ def find_personal_data(docs: DataFrame, keep: list[str]) -> DataFrame:
 
     A column of ``docs`` called ``spans`` can't be kept.
     """
-    spark = docs.sparkSession
-    path = work_path(spark, "personal-data-spans")
-    find_candidates(docs, keep).write.parquet(path)
-    found = spark.read.parquet(path)
-    spans = found.select(F.explode("spans").alias("span")).select("span.votes", "span.features")
+    path = work_path(docs.sparkSession, "personal-data-spans")
+    find_candidates(docs, keep).write.option("compression", "zstd").parquet(path)
+    return with_accepted_spans(docs.sparkSession.read.parquet(path))
+
+
+def with_accepted_spans(found: DataFrame) -> DataFrame:
+    """``found`` with those of its candidate spans that are accepted, given the votes in all rows; they are read twice."""
+    spark = found.sparkSession
+    # Not a plain explode: Spark would look for the spans once more, to drop rows without any.
+    spans = found.select(F.explode_outer("spans").alias("span")).filter("span is not null").select("span.votes", "span.features")
     counted = work_path(spark, "personal-data-votes")
     spans.groupBy("votes", "features").agg(F.count("*").alias("n")).write.parquet(counted)
     patterns = spark.read.parquet(counted)
@@ -184,7 +189,8 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
             array(substr(text, {at} + 1, {s}.start - {at}), concat('<', {s}.kind, '>')))""", "string")
     masked = f"""if(size(spans) = 0, text,
         concat(array_join({pieces}, ''), substr(text, array_max(transform(spans, s -> s.end)) + 1)))"""
-    found = find_personal_data(other, other.columns).withColumn("text", F.expr(masked)).drop("spans")
+    # Candidates are looked for twice rather than stored, as all texts would be stored with them.
+    found = with_accepted_spans(find_candidates(other, other.columns)).withColumn("text", F.expr(masked)).drop("spans")
     return found.toDF(*docs.columns)
 
 

@@ -230,6 +230,13 @@ def test_personal_data_is_found_and_masked(docs):
     assert masked[14].text == TEXTS[14] and masked[14].lang == "en" or masked[14].lang is None
 
 
+def test_masking_keeps_no_copy_of_the_texts(docs, monkeypatch):
+    used, path = [], personal_data.work_path
+    monkeypatch.setattr(personal_data, "work_path", lambda spark, name: used.append(path(spark, name)) or used[-1])
+    assert personal_data.mask_personal_data(docs).count() == docs.count()
+    assert used and not any("text" in docs.sparkSession.read.parquet(folder).columns for folder in used)
+
+
 def test_plain_quality_measures(docs, ranks):
     row = by_id(fertility.judge_texts(docs, ranks))
     assert (row[5].n_words, row[5].n_repeat_words, row[5].base_failed) == (6, 6, True)
