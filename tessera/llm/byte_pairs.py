@@ -34,6 +34,8 @@ from tessera.sources import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 REMEMBERED = 200_000
+# Rows that a task decodes at once.
+DECODED_ROWS = 500
 
 
 def tokenizer_dir(folder: str | None = None) -> str:
@@ -189,11 +191,11 @@ def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token_of = {rank: token for token, rank in shared.value.items()}
-        for batch in batches:
+        for part in (batch.slice(at, DECODED_ROWS) for batch in batches for at in range(0, batch.num_rows, DECODED_ROWS)):
             decoded = [b"".join(map(token_of.__getitem__, memoryview(ids or b"").cast("I")))
-                       for ids in batch.column("token_ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())],
-                                             [*batch.schema.names, "decoded"])
+                       for ids in part.column("token_ids").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(decoded, pa.binary())],
+                                             [*part.schema.names, "decoded"])
 
     return encoded.mapInArrow(run, T.StructType([*encoded.schema.fields, T.StructField("decoded", T.BinaryType())]))
 

@@ -150,7 +150,8 @@ def search(index: DataFrame, windows: Windows, slack: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = Windows(*shared.value)
         for batch in batches:
-            for segment in batch.to_pylist():
+            for at in range(batch.num_rows):
+                segment = batch.slice(at, 1).to_pylist()[0]
                 first = np.r_[0, np.cumsum(segment["word_counts"])].astype(np.int64)
                 hits: dict[int, tuple[set, set, set]] = {}
                 for number, starts, exact in matches(windows, np.frombuffer(segment["terms"], np.uint64),
