@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same_rows
 from tessera.plans import movies, navigation, posts, ratings, splits, text, weblog
+from tessera.sources import parse_whitespace, read_text_lines
 
 CASES = [
     (movies.movies_load_clean, movies.MOVIES_LOAD_CLEAN_SQL),
@@ -66,6 +67,24 @@ def test_cold_start_counts(spark, sf0001):
         assert row["max_per_user"] == max(Counter(x["user_id"] for x in test).values())
 
 
+def test_cold_start_of_repeated_and_unreadable_lines(spark):
+    """Unreadable ids are one user and one movie; repeated lines count each time; lines of no set don't count."""
+    lines = [("u1.base", 1, 5), ("u1.base", 1, 5), ("u1.test", None, 5), ("u1.test", None, 6), ("u1.test", 2, None),
+             ("ua.base", 1, 5), (None, 3, 5)]
+    found = splits.cold_start(spark.createDataFrame(lines, "file string, user_id long, item_id long"))
+    assert found.columns == ["split", "base_rows", "test_rows", "test_users", "test_items", "cold_users", "cold_items", "max_per_user"]
+    assert sorted(map(tuple, found.collect())) == [("u1", 2, 3, 2, 3, 2, 2, 2), ("ua", 1, 0, 0, 0, 0, 0, None)]
+    assert splits.cold_start(spark.createDataFrame([], "file string, user_id long, item_id long")).collect() == []
+
+
+def test_cold_start_reads_the_lines_once(spark, tmp_path):
+    (tmp_path / "file=u1.test").mkdir()
+    (tmp_path / "file=u1.test" / "part-0").write_text("1\t2\t3\t4\n")
+    lines = parse_whitespace(read_text_lines(spark, str(tmp_path)), [("user_id", "bigint"), ("item_id", "bigint")], keep=["file"])
+    plan = splits.cold_start(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan text") == 1
+
+
 def test_page_ranks_match_plain_loops(spark, sf0001):
     timed = weblog.with_utc_time(weblog.requests(spark, sf0001)).select(
         "ip_address", F.unix_seconds("ts").alias("at"), "line_no", "endpoint").collect()
