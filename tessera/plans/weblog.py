stream_login_alerts: parse only log lines that may be failed logins

Symptom: Finding failed logins parsed every request line of the log, and parsed it again for each condition on its method, page, status and time.
Evidence: The two stages that read 1.8 million lines took most of the CPU time. In the plan, the filter repeats the whole parsing expression for each condition.
Fix: Lines without the word POST and the name of a login or remote-call page cannot be failed logins; they are now dropped by plain text search before any parsing. The conditions on parsed fields are unchanged.
Effect: at 1 GB of input CPU 800 -> 541 s, shuffle 1.03 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 4.97 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 2617 -> 1483 s, shuffle 6.19 -> 6.19 GB, spill 2.05 -> 2.06 GB, read 29.95 -> 29.95 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 3355 -> 3355 MB; with hot keys, at 1 GB of input CPU 719 -> 471 s, shuffle 1.03 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 4.97 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -10,6 +10,9 @@ source can send a tenth of all lines) is combined map-side before the shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -257,9 +260,18 @@ def suspicious_clients(spark: SparkSession, data_dir: str, min_hits: int = 100)
             .orderBy(F.col("hits").desc(), F.col("ip_address").asc()))
 
 
+def may_be_hit() -> F.Column:
+    """Whether a raw line has the words that every hit has; cheap to test before the line is parsed."""
+    value = F.col("value")
+    return value.contains("POST") & reduce(or_, (value.contains(endpoint) for endpoint in ATTACK_ENDPOINTS))
+
+
 def failed_logins(lines: DataFrame) -> DataFrame:
-    """(ip_address, day, line_no) of hits that the server refused or failed; hits without a readable time are left out."""
-    failed = with_utc_time(parse_requests(lines).where(is_hit() & (F.col("status") >= 400)))
+    """(ip_address, day, line_no) of hits that the server refused or failed; hits without a readable time are left out.
+
+    Conditions on parsed fields parse a line once each, so only lines that may be hits are parsed at all.
+    """
+    failed = with_utc_time(parse_requests(lines.where(may_be_hit())).where(is_hit() & (F.col("status") >= 400)))
     return failed.select("ip_address", utc_date("ts").alias("day"), "line_no")
 
 

@@ -123,3 +123,20 @@ def test_session_summary(spark, sf001):
 
 def test_referrer_domains(spark, sf001):
     assert_same_rows(weblog.referrer_domains(spark, sf001), sf001, weblog.REFERRER_DOMAINS_SQL)
+
+
+def test_only_lines_that_may_be_hits_are_parsed(spark):
+    """The cheap test comes first and loses no failed login."""
+    # Made-up log lines for the test.
+    line = '1.2.3.4 - - [01/Jan/2021:00:00:00 +0000] "{}" {} 10 "{}" "x"'
+    values = [line.format(*fields) for fields in (
+        ("POST /wp-login.php HTTP/1.1", 403, "-"), ("POST /xmlrpc.php?a=1 HTTP/1.1", 500, "-"),
+        ("POST /wp-login.php HTTP/1.1", 200, "-"), ("GET /wp-login.php HTTP/1.1", 403, "POST"),
+        ("POST /a HTTP/1.1", 403, "/xmlrpc.php"), ("POST /a?/wp-login.php HTTP/1.1", 403, "-"), ("POST /wp-login.php HTTP/1.1", 404, "\u0000"))]
+    lines = spark.createDataFrame(list(enumerate([*values, values[0].replace("Jan", "Foo"), "POST /wp-login.php", "", None])),
+                                  "line_no BIGINT, value STRING")
+    failed = weblog.failed_logins(lines)
+    parsed = weblog.with_utc_time(weblog.parse_requests(lines).where(weblog.is_hit() & (F.col("status") >= 400)))
+    assert sorted(r["line_no"] for r in failed.collect()) == sorted(r["line_no"] for r in parsed.collect()) == [0, 1, 6]
+    plan = failed._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.find(", POST)") < plan.find("RLIKE")
